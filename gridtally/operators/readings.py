@@ -15,10 +15,12 @@ from gridtally.schema import HOURS, METER, SERIES_DAY
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The readings that have a code and a date, with `meter_id`, `reading_date` and NaN as null."""
     others = [name for name in readings.columns if name not in (*HOURS, "reading_date")]
+    # From a generator, so that the filter does not work out the date a second time.
+    date = F.explode(F.array(dates.reading_date()))
     return readings.select(
         *others,
         energy.meter_id().alias("meter_id"),
-        dates.reading_date().alias("reading_date"),
+        date.alias("reading_date"),
         *energy.each_hour("nanvl({hour}, NULL)"),
     ).where("meter_code IS NOT NULL AND reading_date IS NOT NULL")
 

@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Opening a file costs more than its bytes suggest, so a write of many small folders is not
-# coalesced into one task, and a few hundred folders are listed without starting a job for it.
-MANY_FOLDERS = {
+JOB_SETTINGS = {
+    # Opening a file costs more than its bytes suggest, so a write of many small folders must not
+    # be coalesced into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    # A few hundred folders are listed sooner than a job for it is started.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # The JVM does not compile larger methods, which binding a wide file's cells would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 # Without this, adaptive execution would not split the skewed partitions of a cached plan.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -50,7 +53,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once for all the actions inside the block, and release them after it."""
-    with default_settings(rows.sparkSession, MANY_FOLDERS | _ADAPTIVE_CACHE):
+    with default_settings(rows.sparkSession, JOB_SETTINGS | _ADAPTIVE_CACHE):
         rows.persist()
     try:
         yield rows
@@ -64,6 +67,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     Returns their results in order. The first failure is raised once all have ended.
     """
     # The settings span all actions, so that the first to end does not take them from the others.
-    with default_settings(spark, MANY_FOLDERS), ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with default_settings(spark, JOB_SETTINGS), ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

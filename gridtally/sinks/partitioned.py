@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from gridtally import storage
 from gridtally.operators.joins import attach, restriction
-from gridtally.runtime import MANY_FOLDERS, default_settings
+from gridtally.runtime import JOB_SETTINGS, default_settings
 
 # Month and version first: most reads ask for one settlement across all companies.
 SCOPE_FOLDERS = ("period", "version", "agent")
@@ -46,7 +46,7 @@ class PartitionedTable:
         """The stored rows; none before the first write."""
         if not self.exists():
             return self._conform(self.spark.range(0).select())
-        with default_settings(self.spark, MANY_FOLDERS):
+        with default_settings(self.spark, JOB_SETTINGS):
             stored = self.spark.read.schema(self.schema).parquet(self.path)
         never_null = next(name for name in self.schema.names if name not in self.partition_by)
         # Spark reads the folder of an empty text back as null.
@@ -100,7 +100,7 @@ class PartitionedTable:
         """The partition values of each data file that is still there when the rows are read."""
         folders = ", ".join(f"{name} string" for name in self.partition_by)
         schema = f"path string, modificationTime timestamp, length long, content binary, {folders}"
-        with default_settings(self.spark, MANY_FOLDERS):
+        with default_settings(self.spark, JOB_SETTINGS):
             files = self.spark.read.load(self.path, "binaryFile", schema, ignoreMissingFiles=True)
         return files.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in self.partition_by))
 
@@ -108,7 +108,7 @@ class PartitionedTable:
         if not clustered:
             # Unlike a repartition, a rebalance splits an oversized folder over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        with default_settings(self.spark, MANY_FOLDERS):
+        with default_settings(self.spark, JOB_SETTINGS):
             (
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridtally import storage
 from gridtally.operators.joins import attach
-from gridtally.runtime import MANY_FOLDERS, default_settings
+from gridtally.runtime import JOB_SETTINGS, default_settings
 
 # UTF-8 with semicolons. A null is an empty cell and an empty text is two quotes.
 _DIALECT = {
@@ -29,6 +29,8 @@ _DIALECT = {
 
 # Percent escapes that keep every record on one line, so that tasks can read parts of a file.
 _ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
+# Spark's reader would take an empty text for a null. No escaped cell is a lone percent sign.
+_EMPTY_TEXT = "%"
 
 _COPY_BUFFER_BYTES = 8 << 20
 
@@ -46,6 +48,7 @@ def _escape(line: Column) -> Column:
 
 
 def _unescape(cell: Column) -> Column:
+    cell = F.when(cell == _EMPTY_TEXT, "").otherwise(cell)
     for character, escape in reversed(_ESCAPES.items()):
         cell = F.replace(cell, F.lit(escape), F.lit(character))
     return cell
@@ -126,9 +129,9 @@ def read_sorted_files(spark: SparkSession, folder: str, pattern: str, schema: st
     Lines are counted per split of a file and the counts added up, so no task reads a whole file.
     """
     _, root = storage.open_in_tasks(spark, folder)
-    with default_settings(spark, MANY_FOLDERS):
-        scanned = spark.read.csv(
-            folder, schema, header=True, recursiveFileLookup=True, pathGlobFilter=pattern, **_DIALECT
+    with default_settings(spark, JOB_SETTINGS):
+        scanned = spark.read.options(header=True, emptyValue=_EMPTY_TEXT, **_DIALECT).csv(
+            folder, schema, recursiveFileLookup=True, pathGlobFilter=pattern
         )
     texts = [name for name, kind in scanned.dtypes if kind == "string"]
     # Stored, because the ids of two scans of the same files need not agree.

@@ -63,32 +63,34 @@ def block_records(
         lacks one of `columns`) and the bound `columns`.
     """
     columns = columns or {}
-    positions = [F.array_position("names", name) for name in columns.values()]
-    per_block = {
-        "width": F.size("names"),
-        "places": F.array(*positions).cast("array<int>"),
-        "layout": cells.layout(F.col("names")),
-    }
+    places = [F.array_position("names", name) for name in columns.values()]
+    with_header = (
+        file_blocks.withColumn("names", cells.split_cells(F.col("header_line")))
+        .withColumn("places", F.array(*places).cast("array<int>"))
+        .withColumns(
+            {
+                "width": F.size("names"),
+                "layout": cells.layout(F.col("names")),
+                "lacks_column": F.array_contains("places", 0),
+            }
+        )
+    )
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    bound = [
+        f"{cells.present(f'get(cells, places[{index}] - 1)')} AS {column}"
+        for index, column in enumerate(columns)
+    ]
     return (
-        file_blocks.withColumn("names", cells.split_cells(F.col("header_line")))
-        .withColumns(per_block)
-        .select("*", explode("block").alias("row_in_block", "record_text"))
+        with_header.select("*", explode("block").alias("row_in_block", "record_text"))
         # A generator, because a later filter would copy a plain projection into each of its terms.
         .withColumn("cells", F.explode(F.array(cells.split_cells(F.col("record_text")))))
-        .select(
-            *_ORIGIN,
-            "layout",
-            F.expr("first_row + row_in_block AS row_in_file"),
-            "record_text",
-            "cells",
-            F.expr("cells IS NOT NULL AND size(cells) > width AS overlong"),
-            F.expr("array_contains(places, 0) AS lacks_column"),
-            *(
-                F.expr(cells.present(f"get(cells, places[{index}] - 1)") + f" AS {column}")
-                for index, column in enumerate(columns)
-            ),
+        .selectExpr(
+            "*",
+            "first_row + row_in_block AS row_in_file",
+            "cells IS NOT NULL AND size(cells) > width AS overlong",
+            *bound,
         )
+        .drop("names", "places", "width", "first_row", "block", "row_in_block")
     )
 
 
