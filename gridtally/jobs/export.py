@@ -1,20 +1,23 @@
-"""Deliver each company's monthly and daily report as a pair of named files per scope."""
+"""Deliver reports and consolidations as named files, one per scope, in a folder per company."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally import storage
-from gridtally.functions import dates, names
+from gridtally.functions.dates import month_start
+from gridtally.functions.names import output_name, quoted
 from gridtally.operators import consumption
 from gridtally.operators.joins import attach
-from gridtally.runtime import cached, run_together
+from gridtally.runtime import cached
 from gridtally.schema import DAILY_REPORT_PREFIX, MONTHLY_REPORT_PREFIX, REPORT_HEADERS, SCOPE
-from gridtally.sinks.sorted_files import path_segment, read_sorted_files, write_sorted_files
+from gridtally.sinks import sorted_files
+from gridtally.sinks.sorted_files import path_segment, text_cell
 
-_TYPES = {
+_REPORT_ORDER = ["meter_id", "flow", "reading_date"]
+_REPORT_TYPES = {
     "meter_id": "string",
     "flow": "string",
     "reading_date": "date",
@@ -23,59 +26,88 @@ _TYPES = {
 }
 
 
-@dataclass(frozen=True)
-class ReportFiles:
-    """One kind of delivered file: how it is named, what orders its lines and what they hold."""
+def _named(rows: DataFrame, prefix: str) -> DataFrame:
+    """Add the `report_name` of each row's scope, and its `file` in the company's folder.
+
+    Folders that name no month could give the same report name, so each gets a subfolder.
+    """
+    subfolder = F.when(month_start().isNull(), path_segment("period"))
+    file_name = F.concat(path_segment("report_name"), F.lit(".csv"))
+    return rows.withColumn("report_name", output_name(F.lit(prefix))).withColumn(
+        "file", F.concat_ws("/", path_segment("agent"), subfolder, file_name)
+    )
+
+
+def _lines(rows: DataFrame, prefix: str, columns: list[str], order: list[str]) -> DataFrame:
+    types = dict(rows.dtypes)
+    cells = [
+        text_cell(F.col(quoted(column))) if types[column] == "string" else F.col(quoted(column))
+        for column in columns
+    ]
+    lines = rows.select(*SCOPE, *order, sorted_files.line(cells).alias("line"))
+    return _named(lines, prefix).select("file", *order, "line")
+
 
+def _header(header_names: Iterable[str]) -> Column:
+    return sorted_files.line(text_cell(F.lit(name)) for name in header_names)
+
+
+@dataclass(frozen=True)
+class _Report:
     prefix: str
-    order: list[str]
-    values: list[str]
+    columns: list[str]
+
+    def lines(self, rows: DataFrame) -> DataFrame:
+        order = [column for column in _REPORT_ORDER if column in self.columns]
+        return _lines(rows, self.prefix, self.columns, order)
+
+    def header(self) -> Column:
+        return sorted_files.line(F.lit(REPORT_HEADERS[column]) for column in self.columns)
 
-    def named(self, rows: DataFrame) -> DataFrame:
-        """Add the `report_name` of each row's scope, and its `file` in the company's folder.
+    def owns_file(self) -> Column:
+        return F.substring_index("file", "/", -1).startswith(self.prefix)
 
-        Folders that name no month could give the same report name, so each gets a subfolder.
-        """
-        subfolder = F.when(dates.month_start().isNull(), path_segment("period"))
-        file_name = F.concat(path_segment("report_name"), F.lit(".csv"))
-        return rows.withColumn("report_name", names.output_name(F.lit(self.prefix))).withColumn(
-            "file", F.concat_ws("/", path_segment("agent"), subfolder, file_name)
-        )
+    def cell(self, column: str) -> Column:
+        if column not in self.columns:
+            return F.lit(None)
+        return F.when(self.owns_file(), F.col("cells")[self.columns.index(column)])
 
-    def write(self, report: DataFrame, folder: str) -> None:
-        """Write one file per scope of the report, in place of an earlier one."""
-        headers = {column: REPORT_HEADERS[column] for column in self.order + self.values}
-        write_sorted_files(self.named(report), folder, headers, self.order)
 
-    def read(self, scopes: DataFrame, folder: str) -> DataFrame:
-        """The lines of these scopes' files, each with its `row_no`."""
-        schema = ", ".join(f"{column} {_TYPES[column]}" for column in self.order + self.values)
-        lines = read_sorted_files(scopes.sparkSession, folder, f"{self.prefix}_*.csv", schema)
-        return attach(lines, self.named(scopes), ["file"])
+_MONTHLY = _Report(MONTHLY_REPORT_PREFIX, ["meter_id", "flow", "energy_or", "energy_stn"])
+_DAILY = _Report(DAILY_REPORT_PREFIX, ["meter_id", "flow", "reading_date", "energy_or"])
 
 
-MONTHLY_FILES = ReportFiles(MONTHLY_REPORT_PREFIX, ["meter_id", "flow"], ["energy_or", "energy_stn"])
-DAILY_FILES = ReportFiles(DAILY_REPORT_PREFIX, ["meter_id", "flow", "reading_date"], ["energy_or"])
+def write_reports(daily: DataFrame, monthly: DataFrame, folder: str) -> int:
+    """Write both files of every scope in the reports, in place of earlier ones, and count them."""
+    lines = _DAILY.lines(daily).unionByName(_MONTHLY.lines(monthly), allowMissingColumns=True)
+    header = F.when(_DAILY.owns_file(), _DAILY.header()).otherwise(_MONTHLY.header())
+    return sorted_files.write_sorted_files(lines, _REPORT_ORDER, header, folder)
 
 
 def export_reports(readings: DataFrame, factors: DataFrame, folder: str) -> DataFrame:
-    """Write both files of every scope that has report rows, and return these scopes."""
+    """Compute and write both reports of loaded rows, and return the scopes that got files."""
     with cached(consumption.daily_report(readings, factors)) as daily:
-        *_, scopes = run_together(
-            daily.sparkSession,
-            partial(MONTHLY_FILES.write, consumption.monthly_from_daily(daily), folder),
-            partial(DAILY_FILES.write, daily, folder),
-            partial(storage.materialize, daily.select(*SCOPE).distinct(), "exported-scopes"),
-        )
-    return scopes
+        write_reports(daily, consumption.monthly_from_daily(daily), folder)
+        return storage.materialize(daily.select(*SCOPE).distinct(), "exported-scopes")
 
 
 def read_reports(scopes: DataFrame, folder: str) -> DataFrame:
-    """Every data line of these scopes' exported files, as a recipient would read it."""
-    monthly, daily = run_together(
-        scopes.sparkSession,
-        partial(MONTHLY_FILES.read, scopes, folder),
-        partial(DAILY_FILES.read, scopes, folder),
+    """Every data line of these scopes' report files, as a recipient would read it."""
+    pattern = f"{{{_MONTHLY.prefix},{_DAILY.prefix}}}_*.csv"
+    lines = sorted_files.read_sorted_files(
+        scopes.sparkSession, folder, pattern, len(_DAILY.columns)
     )
-    lines = monthly.unionByName(daily, allowMissingColumns=True)
-    return lines.select(*SCOPE, "report_name", "row_no", *_TYPES)
+    files = _named(scopes, _MONTHLY.prefix).union(_named(scopes, _DAILY.prefix))
+    values = [
+        F.coalesce(_MONTHLY.cell(column), _DAILY.cell(column)).cast(kind).alias(column)
+        for column, kind in _REPORT_TYPES.items()
+    ]
+    return attach(lines, files, ["file"]).select(*SCOPE, "report_name", "row_no", *values)
+
+
+def write_family(table: DataFrame, family: str, folder: str) -> int:
+    """Write one file per scope of a consolidated table, in the order published, and count them."""
+    columns = [column for column in table.columns if column not in SCOPE]
+    order = ["source_file", "row_in_file"]
+    lines = _lines(table, family, columns, order)
+    return sorted_files.write_sorted_files(lines, order, _header(columns), folder)

@@ -8,7 +8,7 @@ from gridtally import storage
 from gridtally.schema import SPELLING
 from gridtally.sinks.keyed import KeyedTable
 from gridtally.sinks.partitioned import SCOPE_FOLDERS, PartitionedTable
-from gridtally.sources.tables import HOUR_COLUMNS, SCHEMAS
+from gridtally.sources.tables import HOUR_COLUMNS
 
 _SCOPE = "agent string, period string, version string"
 _SERIES = f"{_SCOPE}, meter_id string, flow string"
@@ -63,7 +63,7 @@ class Warehouse:
         _MONTH_FOLDERS,
     )
     family_columns = _table(
-        "family_columns", f"{_SCOPE}, family string, column_name string, place int", _MONTH_FOLDERS
+        "family_columns", f"{_SCOPE}, family string, column_name string", _MONTH_FOLDERS
     )
 
     rejected_records = _table(
@@ -78,17 +78,12 @@ class Warehouse:
         f"{_SCOPE}",
         ("family", *_MONTH_FOLDERS),
     )
-    unusable_readings = _table(
-        "quarantine/unusable_readings",
-        f"reason string, {SCHEMAS['meter_readings']}",
+    unusable_rows = _table(
+        "quarantine/unusable_rows",
+        f"{_SCOPE}, reason string, record string, copies bigint",
         _MONTH_FOLDERS,
     )
-    unusable_factors = _table(
-        "quarantine/unusable_factors", f"reason string, {SCHEMAS['loss_factors']}", _MONTH_FOLDERS
-    )
-    scopes_without_factors = _table(
-        "scopes_without_factors", f"{_SCOPE}, reading_files bigint", _MONTH_FOLDERS
-    )
+    scopes_without_factors = _table("scopes_without_factors", _SCOPE, _MONTH_FOLDERS)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark

@@ -70,7 +70,8 @@ def _split(points: DataFrame, leaf_size: int) -> DataFrame:
         points.withColumn("rank", F.row_number().over(Window.partitionBy("cell").orderBy("draw")))
         .where(F.col("rank") <= _MAX_PIVOTS)
         .where(F.col("rank") <= F.ceil(F.col("size") / (leaf_size * _LEAF_FILL)))
-        .selectExpr("cell AS pivot_cell", "explode(sequence(0, lanes - 1)) AS pivot_lane", "shape")
+        .selectExpr("cell", "explode(sequence(0, lanes - 1))", "shape")
+        .toDF("pivot_cell", "pivot_lane", "shape")
     )
     return (
         points.selectExpr(*_POINT, "cell", "draw", "pmod(draw, lanes) AS lane")

@@ -45,7 +45,7 @@ def _distance(left: str, right: str) -> Column:
 
 def cluster_shapes(shapes: DataFrame, max_clusters: int = 6) -> DataFrame:
     """Add a k-means `cluster_id` to each shape."""
-    if max_clusters < 2 or shapes.isEmpty():
+    if max_clusters < 2 or shapes.select("shape").distinct().limit(2).count() < 2:
         return shapes.withColumn("cluster_id", F.lit(0))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
     kmeans = KMeans(k=max_clusters, predictionCol="cluster_id", tol=_KMEANS_TOLERANCE, seed=_SEED)

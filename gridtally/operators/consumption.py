@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import energy
-from gridtally.operators.factors import factor_per_meter, usable_factors
+from gridtally.operators.factors import factor_per_meter
 from gridtally.operators.joins import attach, restriction
 from gridtally.operators.readings import energy_totals, usable_readings, with_flow
 from gridtally.operators.requests import REPORT
@@ -70,12 +70,12 @@ def daily_report(readings: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def monthly_from_daily(daily: DataFrame) -> DataFrame:
-    """The monthly report from a daily one at hand, with each series' `days_present`."""
+    """The monthly report from a daily one at hand."""
     return (
         daily.groupBy(*SERIES, "factor_status", "divisor")
-        .agg(F.sum("energy_stn").alias("energy_stn"), F.count("*").alias("days_present"))
+        .agg(F.sum("energy_stn").alias("energy_stn"))
         .withColumn("energy_or", energy.divide_by_factor("energy_stn", "divisor"))
-        .select(*SERIES, *REPORT_VALUES, "days_present")
+        .select(*SERIES, *REPORT_VALUES)
     )
 
 
@@ -114,12 +114,6 @@ def adjust_hourly(readings: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
-def scopes_without_factors(readings: DataFrame, factors: DataFrame) -> DataFrame:
-    """The scopes that have readings but no usable factor row."""
-    with_readings = readings.groupBy(*SCOPE).agg(F.count_distinct("serial").alias("reading_files"))
-    return with_readings.join(usable_factors(factors).select(*SCOPE).distinct(), SCOPE, "left_anti")
-
-
 def requested_reports(requests: DataFrame, readings: DataFrame, factors: DataFrame) -> DataFrame:
     """The monthly report of the scopes that users asked for. Others are filtered at the scan."""
     wanted = (

@@ -13,23 +13,21 @@ from gridtally.operators.joins import with_repeated_key
 from gridtally.schema import ATTRIBUTES, SCOPE, SPELLING
 
 
-def _without_nan(factors: DataFrame) -> DataFrame:
-    return factors.withColumn("loss_factor", F.expr("nanvl(loss_factor, NULL)"))
-
-
 def _attributes() -> Column:
     """The attributes as one value. Structs compare field by field, with null equal to null."""
     return F.struct(*ATTRIBUTES)
 
 
-def usable_factors(factors: DataFrame) -> DataFrame:
-    """The factor rows that have a code, with `meter_id` and NaN as null."""
-    return _without_nan(factors).where("meter_code IS NOT NULL").withColumn("meter_id", meter_id())
+def clean_factors(factors: DataFrame) -> DataFrame:
+    """Add `meter_id`, and turn a NaN factor into a null."""
+    return factors.withColumns(
+        {"loss_factor": F.expr("nanvl(loss_factor, NULL)"), "meter_id": meter_id()}
+    )
 
 
-def unusable_factors(factors: DataFrame) -> DataFrame:
-    """The factor rows that belong to no meter, with the `reason`."""
-    return factors.where("meter_code IS NULL").withColumn("reason", F.lit("no_code"))
+def usable_factors(factors: DataFrame) -> DataFrame:
+    """The cleaned factor rows that have a code."""
+    return clean_factors(factors).where("meter_code IS NOT NULL")
 
 
 def latest_factors(factors: DataFrame, attributes: list[str] = ATTRIBUTES) -> DataFrame:
@@ -46,23 +44,25 @@ def latest_factors(factors: DataFrame, attributes: list[str] = ATTRIBUTES) -> Da
     )
 
 
-def factor_per_meter(factors: DataFrame, attributes: list[str] = ATTRIBUTES[:1]) -> DataFrame:
-    """Each meter's `factor`: the sum of the latest factors of its `spellings`.
+def sum_spellings(latest: DataFrame) -> DataFrame:
+    """Each meter's `factor`: the sum of the latest factors of its `spellings`, null if any is.
 
-    It is null if any of them is. Further `attributes` are given for meters with one spelling.
+    Other attributes in `latest` are passed on for the meters that have one spelling.
     """
     spellings = F.count("*")
-    return (
-        latest_factors(factors, attributes)
-        .groupBy(*SCOPE, meter_id().alias("meter_id"))
-        .agg(
-            F.when(F.count("loss_factor") == spellings, F.sum("loss_factor")).alias("factor"),
-            spellings.alias("spellings"),
-            *(F.when(spellings == 1, F.max(name)).alias(name) for name in attributes[1:]),
-        )
+    others = [name for name in ATTRIBUTES[1:] if name in latest.columns]
+    return latest.groupBy(*SCOPE, meter_id().alias("meter_id")).agg(
+        F.when(F.count("loss_factor") == spellings, F.sum("loss_factor")).alias("factor"),
+        spellings.alias("spellings"),
+        *(F.when(spellings == 1, F.max(name)).alias(name) for name in others),
     )
 
 
+def factor_per_meter(factors: DataFrame) -> DataFrame:
+    """The `factor` that the reports use for each meter, and its number of `spellings`."""
+    return sum_spellings(latest_factors(factors, ["loss_factor"]))
+
+
 def _snapshot_winners(factors: DataFrame) -> DataFrame:
     return (
         usable_factors(factors)
@@ -120,7 +120,7 @@ def factor_history(factors: DataFrame) -> DataFrame:
 def distinct_factor_rows(factors: DataFrame) -> DataFrame:
     """Collapse the snapshots of each scope into their distinct rows, those without a code too."""
     return (
-        _without_nan(factors)
+        clean_factors(factors)
         .groupBy(*SPELLING, *ATTRIBUTES)
         .agg(
             F.count("*").alias("occurrences"),

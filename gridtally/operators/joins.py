@@ -1,16 +1,15 @@
 """Joins between a large table and something derived from it, built to bear a dominant key."""
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.storage import materialize
 
-# The most keys that `restriction` turns into scan filters and a broadcast.
-MAX_LISTED_KEYS = 10_000
+# The most keys that `restriction` broadcasts, and the most values that it puts into one filter.
+MAX_LISTED_KEYS = 100_000
+_MAX_FILTER_VALUES = 1_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -41,7 +40,11 @@ def restriction(
     if listed.num_rows > max_listed:
         return lambda rows: attach(rows, wanted, keys, "left_semi")
 
-    candidate = reduce(and_, (F.col(key).isin(listed[key].unique().to_pylist()) for key in keys))
+    candidate = F.lit(True)
+    for key in keys:
+        values = listed[key].unique()
+        if len(values) <= _MAX_FILTER_VALUES:
+            candidate &= F.col(key).isin(values.to_pylist())
     few = F.broadcast(wanted.sparkSession.createDataFrame(listed, wanted.schema))
     return lambda rows: rows.where(candidate).join(few, keys, "left_semi").select(rows["*"])
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import energy
 from gridtally.operators import consumption
-from gridtally.operators.factors import factor_per_meter
+from gridtally.operators.factors import latest_factors, sum_spellings
 from gridtally.operators.readings import energy_totals
 from gridtally.schema import ATTRIBUTES, EXPORT_FLOW, IMPORT_FLOW, SCOPE, SERIES
 
@@ -13,7 +13,7 @@ from gridtally.schema import ATTRIBUTES, EXPORT_FLOW, IMPORT_FLOW, SCOPE, SERIES
 def _soundly_adjusted(readings: DataFrame, factors: DataFrame, attributes: list[str]) -> DataFrame:
     """The monthly report's rows that rest on exactly one sound factor row, and its attributes."""
     report = consumption.adjust(
-        energy_totals(readings, SERIES), factor_per_meter(factors, attributes)
+        energy_totals(readings, SERIES), sum_spellings(latest_factors(factors, attributes))
     )
     return report.where(F.col("factor_status") == consumption.OK)
 

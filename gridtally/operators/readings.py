@@ -12,25 +12,22 @@ from gridtally.operators.joins import attach
 from gridtally.schema import HOURS, METER, SERIES_DAY
 
 
-def usable_readings(readings: DataFrame) -> DataFrame:
-    """The readings that have a code and a date, with `meter_id`, `reading_date` and NaN as null."""
+def clean_readings(readings: DataFrame) -> DataFrame:
+    """Add `meter_id` and `reading_date`, and turn NaN hours into nulls."""
     others = [name for name in readings.columns if name not in (*HOURS, "reading_date")]
-    # From a generator, so that the filter does not work out the date a second time.
+    # From a generator, so that a filter on the date does not work it out a second time.
     date = F.explode(F.array(dates.reading_date()))
     return readings.select(
         *others,
         energy.meter_id().alias("meter_id"),
         date.alias("reading_date"),
         *energy.each_hour("nanvl({hour}, NULL)"),
-    ).where("meter_code IS NOT NULL AND reading_date IS NOT NULL")
+    )
 
 
-def unusable_readings(readings: DataFrame) -> DataFrame:
-    """The readings that no report can place, with the `reason`."""
-    reason = F.when(dates.reading_date().isNull(), "bad_date").when(
-        F.col("meter_code").isNull(), "no_code"
-    )
-    return readings.withColumn("reason", reason).where("reason IS NOT NULL")
+def usable_readings(readings: DataFrame) -> DataFrame:
+    """The cleaned readings that have a code and a date."""
+    return clean_readings(readings).where("meter_code IS NOT NULL AND reading_date IS NOT NULL")
 
 
 def with_flow(rows: DataFrame) -> DataFrame:

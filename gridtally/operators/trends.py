@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import dates, energy
+from gridtally.operators.consumption import adjust
+from gridtally.operators.factors import factor_per_meter
 from gridtally.operators.joins import attach
-from gridtally.operators.readings import usable_readings
+from gridtally.operators.readings import energy_totals, usable_readings
 from gridtally.schema import METER, SERIES, SERIES_DAY
 from gridtally.storage import materialize
 
@@ -26,11 +28,13 @@ def running_consumption(daily: DataFrame) -> DataFrame:
     )
 
 
-def month_over_month(monthly: DataFrame) -> DataFrame:
-    """Compare each series' adjusted energy per day with the preceding calendar month's.
-
-    `monthly` is the monthly report with `days_present`.
-    """
+def month_over_month(readings: DataFrame, factors: DataFrame) -> DataFrame:
+    """Compare each series' adjusted energy per day with the preceding calendar month's."""
+    totals = (
+        energy_totals(readings, SERIES_DAY)
+        .groupBy(*SERIES)
+        .agg(F.sum("energy_stn").alias("energy_stn"), F.count("*").alias("days_present"))
+    )
     by_month = Window.partitionBy("agent", "version", "meter_id", "flow").orderBy("month")
     follows_directly = F.lag("month").over(by_month) == F.add_months("month", -1)
 
@@ -39,7 +43,8 @@ def month_over_month(monthly: DataFrame) -> DataFrame:
 
     month_ratio = energy.energy_ratio(F.col("energy_or"), F.col("previous_or"))
     return (
-        monthly.withColumn("month", dates.month_start())
+        adjust(totals, factor_per_meter(factors))
+        .withColumn("month", dates.month_start())
         .where("month IS NOT NULL")
         .select(
             *SERIES,

@@ -7,10 +7,11 @@ from gridtally.operators.joins import restriction
 from gridtally.schema import FILE, FINAL_VERSION, FOLDER, READINGS_FAMILY
 from gridtally.selection import EVERYTHING, Selection
 from gridtally.sources import tables
+from gridtally.sources.publications import PublicationTables
 
 
 def _listed(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    return catalog.valid_files(tables.file_listing(spark, data_dir), selection)
+    return PublicationTables(spark, data_dir).names(selection)
 
 
 def list_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gridtally.jobs import consolidate, load, reports, requests
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import consolidation, profiling
-from gridtally.operators.catalog import valid_files
 from gridtally.operators.consumption import REPORT_VALUES
 from gridtally.schema import (
     FACTOR_HEADERS,
@@ -21,10 +20,11 @@ from gridtally.schema import (
 )
 from gridtally.selection import EVERYTHING, Selection
 from gridtally.sources import delimited, tables
+from gridtally.sources.publications import PublicationTables
 
 
 def _published(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    return valid_files(tables.raw_files(spark, data_dir), selection)
+    return PublicationTables(spark, data_dir).files(selection)
 
 
 def consumption_report(
@@ -76,6 +76,11 @@ def sink_consolidated(spark: SparkSession, data_dir: str, family: str = FACTORS_
     return consolidate.consolidate_family(files, family, Warehouse.temporary(spark), strict=False)
 
 
+def consolidate_typed(spark: SparkSession, data_dir: str, family: str = TRADES_FAMILY) -> DataFrame:
+    """One family's stored table, with each column in the narrowest type that holds its cells."""
+    return consolidation.with_inferred_types(sink_consolidated(spark, data_dir, family))
+
+
 def consolidate_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one table per family, and account for every column of every scope."""
     warehouse = Warehouse.temporary(spark)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import demand, market, sketches, trading, trends
-from gridtally.operators.consumption import daily_report, monthly_from_daily, monthly_report
+from gridtally.operators.consumption import daily_report, monthly_report
 from gridtally.sources.tables import loss_factors, meter_readings, readings_and_factors
 
 
@@ -50,8 +50,7 @@ def top_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's adjusted energy against the month before."""
-    daily = daily_report(*readings_and_factors(spark, data_dir))
-    return trends.month_over_month(monthly_from_daily(daily))
+    return trends.month_over_month(*readings_and_factors(spark, data_dir))
 
 
 def running_consumption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class NoFilesError(ValueError):
+    """A selected company, month, version or family has no file."""
+
+
 @dataclass(frozen=True)
 class Selection:
     """Exact, case-sensitive values to keep. ``None`` keeps all."""
@@ -43,5 +47,21 @@ class Selection:
             rows = rows.where(reduce(operator.or_, folders))
         return rows
 
+    def require(self, files: DataFrame) -> None:
+        """Raise `NoFilesError` if a selected value occurs in none of the selected files."""
+        wanted = self.wanted()
+        if not wanted:
+            return
+        # The selection itself bounds these sets.
+        found = self.apply(files).agg(*(F.collect_set(name).alias(name) for name in wanted)).first()
+        unmet = [
+            f"{column} {value!r}"
+            for column, values in wanted.items()
+            for value in values
+            if value not in found[column]
+        ]
+        if unmet:
+            raise NoFilesError(f"The selection has no file of {', '.join(unmet)}.")
+
 
 EVERYTHING = Selection()

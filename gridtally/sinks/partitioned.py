@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally import storage
+from gridtally.functions.names import quoted
 from gridtally.operators.joins import attach, restriction
 from gridtally.runtime import JOB_SETTINGS, default_settings
 
@@ -14,11 +15,6 @@ from gridtally.runtime import JOB_SETTINGS, default_settings
 SCOPE_FOLDERS = ("period", "version", "agent")
 
 
-def quoted(column: str) -> str:
-    """A column name that Spark takes literally, whatever dots or backticks it holds."""
-    return f"`{column.replace('`', '``')}`"
-
-
 class PartitionedTable:
     """A Parquet table with one folder per value of its text columns `partition_by`.
 
@@ -39,8 +35,8 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
 
     def exists(self) -> bool:
-        """Whether anything was ever written."""
-        return storage.exists(self.spark, self.path)
+        """Whether any row was ever written."""
+        return storage.exists(self.spark, f"{self.path}/{self.partition_by[0]}=*")
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""

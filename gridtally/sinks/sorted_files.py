@@ -3,15 +3,16 @@
 Spark's writers choose their own file names and cannot share a file between tasks. Here the lines
 are sorted and encoded in parallel, by range, so one very large file is the work of many tasks.
 Their pieces are then joined by copying bytes.
+
+The files are UTF-8 with semicolons. A null is an empty cell and an empty text is two quotes.
 """
 
 import shutil
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +20,13 @@ from gridtally import storage
 from gridtally.operators.joins import attach
 from gridtally.runtime import JOB_SETTINGS, default_settings
 
-# UTF-8 with semicolons. A null is an empty cell and an empty text is two quotes.
-_DIALECT = {
-    "sep": ";",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
+_SEPARATOR = ";"
 # Percent escapes that keep every record on one line, so that tasks can read parts of a file.
 _ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
-# Spark's reader would take an empty text for a null. No escaped cell is a lone percent sign.
-_EMPTY_TEXT = "%"
+# A percent sign needs its escape only where it could be taken for the start of one.
+_AMBIGUOUS_PERCENT = "%(?=25|0A|0D)"
+# Spark's reader would take an empty text for a null. No escaped cell is a line end.
+_EMPTY_TEXT = "\n"
 
 _COPY_BUFFER_BYTES = 8 << 20
 
@@ -38,109 +34,118 @@ _COPY_BUFFER_BYTES = 8 << 20
 def path_segment(text: Column | str) -> Column:
     """Any text as one visible file or folder name, which cannot lead out of its parent."""
     encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
-    return F.regexp_replace(encoded, r"\A(?=[._]|\z)", "~")
+    return F.when(encoded.rlike(r"\A[^._]"), encoded).otherwise(F.concat(F.lit("~"), encoded))
+
 
+def text_cell(text: Column) -> Column:
+    """A text as a cell, quoted and escaped if it has to be."""
+    escaped = F.regexp_replace(text, _AMBIGUOUS_PERCENT, _ESCAPES["%"])
+    for character in "\n\r":
+        escaped = F.replace(escaped, F.lit(character), F.lit(_ESCAPES[character]))
+    quoted = F.concat(F.lit('"'), F.replace(escaped, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(rf'\A\z|["%\r\n{_SEPARATOR}]'), quoted).otherwise(text)
 
-def _escape(line: Column) -> Column:
-    for character, escape in _ESCAPES.items():
-        line = F.replace(line, F.lit(character), F.lit(escape))
-    return line
+
+def line(cells: Iterable[Column]) -> Column:
+    """Join numbers, dates and `text_cell`s into a line."""
+    return F.concat_ws(_SEPARATOR, *(F.coalesce(cell.cast("string"), F.lit("")) for cell in cells))
 
 
 def _unescape(cell: Column) -> Column:
-    cell = F.when(cell == _EMPTY_TEXT, "").otherwise(cell)
+    text = cell
     for character, escape in reversed(_ESCAPES.items()):
-        cell = F.replace(cell, F.lit(escape), F.lit(character))
-    return cell
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return F.when(cell == _EMPTY_TEXT, "").otherwise(text)
 
 
-def _write_pieces(lines: DataFrame, file_system: arrow_fs.FileSystem, folder: str) -> DataFrame:
+def _write_pieces(lines: DataFrame) -> DataFrame:
     """Write each partition's sorted lines to one scratch file, and say where each file's are.
 
     Every attempt of a task picks a name of its own, so a repeated or lost one does no harm.
     """
+    spark = lines.sparkSession
+    file_system, folder = storage.open_in_tasks(spark, storage.scratch_folder(spark, "pieces"))
+    file_system.create_dir(folder)
 
     def write_partition(batches):
-        file_system.create_dir(folder)
         scratch = f"{folder}/{uuid.uuid4().hex}"
         pieces = {}
         with file_system.open_output_stream(scratch) as output:
             for batch in batches:
-                start = 0
+                start, part = 0, batch["part"][0].as_py()
                 runs = pc.run_end_encode(batch["file"])
                 for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                    part = batch["part"][start].as_py()
                     piece = pieces.setdefault(
                         file,
                         dict(file=file, part=part, scratch=scratch, start=output.tell(), size=0),
                     )
-                    piece["size"] += output.write(b"".join(batch["line"][start:end].to_pylist()))
+                    text = b"\n".join(batch["line"][start:end].to_numpy(zero_copy_only=False))
+                    piece["size"] += output.write(text + b"\n")
                     start = end
         if pieces:
             yield pa.RecordBatch.from_pylist(list(pieces.values()))
 
-    return lines.withColumn("part", F.spark_partition_id()).mapInArrow(
-        write_partition, "file string, part bigint, scratch string, start bigint, size bigint"
+    return (
+        lines.selectExpr("file", "binary(line) AS line", "spark_partition_id() AS part")
+        .mapInArrow(write_partition, "file string, part long, scratch string, start long, size long")
+        .groupBy("file")
+        .agg(F.expr("sort_array(collect_list(struct(part, scratch, start, size))) AS pieces"))
     )
 
 
-def write_sorted_files(
-    rows: DataFrame, folder: str, headers: Mapping[str, str], order: list[str]
-) -> None:
-    """Write each row to the file that its `file` column names, relative to `folder`.
+def write_sorted_files(lines: DataFrame, order: list[str], header: Column, folder: str) -> int:
+    """Write each `line` to its `file` below `folder`, sorted by `order`, and count the files.
 
-    A file gets the columns in `headers`, under these names, sorted by `order`. It takes the place
-    of an earlier one in a single step, once it is complete.
+    `header` gives a file's first line, and may depend on `file`. A file takes the place of an
+    earlier one in a single step, once it is complete.
     """
-    spark = rows.sparkSession
-    scratch_system, scratch = storage.open_in_tasks(spark, storage.scratch_folder(spark, "pieces"))
+    spark = lines.sparkSession
+    scratch_system, _ = storage.open_in_tasks(spark, storage.scratch_folder(spark, "pieces"))
     file_system, root = storage.open_in_tasks(spark, folder)
     file_system.create_dir(root)
-    header = (_DIALECT["sep"].join(headers.values()) + "\n").encode()
     buffer_bytes = _COPY_BUFFER_BYTES
 
-    def assemble(files):
-        for file, pieces in files:
-            parent, name = f"{root}/{file}".rsplit("/", 1)
-            file_system.create_dir(parent)
-            unfinished = f"{parent}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(unfinished) as output:
-                output.write(header)
-                for piece in pieces:
-                    with scratch_system.open_input_file(piece.scratch) as source:
-                        section = source.get_stream(piece.start, piece.size)
-                        shutil.copyfileobj(section, output, buffer_bytes)
-            file_system.move(unfinished, f"{parent}/{name}")
-
-    line = F.concat(_escape(F.to_csv(F.struct(*headers), _DIALECT)), F.lit("\n"))
-    lines = rows.sort("file", *order).select("file", line.cast("binary").alias("line"))
-    (
-        _write_pieces(lines, scratch_system, scratch)
-        .groupBy("file")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "scratch", "start", "size"))))
-        .foreachPartition(assemble)
-    )
+    def assemble(file, header, pieces):
+        parent, name = f"{root}/{file}".rsplit("/", 1)
+        file_system.create_dir(parent)
+        unfinished = f"{parent}/.{uuid.uuid4().hex}"
+        with file_system.open_output_stream(unfinished) as output:
+            output.write(f"{header}\n".encode())
+            for piece in pieces:
+                with scratch_system.open_input_file(piece["scratch"]) as source:
+                    section = source.get_stream(piece["start"], piece["size"])
+                    shutil.copyfileobj(section, output, min(piece["size"], buffer_bytes))
+        file_system.move(unfinished, f"{parent}/{name}")
+
+    def assemble_all(batches):
+        for batch in batches:
+            for file in batch.to_pylist():
+                assemble(**file)
+            yield batch.select(["file"])
+
+    files = _write_pieces(lines.sort("file", *order)).withColumn("header", header)
+    with default_settings(spark, JOB_SETTINGS):
+        return files.mapInArrow(assemble_all, "file string").count()
 
 
-def read_sorted_files(spark: SparkSession, folder: str, pattern: str, schema: str) -> DataFrame:
-    """Read the files below `folder` whose name matches the glob `pattern`.
+def read_sorted_files(spark: SparkSession, folder: str, pattern: str, width: int) -> DataFrame:
+    """Read the files below `folder` that have `width` columns and match the glob `pattern`.
 
-    Each row has the columns of `schema`, its relative `file`, and its `row_no` in it, from 0.
-    Lines are counted per split of a file and the counts added up, so no task reads a whole file.
+    Each row has its relative `file`, its `row_no` in it, from 0, and its `cells` as text. Lines are
+    counted per split of a file and the counts added up, so no task has to read a whole file.
     """
     _, root = storage.open_in_tasks(spark, folder)
+    schema = ", ".join(f"cell_{index} string" for index in range(width))
+    reader = spark.read.options(sep=_SEPARATOR, escape='"', header=True, emptyValue=_EMPTY_TEXT)
     with default_settings(spark, JOB_SETTINGS):
-        scanned = spark.read.options(header=True, emptyValue=_EMPTY_TEXT, **_DIALECT).csv(
-            folder, schema, recursiveFileLookup=True, pathGlobFilter=pattern
-        )
-    texts = [name for name, kind in scanned.dtypes if kind == "string"]
+        scanned = reader.csv(folder, schema, recursiveFileLookup=True, pathGlobFilter=pattern)
     # Stored, because the ids of two scans of the same files need not agree.
     lines = storage.materialize(
-        scanned.select(
+        scanned.selectExpr(
             "*",
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_id"),
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS line_id",
         ),
         "lines",
     )
@@ -158,8 +163,8 @@ def read_sorted_files(spark: SparkSession, folder: str, pattern: str, schema: st
             (lines_so_far - F.col("lines") - F.col("first_id")).alias("shift"),
         )
     )
-    return (
-        attach(lines, splits, ["uri", "split"])
-        .withColumns({name: _unescape(F.col(name)) for name in texts})
-        .select("file", (F.col("line_id") + F.col("shift")).alias("row_no"), *scanned.columns)
+    return attach(lines, splits, ["uri", "split"]).select(
+        "file",
+        (F.col("line_id") + F.col("shift")).alias("row_no"),
+        F.array(*(_unescape(F.col(cell)) for cell in scanned.columns)).alias("cells"),
     )

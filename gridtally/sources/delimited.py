@@ -32,16 +32,14 @@ def blocks(files: DataFrame, size: int = BLOCK_RECORDS) -> DataFrame:
     of a scope, so the records can be aggregated or stored by scope without moving again.
     """
     block_numbers = f"sequence(0, int(greatest(size(lines) - 2, 0) div {size}))"
-    block = f"slice(lines, 2 + number * {size}, {size})"
+    block = (
+        f"struct(get(lines, 0) AS header_line, number * {size}L AS first_row, "
+        f"slice(lines, 2 + number * {size}, {size}) AS block)"
+    )
+    # The header too comes from the generator, or a filter on it would decode the file again.
     return (
         files.select(*_ORIGIN, cells.lines("content").alias("lines"))
-        .selectExpr(*_ORIGIN, "get(lines, 0) AS header_line", "lines")
-        .selectExpr(
-            *_ORIGIN,
-            "header_line",
-            f"posexplode(transform({block_numbers}, number -> {block})) AS (block_no, block)",
-        )
-        .selectExpr(*_ORIGIN, "header_line", f"block_no * {size}L AS first_row", "block")
+        .selectExpr(*_ORIGIN, f"inline(transform({block_numbers}, number -> {block}))")
         .hint("rebalance", *SCOPE, "first_row")
     )
 

@@ -6,6 +6,8 @@ could list, and shows what Spark's file sources hide: empty files, and names tha
 underscore.
 """
 
+from collections.abc import Iterator, Sequence
+
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from gridtally.schema import TREE_FOLDERS
 from gridtally.selection import EVERYTHING, Selection
 
 _ENTRY_SCHEMA = "path string, is_file boolean, size_bytes bigint, modified_micros bigint"
-_CONTENT_BATCH_BYTES = 32 << 20
+_BYTES_PER_TASK = 128 << 20
 
 
 def _list_folders(
@@ -52,7 +54,7 @@ def _list_folders(
     return folders.mapInArrow(list_batches, _ENTRY_SCHEMA)
 
 
-def _subfolders(entries: DataFrame, names) -> DataFrame:
+def _subfolders(entries: DataFrame, names: Sequence[str] | None) -> DataFrame:
     folders = entries.where(~F.col("is_file")).select("path")
     if names is None:
         return folders
@@ -79,26 +81,25 @@ def list_tree(spark: SparkSession, root: str, selection: Selection = EVERYTHING)
     )
 
 
-def fetch_files(listing: DataFrame, root: str) -> DataFrame:
-    """Read the content of each listed file. The listing may be a stream."""
+def with_content(listing: DataFrame, root: str) -> DataFrame:
+    """Add the `content` of each listed file. The listing may be a stream.
+
+    It is a column like any other, so a file is not opened where it is filtered out by its name,
+    or where only names are asked for.
+    """
     spark = listing.sparkSession
     file_system, base = storage.open_in_tasks(spark, root)
-    batch_bytes = _CONTENT_BATCH_BYTES
 
-    def fetch_batches(batches):
-        for batch in batches:
-            contents, size = [], 0
-            for end, path in enumerate(batch["path"].to_pylist(), start=1):
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # One file per batch, so that a task never holds more than that in memory.
+        for paths in batches:
+            for path in paths.to_pylist():
                 with file_system.open_input_file(f"{base}/{path}") as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
-                if size >= batch_bytes or end == batch.num_rows:
-                    files = batch.slice(end - len(contents), len(contents))
-                    yield files.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
-
-    return (
-        listing.select("path", "published_at")
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(fetch_batches, "path string, published_at timestamp_ntz, content binary")
-    )
+                    yield pa.array([file.read()], pa.binary())
+
+    tasks = spark.sparkContext.defaultParallelism
+    if not listing.isStreaming:
+        total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
+        tasks = max(tasks, total_bytes // _BYTES_PER_TASK)
+    return listing.repartition(tasks, "path").withColumn("content", read_files("path"))

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-_RUN_FOLDER = f"gridtally-{uuid.uuid4().hex}"
+# The scratch folder of this process, followed by those of the `scratch_space` blocks it is in.
+_scratch_names = [f"gridtally-{uuid.uuid4().hex}"]
 
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -17,10 +20,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the path, which may be a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -29,6 +32,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is not taken."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_folder(rows: DataFrame, folder: str) -> None:
     """Write the rows as the whole content of a Parquet folder, and mark it as finished."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -62,7 +72,7 @@ def _run_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtally-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    return f"{shared.rstrip('/')}/{_scratch_names[-1]}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -81,7 +91,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Results that read from it are lost."""
-    file_system, location = _locate(spark, _run_folder(spark))
-    file_system.delete(location, True)
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Make a new folder for the block's scratch tables, and remove it when the block ends.
+
+    DataFrames that read from these tables cannot be used afterwards.
+    """
+    _scratch_names.append(f"gridtally-{uuid.uuid4().hex}")
+    file_system, own_folder = _locate(spark, _run_folder(spark))
+    file_system.mkdirs(own_folder)
+    try:
+        yield
+    finally:
+        _scratch_names.pop()
+        file_system.delete(own_folder, True)

@@ -1,89 +1,100 @@
-"""Keep the monthly report current while readings and factor snapshots both keep arriving."""
+"""Keep the monthly report current while readings and factor snapshots both keep arriving.
 
-from functools import partial, reduce
+A new factor, or a first reading that is not embedded, changes all of a meter's rows, which a
+streaming aggregation could not emit. So the stored table itself is the state. It holds a few facts
+per meter: the energy of each of its flows, and the latest factor of each of its spellings. The
+facts that have a flow are the report.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import energy
-from gridtally.operators import consumption
-from gridtally.operators.factors import factor_per_meter, unusable_factors, usable_factors
-from gridtally.operators.readings import unusable_readings, usable_readings
+from gridtally.operators import consumption, screening
 from gridtally.runtime import cached, run_together
 from gridtally.schema import METER, SCOPE, SERIES
 from gridtally.sinks.appended import AppendedTable
 from gridtally.sinks.keyed import KeyedTable
 from gridtally.streaming.job import StreamJob
 
-# All that must be remembered of a meter is a few facts: the energy of each of its flows (no
-# `meter_code`), and the latest factor of each of its spellings.
-_FACT = [*METER, "flow", "meter_code"]
+# A fact about energy has no `meter_code`, and one about a factor has no `flow`.
+_FACT = [*SERIES, "meter_code"]
+_FACT_VALUES = ["energy_stn", "serial", "loss_factor"]
 
 
 def _arrivals(readings: DataFrame, factors: DataFrame) -> DataFrame:
-    """Both inputs as one stream of facts, and of unusable rows with their `reason`."""
+    """Both inputs as one stream of screened facts."""
+    energies = screening.screen_readings(readings).select(*SERIES, "energy_stn", *screening.VERDICT)
+    spellings = screening.screen_factors(factors).select(
+        *METER, "meter_code", "serial", "loss_factor", *screening.VERDICT
+    )
+    return energies.unionByName(spellings, allowMissingColumns=True).withColumn("copies", F.lit(1))
 
-    def unusable(rows: DataFrame, source: str) -> DataFrame:
-        record = F.to_json(F.struct(*rows.drop("reason").columns))
-        return rows.select(*SCOPE, F.lit(source).alias("source"), "reason", record.alias("record"))
 
-    parts = [
-        usable_readings(readings).select(*SERIES, energy.sum_hours().alias("energy_stn")),
-        usable_factors(factors).select(*METER, "meter_code", "serial", "loss_factor"),
-        unusable(unusable_readings(readings), "readings"),
-        unusable(unusable_factors(factors), "factors"),
-    ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+def _combine(facts: DataFrame, *apart: str) -> DataFrame:
+    """Add up energies and keep the latest factors. Neither depends on the order of arrival."""
+    latest = F.max(F.struct("serial", "loss_factor"))
+    return facts.groupBy(*_FACT, *apart).agg(
+        F.sum("energy_stn").alias("energy_stn"),
+        latest["serial"].alias("serial"),
+        latest["loss_factor"].alias("loss_factor"),
+        F.sum("copies").alias("copies"),
+    )
 
 
-def _combine(facts: DataFrame) -> DataFrame:
-    """Add up energies and keep the latest factors. Neither depends on the order of arrival."""
+def _restated(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All facts of the meters for which something arrived, with their adjusted energy."""
+    meter = Window.partitionBy(*METER)
+    spellings = F.count("meter_code").over(meter)
+    all_known = F.count("loss_factor").over(meter) == spellings
+    per_meter = {
+        "affected": F.sum("copies").over(meter) > 0,
+        "eligible": F.bool_or(F.col("meter_code").isNull() & energy.is_not_embedded()).over(meter),
+        "factor": F.when(all_known, F.sum("loss_factor").over(meter)),
+        "spellings": F.when(spellings > 0, spellings),
+    }
     return (
-        facts.groupBy(*_FACT)
-        .agg(
-            F.sum("energy_stn").alias("energy_stn"),
-            F.max(F.struct("serial", "loss_factor")).alias("latest"),
+        known.selectExpr(*_FACT, *_FACT_VALUES, "0 AS copies")
+        .union(arrived.selectExpr(*_FACT, *_FACT_VALUES, "1 AS copies"))
+        # Both sides are down to a few rows per meter, so one shuffle can serve all that follows.
+        .repartition(*METER)
+        .transform(_combine)
+        .withColumns(per_meter)
+        .where("affected")
+        .withColumns(consumption.factor_rule())
+        .select(
+            *_FACT,
+            *_FACT_VALUES,
+            energy.divide_by_factor("energy_stn", "divisor").alias("energy_or"),
+            "factor_status",
         )
-        .select(*_FACT, "energy_stn", "latest.*")
     )
 
 
-def _report(facts: DataFrame) -> DataFrame:
-    totals = facts.where("meter_code IS NULL").select(*SERIES, "energy_stn")
-    report = consumption.adjust(totals, factor_per_meter(facts))
-    return report.select(*SERIES, *consumption.REPORT_VALUES)
-
-
 class MonthlyReport(StreamJob):
-    """After each batch, restates the report rows of the meters that the batch names.
-
-    A new factor, or a first reading that is not embedded, changes all of a meter's rows, which a
-    streaming aggregation could not emit. The facts are therefore kept in a table of their own.
-    """
+    """After each batch, restates the report rows of the meters that the batch names."""
 
     def __init__(self, readings: DataFrame, factors: DataFrame, folder: str) -> None:
         super().__init__(_arrivals(readings, factors), folder)
-        facts = self.spark.read.schema(_combine(self.stream).schema).parquet()
-        unusable = self.stream.select(*SCOPE, "source", "reason", "record")
-        self.facts = KeyedTable(self.spark, f"{folder}/facts", facts.schema, _FACT)
-        self.report = KeyedTable(self.spark, f"{folder}/result", _report(facts).schema, SERIES)
-        self.quarantine = AppendedTable(self.spark, f"{folder}/quarantine", unusable.schema)
+        screened = _combine(self.stream, *screening.VERDICT)
+        self.facts = KeyedTable(
+            self.spark, f"{folder}/result", _restated(screened, screened).schema, _FACT
+        )
+        self.quarantine = AppendedTable(
+            self.spark, f"{folder}/quarantine", screening.unusable(screened).schema
+        )
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
+        with cached(_combine(batch, *screening.VERDICT)) as screened:
+            arrived = screening.usable(screened)
+            # As of before this batch, so that a repeated batch is not added to its own first try.
+            known = self.facts.read(before=number, within=arrived.select(*SCOPE))
             run_together(
-                batch.sparkSession,
-                lambda: self._restate(batch.where("reason IS NULL"), number),
-                lambda: self.quarantine.append(batch.where("reason IS NOT NULL"), number),
+                self.spark,
+                lambda: self.facts.upsert(_restated(known, arrived), number),
+                lambda: self.quarantine.append(screening.unusable(screened), number),
             )
 
-    def _restate(self, arrived: DataFrame, number: int) -> None:
-        arrived = arrived.select(*self.facts.schema.names)
-        # As of before this batch, so that a repeated batch is not added to its own first try.
-        known = self.facts.read(before=number, within=arrived.select(*SCOPE))
-        affected = known.join(arrived.select(*METER).distinct(), METER, "left_semi")
-        self.facts.upsert(_combine(affected.unionByName(arrived)), number)
-        self.report.upsert(_report(self.facts.written_by(number)), number)
-
     def read(self) -> DataFrame:
-        return self.report.read()
+        report = self.facts.read().where("flow IS NOT NULL")
+        return report.select(*SERIES, *consumption.REPORT_VALUES)
