@@ -24,7 +24,9 @@ def _selection(options: argparse.Namespace) -> Selection:
     return Selection(options.agent, options.period, options.version)
 
 
-def _source(spark: SparkSession, options: argparse.Namespace) -> PublicationTree | PublicationTables:
+def _source(
+    spark: SparkSession, options: argparse.Namespace
+) -> PublicationTree | PublicationTables:
     if options.tree:
         return PublicationTree(spark, options.tree)
     return PublicationTables(spark, options.tables)
@@ -129,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added = commands.add_parser(name, parents=parents, help=run.__doc__)
         added.set_defaults(run=run)
         return added
 

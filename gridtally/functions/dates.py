@@ -54,6 +54,15 @@ def days_in_month(date: Column | str) -> Column:
     return F.dayofmonth(F.last_day(date))
 
 
+def each_day(aggregate: str, value: str) -> Column:
+    """Aggregate a SQL `value` once for every `day` of a month, into an array of 31.
+
+    A day without rows is null. One such row in place of 31 makes all later shuffles shorter.
+    """
+    days = (f"{aggregate}(IF(day = {day}, {value}, NULL))" for day in range(1, 32))
+    return F.expr(f"array({', '.join(days)})")
+
+
 def day_type(date: Column | str = "reading_date") -> Column:
     """``weekday``, ``saturday`` or ``sunday``. Holidays are not known."""
     weekday = F.weekday(date)

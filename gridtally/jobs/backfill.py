@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.jobs.reports import store_days
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import consumption
 from gridtally.operators.readings import usable_readings, with_flow
@@ -26,11 +27,11 @@ def backfill_steps(
     periods = with_flow(usable_readings(readings)).select("period").distinct()
     for (period,) in periods.join(finished, "period", "left_anti").sort("period").toLocalIterator():
         in_period = F.col("period") == period
-        report = consumption.daily_report(readings.where(in_period), factors.where(in_period))
-        with cached(report) as daily:
-            warehouse.daily.replace(daily)
+        inputs = readings.where(in_period), factors.where(in_period)
+        with cached(consumption.report_calendar(*inputs)) as calendar:
+            store_days(calendar, warehouse)
             yield period, "daily"
-            warehouse.monthly.replace(consumption.monthly_from_daily(daily))
+            warehouse.monthly.replace(consumption.monthly_rows(calendar))
         entry = local_rows(warehouse.spark, [(period, attempt)], record.schema)
         record.upsert(entry, record.next_number())
         yield period, "monthly"

@@ -9,18 +9,19 @@ from gridtally.schema import SCOPE
 from gridtally.storage import materialize
 
 
-def versioned_daily_report(readings: DataFrame, factors: DataFrame) -> DataFrame:
-    """The daily report of all versions, with when each appeared and its `version_no`."""
-    daily = consumption.daily_report(readings, factors).drop("energy_stn", "divisor")
-    return attach(daily, versions.version_order(readings), SCOPE)
+def versioned_calendar(readings: DataFrame, factors: DataFrame) -> DataFrame:
+    """The `report_calendar` of all versions, with when each appeared and its `version_no`."""
+    calendar = consumption.report_calendar(readings, factors)
+    return attach(calendar, versions.version_order(readings), SCOPE)
 
 
-def merge_versions(incoming: DataFrame, warehouse: Warehouse) -> None:
-    """Merge rows of `versioned_daily_report`, of any number of versions, into the stored table.
+def merge_versions(calendar: DataFrame, warehouse: Warehouse) -> None:
+    """Merge a `versioned_calendar`, of any number of versions, into the stored table.
 
     A day is replaced whole, and only by a newer version, so meters that it no longer lists are
     deleted. Merging a version again, or an older one, rewrites nothing.
     """
     table = warehouse.current_daily
+    incoming = consumption.daily_rows(calendar, "version_published_at")
     days = materialize(versions.superseding_days(table.read(), incoming), "superseding-days")
     table.replace(attach(incoming, days, days.columns, "left_semi"), covered=days.drop("version"))

@@ -11,7 +11,6 @@ from gridtally.functions.dates import month_start
 from gridtally.functions.names import output_name, quoted
 from gridtally.operators import consumption
 from gridtally.operators.joins import attach
-from gridtally.runtime import cached
 from gridtally.schema import DAILY_REPORT_PREFIX, MONTHLY_REPORT_PREFIX, REPORT_HEADERS, SCOPE
 from gridtally.sinks import sorted_files
 from gridtally.sinks.sorted_files import path_segment, text_cell
@@ -86,9 +85,9 @@ def write_reports(daily: DataFrame, monthly: DataFrame, folder: str) -> int:
 
 def export_reports(readings: DataFrame, factors: DataFrame, folder: str) -> DataFrame:
     """Compute and write both reports of loaded rows, and return the scopes that got files."""
-    with cached(consumption.daily_report(readings, factors)) as daily:
-        write_reports(daily, consumption.monthly_from_daily(daily), folder)
-        return storage.materialize(daily.select(*SCOPE).distinct(), "exported-scopes")
+    calendar = storage.materialize(consumption.report_calendar(readings, factors), "calendar")
+    write_reports(consumption.daily_rows(calendar), consumption.monthly_rows(calendar), folder)
+    return calendar.select(*SCOPE).distinct()
 
 
 def read_reports(scopes: DataFrame, folder: str) -> DataFrame:

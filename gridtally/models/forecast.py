@@ -56,7 +56,8 @@ def _forecast(values: DataFrame, series: list[str], first_day: str, slots: int)
         F.avg(learned).over(Window.partitionBy(*series)),
         F.lit(0.0),
     )
-    recent_ratio = F.when(F.col("age") <= _LEVEL_DAYS, energy.energy_ratio(learned, F.col("pattern")))
+    ratio = energy.energy_ratio(learned, F.col("pattern"))
+    recent_ratio = F.when(F.col("age") <= _LEVEL_DAYS, ratio)
     level = F.coalesce(F.median(recent_ratio).over(Window.partitionBy(*series)), F.lit(1.0))
     return (
         _with_targets(values.where(F.col("date") < start + HORIZON_DAYS), series, start, slots)

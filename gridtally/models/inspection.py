@@ -95,11 +95,12 @@ def abnormal_meters(
         ),
         "own-changes",
     )
-    enough, quartile = F.count("*") >= _MIN_PEERS, F.col("quartiles")
+    quartiles = F.percentile_approx("own_change", [0.25, 0.5, 0.75])
+    quartile = F.col("quartiles")
     spread = (quartile[2] - quartile[0]) / _QUARTILE_SPAN
     peers = (
         series.groupBy(*_PEERS)
-        .agg(F.when(enough, F.percentile_approx("own_change", [0.25, 0.5, 0.75])).alias("quartiles"))
+        .agg(F.when(F.count("*") >= _MIN_PEERS, quartiles).alias("quartiles"))
         .select(
             *_PEERS,
             F.zeroifnull(quartile[1]).alias("peer_change"),

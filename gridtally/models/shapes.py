@@ -62,7 +62,8 @@ def mean_shapes(clustered: DataFrame) -> DataFrame:
 
 def distances_to_mean(clustered: DataFrame, means: DataFrame) -> DataFrame:
     """Each meter's cluster, and how far its shape lies from the cluster's mean shape."""
-    return clustered.join(means, "cluster_id").select(
+    # One row per cluster.
+    return clustered.join(F.broadcast(means), "cluster_id").select(
         "agent",
         "meter_id",
         "day_energy",

@@ -81,6 +81,6 @@ def voltage_level_imputation(factors: DataFrame) -> DataFrame:
     predicted = F.coalesce(_winner("nearby", _WEIGHTS[0]), _winner("commonest", 1))
     return (
         meters.join(F.broadcast(nearby), "bin", "left")
-        .withColumn("commonest", F.array(*commonest).cast("array<struct<votes long, level string>>"))
+        .withColumn("commonest", F.array(*commonest).cast("array<struct<votes long,level string>>"))
         .select("meter_id", "known_level", predicted.alias("predicted_level"))
     )

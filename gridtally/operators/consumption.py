@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from gridtally.functions import energy
 from gridtally.operators.factors import factor_per_meter
 from gridtally.operators.joins import attach, restriction
-from gridtally.operators.readings import energy_totals, usable_readings, with_flow
+from gridtally.operators.readings import (
+    calendar_days,
+    energy_calendar,
+    energy_totals,
+    usable_readings,
+    with_energy,
+    with_flow,
+)
 from gridtally.operators.requests import REPORT
 from gridtally.schema import METER, SCOPE, SERIES, SERIES_DAY
 
@@ -43,7 +50,7 @@ def factor_rule() -> dict[str, Column]:
 
 
 def adjust(totals: DataFrame, meter_factors: DataFrame) -> DataFrame:
-    """Add `factor_status`, `divisor` and `energy_or` to totals by series, or by series and day.
+    """Add `factor_status`, `divisor` and `energy_or` to a few rows of totals per series.
 
     `totals` must still hold the rows without a flow. They make a meter eligible for its factor,
     and only then are left out.
@@ -63,22 +70,35 @@ def monthly_report(readings: DataFrame, factors: DataFrame) -> DataFrame:
     return adjust(totals, factor_per_meter(factors)).select(*SERIES, *REPORT_VALUES)
 
 
-def daily_report(readings: DataFrame, factors: DataFrame) -> DataFrame:
-    """Published and adjusted energy per series and day, with the `divisor` that was applied."""
-    totals = energy_totals(readings, SERIES_DAY)
-    return adjust(totals, factor_per_meter(factors)).select(*SERIES_DAY, *REPORT_VALUES, "divisor")
+def report_calendar(readings: DataFrame, factors: DataFrame) -> DataFrame:
+    """An adjusted `energy_calendar`: the compact form from which both reports can be taken."""
+    return adjust(energy_calendar(with_energy(readings)), factor_per_meter(factors))
 
 
-def monthly_from_daily(daily: DataFrame) -> DataFrame:
-    """The monthly report from a daily one at hand."""
+def daily_rows(calendar: DataFrame, *others: str) -> DataFrame:
+    """The daily report of a `report_calendar`, with any of its `others` columns."""
     return (
-        daily.groupBy(*SERIES, "factor_status", "divisor")
+        calendar_days(calendar)
+        .withColumn("energy_or", energy.divide_by_factor("energy_stn", "divisor"))
+        .select(*SERIES_DAY, *REPORT_VALUES, *others)
+    )
+
+
+def monthly_rows(calendar: DataFrame) -> DataFrame:
+    """The monthly report of a `report_calendar`. A folder's dates may lie in several months."""
+    return (
+        calendar.groupBy(*SERIES, "factor_status", "divisor")
         .agg(F.sum("energy_stn").alias("energy_stn"))
         .withColumn("energy_or", energy.divide_by_factor("energy_stn", "divisor"))
         .select(*SERIES, *REPORT_VALUES)
     )
 
 
+def daily_report(readings: DataFrame, factors: DataFrame) -> DataFrame:
+    """Published and adjusted energy per series and day."""
+    return daily_rows(report_calendar(readings, factors))
+
+
 def meter_divisors(readings: DataFrame, factors: DataFrame) -> DataFrame:
     """The `factor_status` and `divisor` of every meter that has a usable reading."""
     return (

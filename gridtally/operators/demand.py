@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import dates, energy
 from gridtally.operators.consumption import meter_divisors
+from gridtally.operators.joins import attach
 from gridtally.operators.readings import hour_values, usable_readings
 from gridtally.schema import FINAL_VERSION, HOURS, IMPORT_FLOW, METER, SCOPE, SERIES, SERIES_DAY
 from gridtally.storage import materialize
@@ -103,7 +104,7 @@ def coincident_peak(readings: DataFrame) -> DataFrame:
         )
     )
     return (
-        imports.join(materialize(peaks, "peaks"), day)
+        attach(imports, materialize(peaks, "peaks"), day)
         .groupBy(*METER, F.col("reading_date").alias("peak_date"), "peak_hour", "peak_total")
         .agg(F.sum(F.element_at(energy.hour_array(), F.col("peak_hour"))).alias("energy"))
         .where("energy IS NOT NULL")

@@ -50,6 +50,6 @@ def restriction(
 
 
 def with_repeated_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the rows whose key occurs more than once. Only the keys of the others are shuffled."""
+    """Keep the rows whose key occurs more than once. Few such keys are broadcast to the scan."""
     repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
-    return rows.join(materialize(repeated, "repeated-keys"), keys, "left_semi")
+    return attach(rows, materialize(repeated, "repeated-keys"), keys, "left_semi")

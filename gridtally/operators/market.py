@@ -61,6 +61,7 @@ def consumption_rollup(monthly: DataFrame) -> DataFrame:
     Versions and flows are never mixed.
     """
     apart = ["version", "flow"]
+    keys = [*apart, "agent", "period"]
     grains = {
         "agent_period": ["agent", "period"],
         "agent": ["agent"],
@@ -70,7 +71,7 @@ def consumption_rollup(monthly: DataFrame) -> DataFrame:
     # The grains stand in the order of their grouping ids.
     grain = F.lit(list(grains))[F.grouping_id()]
     return (
-        monthly.groupingSets([apart + keys for keys in grains.values()], *apart, "agent", "period")
+        monthly.groupingSets([apart + kept for kept in grains.values()], *keys)
         .agg(
             grain.alias("grain"),
             F.count_distinct("meter_id").alias("meters"),
@@ -78,9 +79,7 @@ def consumption_rollup(monthly: DataFrame) -> DataFrame:
             F.sum("energy_or").alias("energy_or"),
             F.expr("sum(IF(energy_or IS NULL, energy_stn, 0))").alias("unadjusted_stn"),
         )
-        .select(
-            "grain", *apart, "agent", "period", "meters", "energy_stn", "energy_or", "unadjusted_stn"
-        )
+        .select("grain", *keys, "meters", "energy_stn", "energy_or", "unadjusted_stn")
     )
 
 

@@ -7,7 +7,7 @@ own, and a window never holds more than one series' days.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions import bits, energy
+from gridtally.functions import bits, dates, energy
 from gridtally.operators.readings import hour_values, in_own_month, usable_readings, with_flow
 from gridtally.schema import HOURS, HOURS_PER_DAY, SERIES, SERIES_DAY
 
@@ -40,30 +40,24 @@ def _join_pieces(pieces: DataFrame, *alike: str) -> DataFrame:
     )
 
 
-def _with_absent_days(days: DataFrame) -> DataFrame:
-    """Repeat each row for the days up to the series' next one, with `absent` set."""
-    in_order = Window.partitionBy(*SERIES).orderBy("reading_date")
-    days_to_next = F.datediff(F.lead("reading_date").over(in_order), "reading_date")
-    return (
-        days.withColumn("gap", F.coalesce(days_to_next, F.lit(1)) - 1)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "gap")))
-        .withColumns(
-            {"reading_date": F.date_add("reading_date", "offset"), "absent": F.col("offset") > 0}
-        )
-    )
-
-
 def missing_hour_runs(readings: DataFrame) -> DataFrame:
     """The unbroken stretches without a value between a series' first and last day of the month."""
-    days = (
+    months = (
         in_own_month(with_flow(usable_readings(readings)))
-        .groupBy(*SERIES_DAY)
-        .agg(F.bit_or(energy.hour_bits("{hour} IS NOT NULL")).alias("measured"))
+        .withColumn("day", F.dayofmonth("reading_date"))
+        .withColumn("measured", energy.hour_bits("{hour} IS NOT NULL"))
+        .groupBy(*SERIES)
+        .agg(
+            F.min("reading_date").alias("first_date"),
+            F.slice(
+                dates.each_day("bit_or", "measured"), F.min("day"), F.max("day") - F.min("day") + 1
+            ).alias("days"),
+        )
     )
-    measured, index = F.col("measured"), F.col("hour_index")
+    measured, index = F.zeroifnull("measured"), F.col("hour_index")
     pieces = (
-        _with_absent_days(days)
-        .withColumn("measured", F.when(F.col("absent"), 0).otherwise(measured))
+        months.select("*", F.posexplode_outer("days").alias("days_later", "measured"))
+        .withColumn("reading_date", F.date_add("first_date", "days_later"))
         .where(measured != _END_OF_DAY - 1)
         .withColumn("hour_index", F.expr(f"explode(sequence(0, {HOURS_PER_DAY - 1}))"))
         .where(bits.starts_clear_run(measured, index))
@@ -107,6 +101,19 @@ def stuck_meter_runs(readings: DataFrame, min_hours: int = HOURS_PER_DAY) -> Dat
     )
 
 
+def _with_absent_days(days: DataFrame) -> DataFrame:
+    """Repeat each row for the days up to the series' next one, with `absent` set."""
+    in_order = Window.partitionBy(*SERIES).orderBy("reading_date")
+    days_to_next = F.datediff(F.lead("reading_date").over(in_order), "reading_date")
+    return (
+        days.withColumn("gap", F.coalesce(days_to_next, F.lit(1)) - 1)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), "gap")))
+        .withColumns(
+            {"reading_date": F.date_add("reading_date", "offset"), "absent": F.col("offset") > 0}
+        )
+    )
+
+
 def fill_missing_hours(readings: DataFrame) -> DataFrame:
     """Estimate each missing hour as the series' mean at that hour in the same month.
 

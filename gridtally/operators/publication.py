@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from gridtally.functions import bits, dates
 from gridtally.schema import FACTORS_FAMILY, FILE, READINGS_FAMILY, SCOPE
 
-_MAX_DAYS_IN_MONTH = 31
-
 
 def report_inputs(files: DataFrame) -> DataFrame:
     """The reading and factor files, with `is_reading` telling them apart."""
@@ -99,14 +97,12 @@ def complete_months(files: DataFrame) -> DataFrame:
     It is a single aggregation with one slot per day, so it also takes a stream, with state of a
     fixed size per scope.
     """
-    days = range(1, _MAX_DAYS_IN_MONTH + 1)
-    first_seen = [F.expr(f"min(IF(day = {day}, published_at, NULL))") for day in days]
     return (
         report_inputs(files)
         .withColumn("day", F.when(F.col("is_reading"), F.dayofmonth(dates.daily_file_date())))
         .groupBy(*SCOPE)
         .agg(
-            F.array_compact(F.array(*first_seen)).alias("days_at"),
+            F.array_compact(dates.each_day("min", "published_at")).alias("days_at"),
             F.min(F.when(~F.col("is_reading"), F.col("published_at"))).alias("factors_at"),
         )
         .where(F.col("factors_at").isNotNull())

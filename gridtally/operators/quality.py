@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import dates, energy
-from gridtally.operators.joins import with_repeated_key
 from gridtally.operators.readings import (
+    calendar_days,
+    energy_calendar,
     energy_totals,
     hour_values,
     in_own_month,
     usable_readings,
+    with_energy,
     with_flow,
 )
 from gridtally.schema import HOURS, HOURS_PER_DAY, METER, SERIES, SERIES_DAY
@@ -23,11 +25,12 @@ _OUTLIER_FLOOR = 0.0001
 
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """The series days with several rows, and their energy with and without exact copies."""
+    # A hash stands in for the 24 hours in the shuffles. It skips nulls, so it is told their places.
+    curve = F.xxhash64(energy.hour_bits("{hour} IS NULL"), *HOURS)
     return (
-        with_repeated_key(with_flow(usable_readings(readings)), SERIES_DAY)
-        .groupBy(*SERIES_DAY, *HOURS)
+        with_flow(usable_readings(readings))
+        .groupBy(*SERIES_DAY, curve, energy.sum_hours().alias("energy"))
         .agg(F.count("*").alias("copies"))
-        .withColumn("energy", energy.sum_hours())
         .groupBy(*SERIES_DAY)
         .agg(
             F.sum("copies").alias("row_count"),
@@ -35,6 +38,7 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
             F.sum(F.col("energy") * F.col("copies")).alias("energy_stn"),
             F.sum("energy").alias("energy_once"),
         )
+        .where("row_count > 1")
     )
 
 
@@ -110,7 +114,10 @@ def daily_outliers(readings: DataFrame, max_deviation: float = 0.5) -> DataFrame
     typical = F.col("typical_energy")
     excess = F.col("energy_stn") - typical
     return (
-        with_flow(energy_totals(readings, SERIES_DAY))
+        energy_calendar(with_flow(with_energy(readings)))
+        # Shuffled for the window while a month is still one row.
+        .repartition(*SERIES)
+        .transform(calendar_days)
         .withColumn("day_type", dates.day_type())
         .withColumns(
             {

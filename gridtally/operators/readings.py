@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import dates, energy
 from gridtally.operators.joins import attach
-from gridtally.schema import HOURS, METER, SERIES_DAY
+from gridtally.schema import HOURS, METER, SERIES, SERIES_DAY
 
 
 def clean_readings(readings: DataFrame) -> DataFrame:
@@ -40,10 +40,41 @@ def in_own_month(rows: DataFrame) -> DataFrame:
     return rows.where("left(string(reading_date), 7) = period")
 
 
+def with_energy(readings: DataFrame) -> DataFrame:
+    """The usable readings with their published energy, `energy_stn`."""
+    return usable_readings(readings).withColumn("energy_stn", energy.sum_hours())
+
+
 def energy_totals(readings: DataFrame, keys: list[str]) -> DataFrame:
-    """The published energy, `energy_stn`, per key. Repeats add up; missing hours count as zero."""
+    """The published energy, `energy_stn`, per key. Repeats add up."""
+    return with_energy(readings).groupBy(*keys).agg(F.sum("energy_stn").alias("energy_stn"))
+
+
+def energy_calendar(rows: DataFrame, *apart: str) -> DataFrame:
+    """Total the `energy_stn` of dated rows per series and calendar `month`.
+
+    `days` holds the total of each day of the month, and `copies` counts the rows. Rows that differ
+    in the columns `apart` are not added up.
+    """
+    return (
+        rows.withColumn("day", F.dayofmonth("reading_date"))
+        .groupBy(*SERIES, F.trunc("reading_date", "month").alias("month"), *apart)
+        .agg(
+            F.sum("energy_stn").alias("energy_stn"),
+            dates.each_day("sum", "energy_stn").alias("days"),
+            F.count("*").alias("copies"),
+        )
+    )
+
+
+def calendar_days(calendar: DataFrame) -> DataFrame:
+    """One row for each day of an `energy_calendar` that has readings, with its `energy_stn`."""
     return (
-        usable_readings(readings).groupBy(*keys).agg(F.sum(energy.sum_hours()).alias("energy_stn"))
+        calendar.drop("energy_stn")
+        .select("*", F.posexplode_outer("days").alias("day_index", "energy_stn"))
+        .where("energy_stn IS NOT NULL")
+        .withColumn("reading_date", F.date_add("month", "day_index"))
+        .drop("month", "days", "day_index", "copies")
     )
 
 

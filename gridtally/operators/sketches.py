@@ -8,8 +8,8 @@ from gridtally.operators.readings import usable_readings, with_flow
 
 # 2^14 registers: at most 16 kB per sketch, and a standard error below 1%.
 _HLL_LOG_REGISTERS = 14
-# The rank of an estimated quantile is off by at most 1 in this many samples.
-_QUANTILE_ACCURACY = 1000
+# With this size, the rank of a KLL sketch's quantile is within about 0.1% of the true one.
+_KLL_SIZE = 3000
 
 
 def daily_meter_sketches(readings: DataFrame) -> DataFrame:
@@ -45,13 +45,15 @@ def distinct_meters(sketches: DataFrame) -> DataFrame:
 def hourly_quantiles(readings: DataFrame) -> DataFrame:
     """The median, 95th and 99th percentile of the published cells per month, flow and hour."""
     keys = ["period", "version", "flow"]
-    quantiles = f"percentile_approx({{hour}}, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY})"
+    sketches = energy.each_hour(f"kll_sketch_agg_double({{hour}}, {_KLL_SIZE})")
+    quantiles = F.expr("kll_sketch_get_quantile_double(sketch, array(0.5D, 0.95D, 0.99D))")
     return (
         with_flow(usable_readings(readings))
         .groupBy(*keys)
-        .agg(*energy.each_hour("count({hour})", "samples_"), *energy.each_hour(quantiles))
-        .select(*keys, energy.unpivot_hours(samples="samples_{hour}", quantiles="{hour}"))
+        .agg(*energy.each_hour("count({hour})", "samples_"), *sketches)
+        .select(*keys, energy.unpivot_hours(samples="samples_{hour}", sketch="{hour}"))
         .where("samples > 0")
+        .withColumn("quantiles", quantiles)
         .selectExpr(
             *keys,
             "hour_no",

@@ -7,7 +7,7 @@ from gridtally.functions import dates, energy
 from gridtally.operators.consumption import adjust
 from gridtally.operators.factors import factor_per_meter
 from gridtally.operators.joins import attach
-from gridtally.operators.readings import energy_totals, usable_readings
+from gridtally.operators.readings import energy_calendar, usable_readings, with_energy
 from gridtally.schema import METER, SERIES, SERIES_DAY
 from gridtally.storage import materialize
 
@@ -30,10 +30,11 @@ def running_consumption(daily: DataFrame) -> DataFrame:
 
 def month_over_month(readings: DataFrame, factors: DataFrame) -> DataFrame:
     """Compare each series' adjusted energy per day with the preceding calendar month's."""
+    days_present = F.sum(F.size(F.array_compact("days")))
     totals = (
-        energy_totals(readings, SERIES_DAY)
+        energy_calendar(with_energy(readings))
         .groupBy(*SERIES)
-        .agg(F.sum("energy_stn").alias("energy_stn"), F.count("*").alias("days_present"))
+        .agg(F.sum("energy_stn").alias("energy_stn"), days_present.alias("days_present"))
     )
     by_month = Window.partitionBy("agent", "version", "meter_id", "flow").orderBy("month")
     follows_directly = F.lag("month").over(by_month) == F.add_months("month", -1)
@@ -75,7 +76,10 @@ def meter_churn(readings: DataFrame) -> DataFrame:
         return (
             holdings.withColumn("months_ago", F.explode(F.lit([0, 1])))
             .groupBy(*keys, F.add_months("month", "months_ago").alias("month"))
-            .agg(F.expr("bool_or(months_ago = 0) AS now"), F.expr("bool_or(months_ago = 1) AS before"))
+            .agg(
+                F.expr("bool_or(months_ago = 0) AS now"),
+                F.expr("bool_or(months_ago = 1) AS before"),
+            )
         )
 
     comparable = held_when(["agent", "version"]).where("now AND before").drop("now", "before")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.jobs import factor_state
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import factor_audit, factors
+from gridtally.operators.joins import attach
 from gridtally.sources.tables import loss_factors, readings_and_factors
 from gridtally.storage import materialize
 
@@ -24,8 +25,8 @@ def upsert_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = loss_factors(spark, data_dir)
     newest = materialize(factors.newest_serials(rows), "newest-serials")
     warehouse = Warehouse.temporary(spark)
-    factor_state.apply_snapshots(rows.join(newest, newest.columns, "left_anti"), warehouse)
-    incoming = rows.join(newest, newest.columns, "left_semi")
+    factor_state.apply_snapshots(attach(rows, newest, newest.columns, "left_anti"), warehouse)
+    incoming = attach(rows, newest, newest.columns, "left_semi")
     return factor_state.apply_snapshots(incoming, warehouse).drop("serial")
 
 

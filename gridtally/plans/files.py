@@ -70,7 +70,9 @@ def consolidate_family(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate.read_family(warehouse, TRADES_FAMILY, TRADE_HEADERS)
 
 
-def sink_consolidated(spark: SparkSession, data_dir: str, family: str = FACTORS_FAMILY) -> DataFrame:
+def sink_consolidated(
+    spark: SparkSession, data_dir: str, family: str = FACTORS_FAMILY
+) -> DataFrame:
     """One family's stored table, with its columns named as in the files' headers."""
     files = _published(spark, data_dir)
     return consolidate.consolidate_family(files, family, Warehouse.temporary(spark), strict=False)

@@ -107,9 +107,9 @@ def resume_report_backfill(spark: SparkSession, data_dir: str, stop_after: int =
 def merge_current_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each month's oldest version, merge the newer ones in, and return the current days."""
     warehouse = Warehouse.temporary(spark)
-    daily = storage.materialize(
-        current_version.versioned_daily_report(*readings_and_factors(spark, data_dir)), "versions"
+    calendar = storage.materialize(
+        current_version.versioned_calendar(*readings_and_factors(spark, data_dir)), "versions"
     )
-    current_version.merge_versions(daily.where("version_no = 1"), warehouse)
-    current_version.merge_versions(daily.where("version_no > 1"), warehouse)
+    current_version.merge_versions(calendar.where("version_no = 1"), warehouse)
+    current_version.merge_versions(calendar.where("version_no > 1"), warehouse)
     return warehouse.current_daily.read().drop("version_published_at")

@@ -15,7 +15,7 @@ MAX_CONCURRENT_ACTIONS = 8
 JOB_SETTINGS = {
     # Opening a file costs more than its bytes suggest, so a write of many small folders must not
     # be coalesced into one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # A few hundred folders are listed sooner than a job for it is started.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # The JVM does not compile larger methods, which binding a wide file's cells would generate.

@@ -52,6 +52,10 @@ class PartitionedTable:
         ]
         return stored.where(f"{quoted(never_null)} IS NOT NULL").selectExpr(*columns)
 
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Bring each folder's rows together. An oversized folder is split over many tasks."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def replace(
         self, rows: DataFrame, covered: DataFrame | None = None, clustered: bool = False
     ) -> None:
@@ -102,8 +106,7 @@ class PartitionedTable:
 
     def _overwrite(self, rows: DataFrame, clustered: bool) -> None:
         if not clustered:
-            # Unlike a repartition, a rebalance splits an oversized folder over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self.cluster(rows)
         with default_settings(self.spark, JOB_SETTINGS):
             (
                 rows.write.mode("overwrite")

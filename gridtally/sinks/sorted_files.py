@@ -28,6 +28,7 @@ _AMBIGUOUS_PERCENT = "%(?=25|0A|0D)"
 # Spark's reader would take an empty text for a null. No escaped cell is a line end.
 _EMPTY_TEXT = "\n"
 
+_PIECE_SCHEMA = "file string, part long, scratch string, start long, size long"
 _COPY_BUFFER_BYTES = 8 << 20
 
 
@@ -87,7 +88,7 @@ def _write_pieces(lines: DataFrame) -> DataFrame:
 
     return (
         lines.selectExpr("file", "binary(line) AS line", "spark_partition_id() AS part")
-        .mapInArrow(write_partition, "file string, part long, scratch string, start long, size long")
+        .mapInArrow(write_partition, _PIECE_SCHEMA)
         .groupBy("file")
         .agg(F.expr("sort_array(collect_list(struct(part, scratch, start, size))) AS pieces"))
     )

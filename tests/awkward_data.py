@@ -16,8 +16,8 @@ NAN = float("nan")
 AGENTS = ["A1", "007", "_ñ a=%41+*"]
 PERIODS = ["2023-12", "2024-01", "2024-02", "2024_02", "2024-13"]
 VERSIONS = ["TxR", "TxF", "txf"]
-CODES = ["m1", "M1", "m1 ", "\N{NO-BREAK SPACE}M1\t", "Ñ2", "ñ2", "003", 'q";4', "", None, "e5", "s6"]
-CODES += ["two\nlines%0A\\", "#7", "CODIGO SIC"]
+CODES = ["m1", "M1", "m1 ", "\N{NO-BREAK SPACE}M1\t", "Ñ2", "ñ2", "003", 'q";4', "", None]
+CODES += ["e5", "s6", "two\nlines%0A\\", "#7", "CODIGO SIC"]
 FLOWS = ["I", "I", "I", "E", "OA", "oa", "OA ", "", None]
 COMPANIES = [*AGENTS, "B", "b", "C", None]
 ODD_SERIALS = ["0231", "1301", "0301", "01r15", "0115_b", "01", "1", "0229", "01 5"]
@@ -30,11 +30,12 @@ ODD_PATHS = [
     "A1/SIC/COMERCIA/2024-01/",
     "",
     *(path_of(name, "A1", "2024-01") for name in ["sub", "leeme.txt", "0101.TxF", "aenc0101."]),
-    *(path_of(name, "A1", "histórico") for name in ["aenc0101.TxF.zip", ".TxF", "a..b", "all1.x\n"]),
+    *(path_of(name, "A1", "histórico") for name in ["aenc0101.TxF.zip", ".TxF", "a..b"]),
+    path_of("all1.x\n", "A1", "histórico"),
 ]
 CELLS = ["1", "1", "2.50", " 3 ", "-.5", "6.", "1e2", "+7", "0", "", "NA", "nan", '"8"', '""']
-BAD_CELLS = ["1,5", "x", " ", "1e", "0x10", "1d", "Infinity", '"a;b"', '"say ""hi"""', 'a"b', "TRUE"]
-BAD_CELLS += ['"open', '"a"b', "\x85", "ñ\r", "1234567890123456789", " NA", "\\"]
+BAD_CELLS = ["1,5", "x", " ", "1e", "0x10", "1d", "Infinity", '"a;b"', '"say ""hi"""', 'a"b']
+BAD_CELLS += ["TRUE", '"open', '"a"b', "\x85", "ñ\r", "1234567890123456789", " NA", "\\"]
 
 
 def _moment(rng: random.Random) -> datetime:
@@ -101,7 +102,8 @@ def _listing(rng: random.Random) -> list[dict]:
         name = f"{family}{_serial(rng, scope['period'])}.{scope['version']}"
         paths.append(path_of(name, scope["agent"], scope["period"]))
     for (version, days), agent in product([("TxF", 29), ("TxR", 28), ("Tx3", 29)], AGENTS):
-        paths += [path_of(f"aenc02{day + 1:02d}.{version}", agent, "2024-02") for day in range(days)]
+        names = (f"aenc02{day + 1:02d}.{version}" for day in range(days))
+        paths += [path_of(name, agent, "2024-02") for name in names]
     return [
         {"path": path, "size_bytes": rng.choice([None, 0, 5, 9]), "published_at": _moment(rng)}
         for path in paths + rng.choices(paths, k=500)

@@ -26,7 +26,9 @@ _ARROW_TYPES = {
 }
 
 
-def reading(serial: str, meter_code: str | None, flow: str | None = "I", hours=1.0, **other) -> dict:
+def reading(
+    serial: str, meter_code: str | None, flow: str | None = "I", hours=1.0, **other
+) -> dict:
     """A reading. `hours` is one value for all hours, or a list that is filled up with nulls."""
     values = hours if isinstance(hours, list) else [hours] * len(HOURS)
     row = {"serial": serial, "meter_code": meter_code, "flow": flow, "published_at": PUBLISHED}
@@ -70,7 +72,8 @@ def _as_files(rows: Iterable[dict], family: str, headers: Mapping[str, str]) ->
 
 def as_files(readings: Iterable[dict], factors: Iterable[dict] = ()) -> list[dict]:
     """The files in which these rows would be published."""
-    return _as_files(readings, "aenc", READING_HEADERS) + _as_files(factors, "tfroc", FACTOR_HEADERS)
+    reading_files = _as_files(readings, "aenc", READING_HEADERS)
+    return reading_files + _as_files(factors, "tfroc", FACTOR_HEADERS)
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:

@@ -58,8 +58,8 @@ def test_replaying_the_changes_gives_the_latest_factors(spark, awkward_dir):
 def test_days_add_up_to_the_month_however_the_rows_are_partitioned(spark, awkward_dir):
     readings, factors = tables.readings_and_factors(spark, awkward_dir)
     daily = consumption.daily_report(readings.repartition(7), factors.repartition(5))
-    monthly = consumption.monthly_report(readings, factors)
-    assert_same_rows(consumption.monthly_from_daily(daily), monthly)
+    totals = daily.groupBy(*SERIES).sum("energy_or", "energy_stn")
+    assert_same_rows(totals, consumption.monthly_report(readings, factors).drop("factor_status"))
 
 
 def test_a_scope_alone_gives_the_same_rows_as_among_others(spark, awkward_dir):

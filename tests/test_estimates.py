@@ -45,7 +45,8 @@ def test_distinct_meters_are_within_five_percent(spark, data_dir):
     assert len(found) == len(truth)
     assert (found.reading_rows == found.n).all()
     assert ((found.meters - found.distinct_n).abs() <= 0.05 * found.distinct_n).all()
-    assert (found.grain.map({"day": 0, "period": 1, "version": 2}) == found.isna().sum(axis=1)).all()
+    null_keys = found.grain.map({"day": 0, "period": 1, "version": 2})
+    assert (null_keys == found.isna().sum(axis=1)).all()
 
 
 def test_hourly_quantiles_are_within_half_a_percent_of_rank(spark, data_dir):
@@ -119,7 +120,8 @@ def test_clusters_explain_most_of_the_shapes(spark, market_dir, warehouse):
 
     assert found.cluster_id.between(0, 5).all()
     assert np.allclose(found.day_energy_x, found.day_energy_y)
-    assert np.allclose(found.distance, np.linalg.norm(matrix - by_cluster.transform("mean"), axis=1))
+    from_mean = matrix - by_cluster.transform("mean")
+    assert np.allclose(found.distance, np.linalg.norm(from_mean, axis=1))
     assert (found.distance**2).sum() <= 0.25 * ((matrix - matrix.mean()) ** 2).to_numpy().sum()
     stored = local(spark.read.parquet(warehouse.path("cluster_shapes")).sort("cluster_id"))
     assert np.allclose(np.stack(stored.mean_shape), by_cluster.mean())
@@ -159,12 +161,12 @@ def test_forecasts_beat_the_earlier_mean(spark, market_dir, query, values, serie
         .merge(history.groupby(series + slots).energy.mean().rename("naive").reset_index(), "left")
     )
 
-    rows_each = 7 * 24 if slots else 7
-    assert found.groupby(series).size().to_dict() == dict.fromkeys(days[days >= 28].index, rows_each)
+    row_counts = dict.fromkeys(days[days >= 28].index, 7 * 24 if slots else 7)
+    assert found.groupby(series).size().to_dict() == row_counts
     assert np.isfinite(found.forecast).all()
     assert np.allclose(found.actual, found.energy, equal_nan=True)
     judged = found[found.actual > 0]
-    error = {name: (judged[name] / judged.actual - 1).abs().median() for name in ("forecast", "naive")}
+    error = (judged[["forecast", "naive"]].div(judged.actual, axis=0) - 1).abs().median()
     assert error["forecast"] <= 0.7 * error["naive"]
 
 
@@ -175,7 +177,8 @@ def test_later_readings_do_not_change_a_forecast(spark, market_dir, model):
     readings = tables.meter_readings(spark, market_dir)
     earlier = readings.where("period < '2024-02' OR right(serial, 2) < '23'")
     assert_same_rows(
-        model(earlier, str(FIRST_DAY)).drop("actual"), model(readings, str(FIRST_DAY)).drop("actual")
+        model(earlier, str(FIRST_DAY)).drop("actual"),
+        model(readings, str(FIRST_DAY)).drop("actual"),
     )
 
 

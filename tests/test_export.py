@@ -45,7 +45,8 @@ def test_odd_scopes_neither_leave_the_folder_nor_share_a_file(frames, tmp_path):
 def test_one_file_is_written_and_read_by_many_tasks(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "16k"})
     count = 20_000
-    lines = spark.range(count).repartition(5).selectExpr("'a/large.csv' file", "id", "string(id) line")
+    shuffled = spark.range(count).repartition(5)
+    lines = shuffled.selectExpr("'a/large.csv' file", "id", "string(id) line")
     assert sorted_files.write_sorted_files(lines, ["id"], F.lit("N"), str(tmp_path)) == 1
     assert texts(tmp_path) == {"a/large.csv": ["N", *map(str, range(count))]}
 

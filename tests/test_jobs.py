@@ -48,7 +48,8 @@ def test_a_scope_whose_files_lose_all_records_loses_its_report(frames, warehouse
     files = as_files([reading("0501", "a"), reading("0501", "a", version="TxR")])
     reports.report_from_files(frames.files(files), warehouse)
     assert warehouse.scopes_without_factors.read().count() == 2
-    for report in reports.report_from_files(frames.files([raw_file("aenc0501.TxF", "")]), warehouse):
+    emptied = frames.files([raw_file("aenc0501.TxF", "")])
+    for report in reports.report_from_files(emptied, warehouse):
         assert_same_rows(report.select("version"), [("TxR",)])
 
 
@@ -82,7 +83,7 @@ def test_backfill_skips_finished_periods_and_replaces_a_half_written_one(frames,
     assert backfill.backfill(readings, factors, warehouse) == []
 
     assert data_files(f"{warehouse.daily.path}/period=2021-05") == finished
-    daily = consumption.daily_report(readings, factors).drop("divisor")
+    daily = consumption.daily_report(readings, factors)
     assert_same_rows(warehouse.daily.read(), daily)
     assert_same_rows(warehouse.monthly.read(), consumption.monthly_report(readings, factors))
 
@@ -96,10 +97,10 @@ def test_only_a_newer_version_replaces_a_day(frames, warehouse):
         reading("0501", "updated", "OA", 2.0, **new),
         reading("0501", "inserted", "OA", **new),
     ]
-    daily = current_version.versioned_daily_report(frames.readings(readings), frames.factors([]))
+    calendar = current_version.versioned_calendar(frames.readings(readings), frames.factors([]))
 
     def merge(version):
-        current_version.merge_versions(daily.where(daily.version == version), warehouse)
+        current_version.merge_versions(calendar.where(calendar.version == version), warehouse)
         return data_files(warehouse.current_daily.path)
 
     merge("TxR")
