@@ -42,14 +42,17 @@ def split_cells(line: Column) -> Column:
     )
 
 
-def layout(names: Column) -> Column:
-    """A header's distinct names in ascending order, each with the `place` of its first cell."""
+def place(names: Column, name: Column) -> Column:
+    """Where a name first stands in a header, from 0; -1 if it does not."""
+    return (F.array_position(names, name) - 1).cast("int")
 
-    def entry(name: Column) -> Column:
-        place = (F.array_position(names, name) - 1).cast("int")
-        return F.struct(name.alias("column_name"), place.alias("place"))
 
-    return F.transform(F.sort_array(F.array_distinct(names)), entry)
+def layout(names: Column) -> Column:
+    """A header's distinct names in ascending order, as `column_name` and `place`."""
+    return F.transform(
+        F.sort_array(F.array_distinct(names)),
+        lambda name: F.struct(name.alias("column_name"), place(names, name).alias("place")),
+    )
 
 
 def present(cell: str) -> str:

@@ -86,7 +86,7 @@ def _leaves(shapes: DataFrame, leaf_size: int) -> DataFrame:
     """Each shape once per tree, in a `cell` of at most `leaf_size` shapes."""
     # One cell is searched exactly. Every halving of the data beyond that calls for more trees.
     halvings = math.log2(max(shapes.count() / leaf_size, 1))
-    trees = 3 + math.ceil(halvings / 2) if halvings else 1
+    trees = 2 + math.ceil(halvings / 2) if halvings else 1
     points = shapes.selectExpr(*_POINT, f"explode(sequence(1L, {trees}L)) AS cell")
     if trees == 1:
         return points

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import names
-from gridtally.schema import FILE, FOLDER, SCOPE
+from gridtally.schema import FACTORS_FAMILY, FILE, FOLDER, READINGS_FAMILY, SCOPE
 from gridtally.selection import EVERYTHING, Selection
 
 
@@ -15,6 +15,14 @@ def valid_files(files: DataFrame, selection: Selection = EVERYTHING) -> DataFram
     return selection.apply(named)
 
 
+def report_inputs(files: DataFrame) -> DataFrame:
+    """The reading and factor files, with `is_reading` telling them apart."""
+    family = F.col("family")
+    return files.where(family.isin(READINGS_FAMILY, FACTORS_FAMILY)).withColumn(
+        "is_reading", family == READINGS_FAMILY
+    )
+
+
 def file_catalog(listing: DataFrame) -> DataFrame:
     """One row per path in a month folder, with the parts of its name and whether it is valid."""
     path = F.col("path")

@@ -7,17 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import bits, dates
+from gridtally.operators.catalog import report_inputs
 from gridtally.schema import FACTORS_FAMILY, FILE, READINGS_FAMILY, SCOPE
 
 
-def report_inputs(files: DataFrame) -> DataFrame:
-    """The reading and factor files, with `is_reading` telling them apart."""
-    family = F.col("family")
-    return files.where(family.isin(READINGS_FAMILY, FACTORS_FAMILY)).withColumn(
-        "is_reading", family == READINGS_FAMILY
-    )
-
-
 def serial_gaps(files: DataFrame) -> DataFrame:
     """The runs of days for which a family with daily files has none, per scope."""
     day_index = F.dayofmonth(dates.daily_file_date()) - 1

@@ -1,13 +1,14 @@
 """Compare and rank the versions in which the operator settles the same month."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import energy
-from gridtally.operators.consumption import monthly_report
+from gridtally.operators.consumption import adjust
+from gridtally.operators.factors import factor_per_meter
 from gridtally.operators.joins import attach
-from gridtally.operators.readings import usable_readings, with_flow
-from gridtally.schema import FINAL_VERSION, FOLDER, PRELIMINARY_VERSION, SCOPE
+from gridtally.operators.readings import energy_totals, usable_readings, with_flow
+from gridtally.schema import FINAL_VERSION, FOLDER, PRELIMINARY_VERSION, SCOPE, SERIES
 
 
 def _with_sides(rows: DataFrame, old: str, new: str) -> DataFrame:
@@ -17,10 +18,6 @@ def _with_sides(rows: DataFrame, old: str, new: str) -> DataFrame:
     )
 
 
-def _in_both() -> Column:
-    return (F.bool_or("is_old") & F.bool_or("is_new")).alias("in_both")
-
-
 def version_differences(
     readings: DataFrame,
     factors: DataFrame,
@@ -29,9 +26,8 @@ def version_differences(
 ) -> DataFrame:
     """Compare two versions' monthly reports, for the months settled in both, and name the cause."""
     compared = F.col("version").isin(old, new)
-    report = _with_sides(
-        monthly_report(readings.where(compared), factors.where(compared)), old, new
-    )
+    totals = _with_sides(energy_totals(readings, SERIES), old, new)
+    report = adjust(totals, factor_per_meter(factors.where(compared)))
     pairs = report.groupBy(*FOLDER, "meter_id", "flow").agg(
         *(
             F.expr(f"max(IF(is_{side}, energy_{kind}, NULL)) AS {side}_{kind}")
@@ -39,12 +35,13 @@ def version_differences(
             for side in ("old", "new")
         )
     )
-    settled_twice = (
-        _with_sides(with_flow(usable_readings(readings)), old, new)
-        .groupBy(*FOLDER)
-        .agg(_in_both())
-        .where("in_both")
+    # Asked of the same totals, with no filter of its own, so that both share one scan and shuffle.
+    old_rows, new_rows = (
+        F.expr(f"count(IF({side} AND flow IS NOT NULL, energy_stn, NULL))")
+        for side in ("is_old", "is_new")
     )
+    in_both = ((old_rows > 0) & (new_rows > 0)).alias("in_both")
+    settled_twice = totals.groupBy(*FOLDER).agg(in_both).where("in_both").select(*FOLDER)
     change_kind = (
         F.when(F.col("old_stn").isNull(), "added")
         .when(F.col("new_stn").isNull(), "removed")
@@ -52,9 +49,7 @@ def version_differences(
         .when(energy.differs(F.col("old_or"), F.col("new_or")), "factor")
         .otherwise("same")
     )
-    return attach(pairs.withColumn("change_kind", change_kind), settled_twice, FOLDER).drop(
-        "in_both"
-    )
+    return attach(pairs.withColumn("change_kind", change_kind), settled_twice, FOLDER)
 
 
 def revised_hours(
@@ -69,7 +64,7 @@ def revised_hours(
         _with_sides(with_flow(usable_readings(readings)), old, new)
         .groupBy(*day)
         .agg(
-            _in_both(),
+            (F.bool_or("is_old") & F.bool_or("is_new")).alias("in_both"),
             *energy.each_hour("sum(IF(is_old, {hour}, NULL))", prefix="old_"),
             *energy.each_hour("sum(IF(is_new, {hour}, NULL))", prefix="new_"),
         )

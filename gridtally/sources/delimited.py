@@ -3,6 +3,8 @@
 Spark's CSV source binds the columns of many files by position, which silently swaps values when
 a header changes order. Here every file is read against its own first line, in a single scan
 however many layouts there are, and with built-in expressions only.
+
+`files` have their bytes in `content`. Their other columns are passed on.
 """
 
 from collections.abc import Mapping
@@ -11,35 +13,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import cells
-from gridtally.schema import FILE, SCOPE
+from gridtally.schema import SCOPE
 
 # Files are cut into blocks of this many records, so that many tasks share a large one.
-BLOCK_RECORDS = 10_000
-
-_ORIGIN = ["path", "file_name", *FILE]
+BLOCK_RECORDS = 5_000
 
 
 def headers(files: DataFrame) -> DataFrame:
     """The `header_line` of each file that is not empty."""
     first_line = F.array_remove(F.array(cells.first_line("content")), "")
-    return files.select(*_ORIGIN, F.explode(first_line).alias("header_line"))
+    return files.withColumn("header_line", F.explode(first_line)).drop("content")
 
 
 def blocks(files: DataFrame, size: int = BLOCK_RECORDS) -> DataFrame:
-    """Cut valid files into blocks of lines. A file without records gives one empty block.
+    """Cut files into blocks of lines. A file without records gives one empty block.
 
     The one shuffle here spreads the blocks of large files and brings together the small files
     of a scope, so the records can be aggregated or stored by scope without moving again.
     """
-    block_numbers = f"sequence(0, int(greatest(size(lines) - 2, 0) div {size}))"
+    numbers = f"sequence(0, int(greatest(size(lines) - 2, 0) div {size}))"
     block = (
         f"struct(get(lines, 0) AS header_line, number * {size}L AS first_row, "
         f"slice(lines, 2 + number * {size}, {size}) AS block)"
     )
     # The header too comes from the generator, or a filter on it would decode the file again.
     return (
-        files.select(*_ORIGIN, cells.lines("content").alias("lines"))
-        .selectExpr(*_ORIGIN, f"inline(transform({block_numbers}, number -> {block}))")
+        files.withColumn("lines", cells.lines("content"))
+        .selectExpr("*", f"inline(transform({numbers}, number -> {block}))")
+        .drop("content", "lines")
         .hint("rebalance", *SCOPE, "first_row")
     )
 
@@ -56,30 +57,25 @@ def block_records(
         keep_empty_files: give a file without records one row, with a null `row_in_file`.
 
     Returns:
-        The file's path and name parts, its header's `layout`, `row_in_file` (from 0),
-        `record_text`, `cells`, `overlong` (more cells than the header), `lacks_column` (the header
-        lacks one of `columns`) and the bound `columns`.
+        The file's `header_line` and `layout`, `row_in_file` (from 0), `record_text`, `cells`,
+        `overlong` (more cells than the header) and the bound `columns`.
     """
     columns = columns or {}
-    places = [F.array_position("names", name) for name in columns.values()]
-    with_header = (
-        file_blocks.withColumn("names", cells.split_cells(F.col("header_line")))
-        .withColumn("places", F.array(*places).cast("array<int>"))
-        .withColumns(
-            {
-                "width": F.size("names"),
-                "layout": cells.layout(F.col("names")),
-                "lacks_column": F.array_contains("places", 0),
-            }
-        )
-    )
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    wanted = F.lit(list(columns.values())).cast("array<string>")
+    from_header = {
+        "width": F.size("names"),
+        "layout": cells.layout(F.col("names")),
+        "places": F.transform(wanted, lambda name: cells.place(F.col("names"), name)),
+    }
     bound = [
-        f"{cells.present(f'get(cells, places[{index}] - 1)')} AS {column}"
+        f"{cells.present(f'get(cells, places[{index}])')} AS {column}"
         for index, column in enumerate(columns)
     ]
+    explode = F.posexplode_outer if keep_empty_files else F.posexplode
     return (
-        with_header.select("*", explode("block").alias("row_in_block", "record_text"))
+        file_blocks.withColumn("names", cells.split_cells(F.col("header_line")))
+        .withColumns(from_header)
+        .select("*", explode("block").alias("row_in_block", "record_text"))
         # A generator, because a later filter would copy a plain projection into each of its terms.
         .withColumn("cells", F.explode(F.array(cells.split_cells(F.col("record_text")))))
         .selectExpr(
@@ -95,5 +91,5 @@ def block_records(
 def records(
     files: DataFrame, columns: Mapping[str, str] | None = None, keep_empty_files: bool = False
 ) -> DataFrame:
-    """One row per record of valid files, which hold their `content`. See `block_records`."""
+    """One row per record of the files. See `block_records`."""
     return block_records(blocks(files), columns, keep_empty_files)

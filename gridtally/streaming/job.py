@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtally.runtime import default_settings
@@ -18,6 +18,13 @@ _STATE_ON_DISK = {
 }
 
 
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """A default for the number of state stores, which is fixed at a stream's first start."""
+    context = spark.sparkContext
+    least = 1 if context.master.startswith("local") else 200
+    return {"spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least))}
+
+
 class StreamJob(ABC):
     """A stream whose batches are stored under `folder`.
 
@@ -41,7 +48,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint, either `every` interval or until the input is used up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with default_settings(self.spark, _STATE_ON_DISK):
+        with default_settings(self.spark, _STATE_ON_DISK | _state_partitions(self.spark)):
             return (
                 self.stream.writeStream.outputMode("update")
                 .foreachBatch(self.store_batch)

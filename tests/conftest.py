@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gridtally.jobs.warehouse import Warehouse
+from gridtally.storage import scratch_space
 from tests.awkward_data import awkward_tables
 from tests.builders import Frames, write_tables
 
@@ -14,7 +15,7 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePar
 
 @pytest.fixture(scope="session")
 def spark():
-    return (
+    session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
@@ -25,6 +26,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+    with scratch_space(session):
+        yield session
 
 
 @pytest.fixture

@@ -32,6 +32,8 @@ def final_plan(settings):
         ("sort_monthly", 2),
         ("top_meters", 2),
         ("factor_coverage", 2),
+        ("version_differences", 2),
+        ("file_version_diff", 1),
         ("latest_factors", 1),
         ("revised_hours", 1),
         ("missing_hour_runs", 1),
