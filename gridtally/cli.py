@@ -2,6 +2,7 @@
 
 import argparse
 import dataclasses
+import difflib
 import inspect
 import sys
 from collections.abc import Sequence
@@ -104,6 +105,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _present(QUERIES[options.name](spark, options.tables), options)
 
 
+def _query_name(name: str) -> str:
+    if name not in QUERIES:
+        similar = " or ".join(difflib.get_close_matches(name, QUERIES)) or "the queries command"
+        raise argparse.ArgumentTypeError(f"no query {name!r}; try {similar}")
+    return name
+
+
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     either = source.add_mutually_exclusive_group(required=True)
@@ -143,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     queue = command("requests", _requests, source, stored)
     queue.add_argument("--queue", required=True, help="Parquet table of job requests")
     query = command("query", _query, shown)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="see the queries command")
+    query.add_argument("name", type=_query_name, help="see the queries command")
     query.add_argument("--tables", required=True, help="folder of the input tables")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
     return parser
@@ -158,10 +166,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
 
     spark = build_session()
+    for path in (vars(options).get(name) for name in ("tree", "tables", "queue")):
+        if path and not storage.exists(spark, path):
+            print(f"There is nothing at {path}.", file=sys.stderr)
+            return 1
     try:
         with storage.scratch_space(spark), default_settings(spark, JOB_SETTINGS):
             options.run(spark, options)
-    except (NoFilesError, FileNotFoundError) as error:
+    except NoFilesError as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -15,6 +15,11 @@ from gridtally.runtime import JOB_SETTINGS, default_settings
 SCOPE_FOLDERS = ("period", "version", "agent")
 
 
+def _folder_value(column: str) -> str:
+    # Spark reads the folder of an empty text back as null.
+    return f"coalesce({column}, '') AS {column}"
+
+
 class PartitionedTable:
     """A Parquet table with one folder per value of its text columns `partition_by`.
 
@@ -45,9 +50,8 @@ class PartitionedTable:
         with default_settings(self.spark, JOB_SETTINGS):
             stored = self.spark.read.schema(self.schema).parquet(self.path)
         never_null = next(name for name in self.schema.names if name not in self.partition_by)
-        # Spark reads the folder of an empty text back as null.
         columns = [
-            f"coalesce({name}, '') AS {name}" if name in self.partition_by else quoted(name)
+            _folder_value(name) if name in self.partition_by else quoted(name)
             for name in self.schema.names
         ]
         return stored.where(f"{quoted(never_null)} IS NOT NULL").selectExpr(*columns)
@@ -78,11 +82,13 @@ class PartitionedTable:
         if set(covered.columns) != set(self.partition_by):
             kept = attach(in_folders(self.read()), covered, covered.columns, "left_anti")
             rows = rows.unionByName(kept)
-        # Listed before the write and read after it, which leaves the files that it did not replace.
-        outdated = in_folders(self._files()).distinct()
+        earlier_files = storage.materialize(in_folders(self._files()), "earlier-files")
         self._overwrite(rows, clustered)
-        if not outdated.isEmpty():
-            self._overwrite(self._conform(outdated), clustered=True)
+
+        # A covered folder that still has an earlier file got no new rows.
+        emptied = earlier_files.join(self._files(), "file", "left_semi").drop("file").distinct()
+        if not emptied.isEmpty():
+            self._overwrite(self._conform(emptied), clustered=True)
 
     def _conform(self, keys: DataFrame) -> DataFrame:
         """Fill up rows that hold some of the table's columns with nulls."""
@@ -97,12 +103,12 @@ class PartitionedTable:
         )
 
     def _files(self) -> DataFrame:
-        """The partition values of each data file that is still there when the rows are read."""
+        """Each data `file` with its partition values. None is opened."""
         folders = ", ".join(f"{name} string" for name in self.partition_by)
         schema = f"path string, modificationTime timestamp, length long, content binary, {folders}"
         with default_settings(self.spark, JOB_SETTINGS):
-            files = self.spark.read.load(self.path, "binaryFile", schema, ignoreMissingFiles=True)
-        return files.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in self.partition_by))
+            files = self.spark.read.load(self.path, "binaryFile", schema)
+        return files.selectExpr("path AS file", *map(_folder_value, self.partition_by))
 
     def _overwrite(self, rows: DataFrame, clustered: bool) -> None:
         if not clustered:
