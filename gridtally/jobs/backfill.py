@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.jobs.reports import store_days
+from gridtally.jobs.reports import store_days, store_months
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import consumption
 from gridtally.operators.readings import usable_readings, with_flow
@@ -31,7 +31,7 @@ def backfill_steps(
         with cached(consumption.report_calendar(*inputs)) as calendar:
             store_days(calendar, warehouse)
             yield period, "daily"
-            warehouse.monthly.replace(consumption.monthly_rows(calendar))
+            store_months(calendar, warehouse)
         entry = local_rows(warehouse.spark, [(period, attempt)], record.schema)
         record.upsert(entry, record.next_number())
         yield period, "monthly"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import factors as operators
+from gridtally.runtime import cached
 from gridtally.schema import SCOPE
 
 
@@ -15,8 +16,9 @@ def apply_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     state = warehouse.factor_state
     number = state.next_number()
-    known = state.read(within=snapshots.select(*SCOPE))
-    state.upsert(operators.snapshot_outcomes(known, snapshots), number)
+    with cached(operators.latest_factors(snapshots)) as incoming:
+        known = state.read(within=incoming.select(*SCOPE))
+        state.upsert(operators.snapshot_outcomes(known, incoming), number)
     outcome = F.when(F.col("upsert_no") == number, F.col("outcome")).otherwise("kept")
     return state.read(numbered=True).withColumn("outcome", outcome).drop("upsert_no")
 

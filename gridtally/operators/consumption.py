@@ -64,6 +64,27 @@ def adjust(totals: DataFrame, meter_factors: DataFrame) -> DataFrame:
     )
 
 
+def adjust_facts(facts: DataFrame) -> DataFrame:
+    """`adjust` for totals and factors that stand in one table, which saves the join.
+
+    A fact is either a series' `energy_stn`, and then has no `meter_code`, or the latest
+    `loss_factor` of a spelling. All are kept; those that have a flow are the report.
+    """
+    meter = Window.partitionBy(*METER)
+    spellings = F.count("meter_code").over(meter)
+    all_known = F.count("loss_factor").over(meter) == spellings
+    per_meter = {
+        "eligible": F.bool_or(F.col("meter_code").isNull() & energy.is_not_embedded()).over(meter),
+        "factor": F.when(all_known, F.sum("loss_factor").over(meter)),
+        "spellings": F.when(spellings > 0, spellings),
+    }
+    return (
+        facts.withColumns(per_meter)
+        .withColumns(factor_rule())
+        .withColumn("energy_or", energy.divide_by_factor("energy_stn", "divisor"))
+    )
+
+
 def monthly_report(readings: DataFrame, factors: DataFrame) -> DataFrame:
     """Published and adjusted energy per series. The month is the folder, whatever the dates."""
     totals = energy_totals(readings, SERIES)

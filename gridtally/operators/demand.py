@@ -57,7 +57,7 @@ def _peak() -> Column:
 
 
 def _rounded_days(days: DataFrame, keys: list[str]) -> DataFrame:
-    """Round the hours, so that sums that differ only by their order of adding tie."""
+    """The days that have a value, at three decimals, so that the order of adding breaks no tie."""
     return days.where(F.coalesce(*HOURS).isNotNull()).select(
         *keys, *energy.each_hour(energy.rounded("{hour}"))
     )

@@ -152,8 +152,8 @@ def newest_serials(factors: DataFrame) -> DataFrame:
     return snapshots.groupBy(*SCOPE).agg(F.max("serial").alias("serial"))
 
 
-def snapshot_outcomes(state: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The rows that a snapshot writes into the state, each with its `outcome`.
+def snapshot_outcomes(state: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Those of the `incoming` rows, one per code, that go into the state, with their `outcome`.
 
     The outcome is ``inserted``, ``updated`` or ``unchanged``. A row from a lower serial than the
     stored one is left out, so a late snapshot never undoes a newer one.
@@ -167,8 +167,7 @@ def snapshot_outcomes(state: DataFrame, snapshot: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        latest_factors(snapshot)
-        .join(known, SPELLING, "left")
+        incoming.join(known, SPELLING, "left")
         .where("known_serial IS NULL OR serial >= known_serial")
         .select(*SPELLING, "serial", *ATTRIBUTES, outcome.alias("outcome"))
     )

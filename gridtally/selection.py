@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A longer chain of alternatives would cost more than the row groups that it skips.
+_MAX_PATH_FILTERS = 50
+
 
 class NoFilesError(ValueError):
     """A selected company, month, version or family has no file."""
@@ -41,7 +44,7 @@ class Selection:
         """Keep the selected rows."""
         for column, values in self.wanted().items():
             rows = rows.where(F.col(column).isin(list(values)))
-        if self.agents and "path" in rows.columns:
+        if 0 < len(self.agents or ()) <= _MAX_PATH_FILTERS and "path" in rows.columns:
             # Says the same as the filter on agent, in a form that reaches the Parquet scan.
             folders = [F.col("path").startswith(f"{agent}/") for agent in self.agents]
             rows = rows.where(reduce(operator.or_, folders))

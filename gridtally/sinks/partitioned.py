@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,9 +15,9 @@ from gridtally.runtime import JOB_SETTINGS, default_settings
 SCOPE_FOLDERS = ("period", "version", "agent")
 
 
-def _folder_value(column: str) -> str:
+def _folder_value(column: str) -> Column:
     # Spark reads the folder of an empty text back as null.
-    return f"coalesce({column}, '') AS {column}"
+    return F.expr(f"coalesce({column}, '') AS {column}")
 
 
 class PartitionedTable:
@@ -54,7 +54,7 @@ class PartitionedTable:
             _folder_value(name) if name in self.partition_by else quoted(name)
             for name in self.schema.names
         ]
-        return stored.where(f"{quoted(never_null)} IS NOT NULL").selectExpr(*columns)
+        return stored.where(F.isnotnull(never_null)).select(*columns)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together. An oversized folder is split over many tasks."""
@@ -72,7 +72,7 @@ class PartitionedTable:
                 Stored rows with other keys stay. By default, the folders that `rows` fall into.
             clustered: each folder's rows already lie together, so they need no shuffle.
         """
-        rows = rows.selectExpr(*map(quoted, self.schema.names))
+        rows = rows.select(*map(quoted, self.schema.names))
         if covered is None or not self.exists():
             self._overwrite(rows, clustered)
             return
@@ -108,7 +108,7 @@ class PartitionedTable:
         schema = f"path string, modificationTime timestamp, length long, content binary, {folders}"
         with default_settings(self.spark, JOB_SETTINGS):
             files = self.spark.read.load(self.path, "binaryFile", schema)
-        return files.selectExpr("path AS file", *map(_folder_value, self.partition_by))
+        return files.select(F.col("path").alias("file"), *map(_folder_value, self.partition_by))
 
     def _overwrite(self, rows: DataFrame, clustered: bool) -> None:
         if not clustered:

@@ -9,7 +9,6 @@ facts that have a flow are the report.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions import energy
 from gridtally.operators import consumption, screening
 from gridtally.runtime import cached, run_together
 from gridtally.schema import METER, SCOPE, SERIES
@@ -44,30 +43,17 @@ def _combine(facts: DataFrame, *apart: str) -> DataFrame:
 
 def _restated(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """All facts of the meters for which something arrived, with their adjusted energy."""
-    meter = Window.partitionBy(*METER)
-    spellings = F.count("meter_code").over(meter)
-    all_known = F.count("loss_factor").over(meter) == spellings
-    per_meter = {
-        "affected": F.sum("copies").over(meter) > 0,
-        "eligible": F.bool_or(F.col("meter_code").isNull() & energy.is_not_embedded()).over(meter),
-        "factor": F.when(all_known, F.sum("loss_factor").over(meter)),
-        "spellings": F.when(spellings > 0, spellings),
-    }
+    affected = F.sum("copies").over(Window.partitionBy(*METER)) > 0
     return (
         known.selectExpr(*_FACT, *_FACT_VALUES, "0 AS copies")
         .union(arrived.selectExpr(*_FACT, *_FACT_VALUES, "1 AS copies"))
         # Both sides are down to a few rows per meter, so one shuffle can serve all that follows.
         .repartition(*METER)
         .transform(_combine)
-        .withColumns(per_meter)
+        .withColumn("affected", affected)
+        .transform(consumption.adjust_facts)
         .where("affected")
-        .withColumns(consumption.factor_rule())
-        .select(
-            *_FACT,
-            *_FACT_VALUES,
-            energy.divide_by_factor("energy_stn", "divisor").alias("energy_or"),
-            "factor_status",
-        )
+        .select(*_FACT, *_FACT_VALUES, "energy_or", "factor_status")
     )
 
 

@@ -115,7 +115,7 @@ def _content(rng: random.Random, family: str) -> bytes:
         "aenc": [*READING_HEADERS.values(), "NOMBRE"],
         "tfroc": [*FACTOR_HEADERS.values()],
         "contrato": [*TRADE_HEADERS.values(), "tipo"],
-    }.get(family, ["K", "k", "No. [1]", "Agent", '"a;b"', "`x`", ""])
+    }.get(family, ["K", "k", "No. [1]", "Agent", '"a;b"', "`x`", "${system:java.version}", ""])
     names = rng.sample(names, len(names) - (rng.random() < 0.2)) + names[: rng.random() < 0.2]
 
     def cell(name: str) -> str:
