@@ -10,6 +10,7 @@ The files are UTF-8 with semicolons. A null is an empty cell and an empty text i
 import shutil
 import uuid
 from collections.abc import Iterable
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -106,16 +107,24 @@ def write_sorted_files(lines: DataFrame, order: list[str], header: Column, folde
     file_system.create_dir(root)
     buffer_bytes = _COPY_BUFFER_BYTES
 
-    def assemble(file, header, pieces):
-        parent, name = f"{root}/{file}".rsplit("/", 1)
-        file_system.create_dir(parent)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(unfinished) as output:
+    def concatenate(header, pieces, target):
+        with file_system.open_output_stream(target) as output:
             output.write(f"{header}\n".encode())
             for piece in pieces:
                 with scratch_system.open_input_file(piece["scratch"]) as source:
                     section = source.get_stream(piece["start"], piece["size"])
                     shutil.copyfileobj(section, output, min(piece["size"], buffer_bytes))
+
+    def assemble(file, header, pieces):
+        parent, name = f"{root}/{file}".rsplit("/", 1)
+        file_system.create_dir(parent)
+        unfinished = f"{parent}/.{uuid.uuid4().hex}"
+        try:
+            concatenate(header, pieces, unfinished)
+        except OSError:
+            with suppress(OSError):
+                file_system.delete_file(unfinished)
+            raise
         file_system.move(unfinished, f"{parent}/{name}")
 
     def assemble_all(batches):
