@@ -6,6 +6,7 @@ import difflib
 import inspect
 import sys
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,6 +93,14 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Finished periods: {', '.join(periods) or 'none were left'}.")
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Recompute the monthly report of the scopes that got loaded rows since a given time."""
+    warehouse = Warehouse(spark, options.warehouse)
+    loaded = warehouse.readings.read(), warehouse.factors.read()
+    scopes = reports.refresh_monthly(*loaded, str(options.since), warehouse)
+    print(f"Refreshed scopes: {scopes.count()}.")
+
+
 def _requests(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate and run a queue of job requests."""
     queue = spark.read.schema(tables.SCHEMAS["job_requests"]).parquet(options.queue)
@@ -148,6 +157,10 @@ def _parser() -> argparse.ArgumentParser:
     command("consolidate", _consolidate, source, scopes, families, stored, delivered)
     command("load", _load, source, scopes, stored)
     command("backfill", _backfill, stored)
+    refresh = command("refresh", _refresh, stored)
+    refresh.add_argument(
+        "--since", required=True, type=datetime.fromisoformat, help="earliest publication time"
+    )
     queue = command("requests", _requests, source, stored)
     queue.add_argument("--queue", required=True, help="Parquet table of job requests")
     query = command("query", _query, shown)

@@ -28,13 +28,16 @@ def _table(name: str, schema: str, partition_by: tuple[str, ...] = SCOPE_FOLDERS
 class Warehouse:
     """Names, schemas and layouts of the stored tables. Each is plain Parquet."""
 
+    # Named like the input tables, so that the warehouse can serve as a query's data folder.
     readings = _table(
-        "readings",
+        "meter_readings.parquet",
         f"{_SCOPE}, serial string, row_in_file bigint, reading_date date, meter_code string, "
-        f"flow string, {HOUR_COLUMNS}",
+        f"flow string, {HOUR_COLUMNS}, published_at timestamp_ntz",
     )
     factors = _table(
-        "factors", f"{_SCOPE}, serial string, row_in_file bigint, meter_code string, {_ATTRIBUTES}"
+        "loss_factors.parquet",
+        f"{_SCOPE}, serial string, row_in_file bigint, meter_code string, {_ATTRIBUTES}, "
+        "published_at timestamp_ntz",
     )
     daily = _table("daily_consumption", f"{_SERIES}, reading_date date, {_REPORT_VALUES}")
     monthly = _table("monthly_consumption", f"{_SERIES}, {_REPORT_VALUES}")

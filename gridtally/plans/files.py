@@ -48,12 +48,14 @@ def run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reading files as one stored, typed and dated table."""
-    return load.load_readings(_published(spark, data_dir), Warehouse.temporary(spark))
+    stored = load.load_readings(_published(spark, data_dir), Warehouse.temporary(spark))
+    return stored.drop("published_at")
 
 
 def load_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All loss-factor files as one stored, typed table."""
-    return load.load_factors(_published(spark, data_dir), Warehouse.temporary(spark))
+    stored = load.load_factors(_published(spark, data_dir), Warehouse.temporary(spark))
+    return stored.drop("published_at")
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Small input tables for tests. All companies, meters and values are made up."""
 
+import os
 from collections.abc import Iterable, Mapping
-from datetime import datetime
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
@@ -96,6 +97,8 @@ def write_tree(root: Path, files: Iterable[dict]) -> str:
         target = root / file["path"]
         target.parent.mkdir(parents=True, exist_ok=True)
         target.write_bytes(file["content"])
+        modified = file["published_at"].replace(tzinfo=timezone.utc).timestamp()
+        os.utime(target, (modified, modified))
     return str(root)
 
 

@@ -30,7 +30,7 @@ def root(spark, tmp_path_factory):
 
 
 def test_a_tree_gives_the_same_files_as_a_table(spark, frames, root):
-    columns = ["path", "agent", "period", "family", "serial", "version", "content"]
+    columns = ["path", "agent", "period", "family", "serial", "version", "published_at", "content"]
     for selection in (Selection(), Selection(agents=["Ñ 2"], periods=["histórico"])):
         assert_same_rows(
             PublicationTree(spark, root).files(selection).select(columns),
@@ -69,11 +69,19 @@ def test_consolidate(root, warehouse, tmp_path):
     ]
 
 
-def test_load_and_backfill(root, warehouse):
+def test_a_loaded_warehouse_feeds_the_other_commands(root, warehouse, capsys):
     assert main(["load", "--tree", root, "--warehouse", warehouse.root]) == 0
     assert main(["backfill", "--warehouse", warehouse.root]) == 0
     assert_same_rows(warehouse.monthly.read().select(golden.MONTHLY_COLUMNS), golden.MONTHLY)
 
+    for since, scopes in [("2021-06-05", 1), ("2021-06-06", 0)]:
+        assert main(["refresh", "--warehouse", warehouse.root, "--since", since]) == 0
+        assert f"Refreshed scopes: {scopes}." in capsys.readouterr().out
+    assert_same_rows(warehouse.monthly.read().select(golden.MONTHLY_COLUMNS), golden.MONTHLY)
+
+    assert main(["query", "factor_coverage", "--tables", warehouse.root]) == 0
+    assert "ambiguous" in capsys.readouterr().out
+
 
 def test_requests(root, warehouse, tmp_path):
     queue = str(tmp_path / "queue.parquet")

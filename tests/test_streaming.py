@@ -115,7 +115,8 @@ def test_a_growing_tree_is_loaded_file_by_file(spark, frames, tmp_path):
 
     watcher.poll()
     job.catch_up()
-    write_tree(tmp_path / "tree", first + second)
+    republished = [file | {"published_at": PUBLISHED + timedelta(days=1)} for file in first]
+    write_tree(tmp_path / "tree", republished + second)
     watcher.poll()
     crash_after_storing(job)
 
