@@ -28,17 +28,23 @@ def text_key(column: str = "text") -> Column:
 
 
 def join_decisions(
-    rows: DataFrame, decisions: DataFrame, keys: Mapping[str, Column], how: str
+    rows: DataFrame,
+    decisions: DataFrame,
+    keys: Mapping[str, Column],
+    how: str,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Join wide rows to narrow decisions. `keys` maps the decisions' columns to the rows' values.
 
     The decisions are stored and counted first. Few are broadcast, so that no text moves; more
-    take a shuffle, whose skewed partitions adaptive execution can split. Null keys match.
+    take a shuffle, whose skewed partitions adaptive execution can split. A row that holds a list
+    of decisions counts as its `weight`. Null keys match.
     """
     renamed = {name: f"_decided_{name}" for name in keys}
     decisions = materialize(decisions.withColumnsRenamed(renamed), "decisions")
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
-    if decisions.count() <= limit:
+    size = decisions.count() if weight is None else decisions.agg(F.sum(weight)).first()[0]
+    if (size or 0) <= limit:
         decisions = F.broadcast(decisions)
     same = [value.eqNullSafe(decisions[renamed[name]]) for name, value in keys.items()]
     return rows.join(decisions, same, how)

@@ -207,6 +207,6 @@ def identify(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> Da
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
-    """The rows that `identify` finds neither undetermined nor ambiguous. Nothing is shuffled."""
-    prediction = _prediction(docs.sparkSession, model, min_lead)
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & ~prediction["ambiguous"])
+    """The rows whose text has a letter and is not ambiguous. Nothing is shuffled."""
+    ambiguous = _prediction(docs.sparkSession, model, min_lead)["ambiguous"]
+    return docs.where(_has_letter(F.col("text").cast("string")) & ~ambiguous)

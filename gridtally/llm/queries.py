@@ -3,7 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.llm import decontamination, exact_dedup, language_id, tables, url_filter, warc
+from gridtally.llm import (
+    class_lm,
+    decontamination,
+    exact_dedup,
+    language_id,
+    line_dedup,
+    near_dedup,
+    pieces,
+    pii,
+    tables,
+    url_filter,
+    warc,
+)
 from gridtally.storage import scratch_folder
 
 # Verdict, host and path of the rules by which the pages are judged.
@@ -34,6 +46,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(tables.pages(spark, data_dir), rules)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability, by a class model from which a seventh of them is held out."""
+    scores = class_lm.score_texts(tables.documents(spark, data_dir), training=~_in_fold(2, 7))
+    return scores.select("doc_id", (~F.col("is_training")).alias("held_out"), *scores.columns[2:])
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it is read back from WARC archives, in which a payload is stored once."""
     folder = scratch_folder(spark, "archives")
@@ -49,6 +67,45 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's four best segmentations, and whether the best decodes to its text."""
+    return pieces.encode(tables.documents(spark, data_dir), pieces.PieceModel.load())
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, and counts and a digest of those by pattern."""
+
+    def listed(spans: str) -> Column:
+        return F.expr(
+            f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+        )
+
+    docs = tables.documents(spark, data_dir)
+    found = pii.find(docs, pii.fit_to_patterns(docs))
+    counts = [f"bigint(size(filter(base, s -> s.kind = '{kind}'))) n_{kind}" for kind in pii.KINDS]
+    return found.withColumn("base", F.filter("spans", lambda span: span["by_pattern"])).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id among those that chains of near copies lead to."""
+    return near_dedup.near_copy_groups(tables.documents(spark, data_dir)).drop("text_key")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of lines that it shares with nine others, and what is left."""
+    docs = tables.documents(spark, data_dir)
+    index = line_dedup.LineIndex(spark, scratch_folder(spark, "line-index"))
+    index.insert(docs)
+    return index.clean(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the words and the items that it shares with the benchmark."""
     found = decontamination.contamination(
