@@ -115,7 +115,7 @@ def _train(examples: list[dict], hidden: int, steps: int) -> PiiModel:
 
 
 def fit(
-    labelled: DataFrame, sample_windows: int = 4_000, hidden: int = 12, steps: int = 300
+    labelled: DataFrame, sample_windows: int = 4_000, hidden: int = 8, steps: int = 300
 ) -> PiiModel:
     """Train a tagger on rows of `text` and `spans`, each with a `start`, an `end` and a `kind`.
 
@@ -133,7 +133,7 @@ def fit(
 
 
 def fit_to_patterns(
-    docs: DataFrame, sample_windows: int = 4_000, hidden: int = 12, steps: int = 300
+    docs: DataFrame, sample_windows: int = 4_000, hidden: int = 8, steps: int = 300
 ) -> PiiModel:
     """As `fit`, for texts that nobody has labelled: the patterns do it, ignoring check digits."""
 

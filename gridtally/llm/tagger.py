@@ -5,7 +5,10 @@ Arrays have the time step first and the window last, so that each step works on
 """
 
 import string
+from bisect import bisect_right
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 
@@ -17,11 +20,14 @@ WIDTH, MARGIN = 160, 16
 NON_ASCII, PADDING = 128, 129
 
 _STRIDE = WIDTH - 2 * MARGIN
-_WINDOWS_AT_ONCE = 768
+# Up to this many multiplications, OpenBLAS starts no threads that would compete with other tasks.
+_SINGLE_THREADED_PRODUCTS = 1 << 18
 _EMBEDDING = 7
 _TRAINING_WINDOWS = 48
 _LEARNING_RATE = 0.03
 _FORBIDDEN = -1e4
+# A floor for log odds, which keeps their products out of the slow subnormal range.
+_NEGLIGIBLE = -30
 
 
 def _families() -> np.ndarray:
@@ -42,25 +48,32 @@ def symbols_of(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), NON_ASCII).astype(np.uint8)
 
 
+def _may_have_span(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Whether the paths with spans are together likelier than the one without any.
+
+    If they are not, none of them is the best path. Odds that overflow count as a yes.
+    """
+    moves = np.exp(transitions - transitions[0, 0]).T
+    reaching = 1
+    with np.errstate(over="ignore", invalid="ignore"):
+        for emission in emissions:
+            odds = emission - emission[0]
+            np.exp(np.maximum(odds, _NEGLIGIBLE, out=odds), out=odds)
+            odds *= reaching
+            reaching = moves @ odds
+        return ~(odds.sum(axis=0) <= 2)
+
+
 def viterbi(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best tags for rows of emission scores, with tag 0 before and after them."""
-    scores = np.empty(emissions.shape)
-    reaching = transitions[0]
+    """The best tags of each sequence, if tag 0 comes before and after it."""
+    scores, reaching = np.empty_like(emissions), transitions[0, :, None]
     for step, emission in enumerate(emissions):
         scores[step] = reaching + emission
-        reaching = (scores[step, :, None] + transitions).max(axis=0)
-    came_from = (scores[:, :, None] + transitions).argmax(axis=1)
-    tags = [0]
-    for choices in came_from[::-1].tolist():
-        tags.append(choices[tags[-1]])
-    return np.array(tags[:0:-1])
-
-
-def _doubtful(gains: np.ndarray) -> np.ndarray:
-    """Start and stop of the stretches covered by intervals whose gains add up to more than zero."""
-    totals = np.append(0, np.cumsum(gains, dtype=float))
-    inside = np.maximum.accumulate(totals[:0:-1])[::-1] > np.minimum.accumulate(totals[:-1])
-    return np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2)
+        reaching = (scores[step, :, None] + transitions[:, :, None]).max(axis=0)
+    tags = np.zeros((len(scores) + 1, scores.shape[2]), np.int64)
+    for step in range(len(scores) - 1, -1, -1):
+        tags[step] = (scores[step] + transitions[:, tags[step + 1]]).argmax(axis=0)
+    return tags[:-1]
 
 
 def spans_of(tags: np.ndarray, offset: int = 0) -> list[tuple[int, int, int]]:
@@ -210,60 +223,54 @@ class Tagger:
             # A symbol differs from its family only as far as the examples keep asking for it.
             self.weights["symbols"] *= 1 - rate
 
-    def _central_emissions(self, windows: np.ndarray):
-        """For rows of symbols, the emissions without the margins, some windows at a time."""
-        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-            states = self._states(windows[start : start + _WINDOWS_AT_ONCE].T)
-            yield self._emit(states[MARGIN:-MARGIN])
-
     def emissions(self, windows: np.ndarray) -> np.ndarray:
-        """A row of emission scores for each character in the middle of these rows of symbols."""
-        blocks = np.concatenate([*self._central_emissions(windows)], axis=2)
-        return blocks.transpose(2, 0, 1).reshape(-1, blocks.shape[1])
+        """The score of each tag at each step of the windows."""
+        return self._emit(self._states(windows))
+
+    def _windows_with_spans(self, windows: np.ndarray, places: np.ndarray) -> dict[int, np.ndarray]:
+        """By place, the middle's emissions of each window whose best path may have a span."""
+        at_once = max(_SINGLE_THREADED_PRODUCTS // self.weights["gates"][0].size, 64)
+        found = {}
+        for start in range(0, len(places), at_once):
+            some = places[start : start + at_once]
+            emissions = self.emissions(windows[some].T)
+            has_span = _may_have_span(emissions, self.transitions())
+            middles = np.moveaxis(emissions[MARGIN:-MARGIN, :, has_span], 2, 0)
+            found.update(zip(some[has_span].tolist(), middles))
+        return found
 
     def tag(self, texts: list[str]) -> list[list[tuple[int, int, int]]]:
-        """The spans of each text, as start, end and kind.
+        """The spans of each text in order, as start, end and kind.
 
-        Each character takes its emissions from the window in whose middle it lies, and one Viterbi
-        path runs through the whole text, so windows cannot disagree about a span. A character's
-        gain bounds what any tag there can win over tag 0. A span on the best path must gain in
-        total, so the search only has to step through the stretches where that is possible.
+        The CRF first runs over every window alone. Neighbours that find spans may disagree where
+        they overlap, and a span may be longer than a window. So each run of such windows is decoded
+        as one sequence, with each character's emissions from the window that it is central in.
         """
+        windows, places, firsts = overlapping_windows(texts)
+        middles = self._windows_with_spans(windows, places)
+        runs_by_length = defaultdict(list)
+        for _, run in groupby(enumerate(middles), lambda pair: pair[1] - pair[0]):
+            run = [place for _, place in run]
+            runs_by_length[len(run)].append(run)
+
         spans = [[] for _ in texts]
-        windows, firsts = overlapping_windows(texts)
-        transitions = self.transitions()
-        if not len(windows) or len(transitions) == 1:
-            return spans
-        relative = transitions - transitions[0, 0]
-        bonus = (relative.max(axis=0) + np.maximum(relative[:, 0], 0))[1:, None]
-        gains = np.concatenate(
-            [
-                ((emissions[:, 1:] + bonus).max(axis=1) - emissions[:, 0]).T.ravel()
-                for emissions in self._central_emissions(windows)
-            ]
-        )
-
-        stretches, needed = [], []
-        for number, (text, first) in enumerate(zip(texts, firsts.tolist())):
-            own = gains[first * _STRIDE :][: len(text)]
-            for start, stop in _doubtful(own).tolist() if (own > 0).any() else ():
-                stretches.append((number, start, stop, len(needed) * _STRIDE + start % _STRIDE))
-                needed += range(first + start // _STRIDE, first + (stop - 1) // _STRIDE + 1)
-        if needed:
-            emissions = self.emissions(windows[needed])
-            for number, start, stop, at in stretches:
-                tags = viterbi(emissions[at : at + stop - start], transitions)
-                spans[number] += spans_of(tags, start)
-        return spans
-
-
-def overlapping_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of symbols whose middles tile the texts, and the row at which each text starts."""
-    counts = np.array([-(-len(text) // _STRIDE) for text in texts], np.int64)
-    firsts = offsets_of(counts)
-    # A stride of padding after each text keeps it out of its neighbours' margins.
-    chain = np.full((firsts[-1] + len(texts)) * _STRIDE + WIDTH, PADDING, np.uint8)
-    for number, (text, first) in enumerate(zip(texts, firsts.tolist())):
-        chain[(first + number) * _STRIDE + MARGIN :][: len(text)] = symbols_of(text)
-    rows = np.arange(firsts[-1]) + np.repeat(np.arange(len(texts)), counts)
-    return np.lib.stride_tricks.sliding_window_view(chain, WIDTH)[::_STRIDE][rows], firsts
+        for runs in runs_by_length.values():
+            joined = [np.concatenate([middles[place] for place in run]) for run in runs]
+            for run, tags in zip(runs, viterbi(np.stack(joined, axis=2), self.transitions()).T):
+                number = bisect_right(firsts, run[0]) - 1
+                offset = (run[0] - firsts[number]) * _STRIDE
+                spans[number] += spans_of(tags[: len(texts[number]) - offset], offset)
+        return [*map(sorted, spans)]
+
+
+def overlapping_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Rows of symbols, the places of those whose middles tile the texts, and each text's first.
+
+    One place is left out after each text, which keeps it out of the next one's margin.
+    """
+    firsts = offsets_of([-(-len(text) // _STRIDE) + 1 for text in texts])
+    chain = np.full(firsts[-1] * _STRIDE + WIDTH, PADDING, np.uint8)
+    for text, first in zip(texts, firsts):
+        chain[first * _STRIDE + MARGIN :][: len(text)] = symbols_of(text)
+    windows = np.lib.stride_tricks.sliding_window_view(chain, WIDTH)[::_STRIDE]
+    return windows, np.delete(np.arange(firsts[-1]), firsts[1:] - 1), firsts.tolist()
