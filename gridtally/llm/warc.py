@@ -7,6 +7,7 @@ total length, and then takes the payload out of HTTP's chunked framing. Only seg
 
 import gzip
 import io
+import re
 import string
 import uuid
 import zlib
@@ -15,7 +16,7 @@ from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial
 from itertools import groupby
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -289,8 +290,8 @@ def _archive_files(spark: SparkSession, folder: str, max_loaded_bytes: int):
     has_buckets = file_system.type_name in ("s3", "gcs")
 
     def open_large(path: str) -> pa.NativeFile:
-        uri = urlsplit(path)
-        return file_system.open_input_file(uri.netloc * has_buckets + unquote(uri.path))
+        authority, within = re.fullmatch(r"(?s)[^:]+:(?://([^/]*))?(.*)", path).groups()
+        return file_system.open_input_file(authority + within if has_buckets else within)
 
     return small.unionByName(large, allowMissingColumns=True), open_large
 

@@ -64,7 +64,7 @@ def _read_fields(stream: BinaryIO) -> Fields:
     fields, name = {}, None
     while line := stream.readline(_MAX_LINE_BYTES).rstrip(b"\r\n").decode(errors="replace"):
         if line[0] in " \t" and name:
-            fields[name] += " " + line.strip()
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             name = name.lower()

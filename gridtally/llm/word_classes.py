@@ -124,7 +124,7 @@ def exchange(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray
             pairs[:, home] -= before
             pairs[home, home] -= repeats
 
-            without, inner, sizes = _x_log_x(pairs), pairs.diagonal(), pairs.sum(axis=1)
+            without, inner, sizes = _x_log_x(pairs), pairs.diagonal(), pairs.sum(axis=1) + before
             gain = (_x_log_x(pairs + after) - without).sum(axis=1)
             gain += (_x_log_x(pairs + before[:, None]) - without).sum(axis=0)
             gain += _x_log_x(inner + after + before + repeats) + _x_log_x(inner)
