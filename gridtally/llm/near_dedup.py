@@ -3,9 +3,9 @@
 1. Documents with the same set become one, so that exact copies cost nothing further.
 2. An LSH forest proposes a few partners for each. They are confirmed on the full sets, and the
    links are joined into groups.
-3. A crowded region of the forest may still hold several groups. Counting the shingles that each
-   of its documents shares with other groups proves for most that they can have no further link.
-   The pairs that this leaves are confirmed too.
+3. A crowded region of the forest may still hold several groups. Its documents go through an exact
+   join with prefix and position filters (Xiao et al., 2008), for pairs across groups only. The
+   few pairs that pass are confirmed too.
 
 So no link between two documents that share a region is lost, and yet the members of a large group
 are never all compared with each other.
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.batches import list_array, offsets_of, run_starts, text_slices
@@ -138,8 +138,18 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, likeness: Likeness, *dealt_by:
     )
 
 
-def _shared_counts(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """How many of each member's shingles are `shared` with some member of another `component`."""
+def _bridging(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in several `component`s, with the `frequency` of that key."""
+    several = (F.min("component") != F.max("component")).alias("several")
+    keys = rows.groupBy(key).agg(several, F.count("*").alias("frequency"))
+    return attach(rows, keys.where("several").drop("several"), [key])
+
+
+def _prefixes(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The shingles that can be the rarest that a member shares with a link in another component.
+
+    The two then share at most the `rest`: this shingle, and the member's more frequent ones.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -148,57 +158,53 @@ def _shared_counts(members: DataFrame, likeness: Likeness) -> DataFrame:
             shingles = list_array(offsets, np.concatenate(sets).view(np.int64))
             yield batch.select(["doc_id", "component"]).append_column("shingles", shingles)
 
-    shingles = members.mapInArrow(cut, "doc_id long, component long, shingles array<long>").select(
-        "doc_id", "component", F.explode("shingles").alias("shingle")
+    sets = members.mapInArrow(cut, "doc_id long, component long, shingles array<long>")
+    shingles = sets.selectExpr(
+        "doc_id", "component", "bigint(size(shingles)) n_shingles", "explode(shingles) shingle"
+    )
+    frequent_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
+    rest = F.col("rest")
+    return (
+        _bridging(shingles, "shingle")
+        .withColumn("rest", F.row_number().over(frequent_first).cast("long"))
+        .where(likeness.allows(rest, F.col("n_shingles"), rest))
     )
-    bridging = attach(shingles, _in_several_components(shingles, "shingle"), ["shingle"], "left_semi")
-    return bridging.groupBy("doc_id").agg(F.count("*").alias("shared"))
-
-
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    several = (F.min("component") != F.max("component")).alias("several")
-    return rows.groupBy(key).agg(several).where("several").select(key)
 
 
 def _remaining_candidates(
     unsettled: DataFrame, roots: DataFrame, rows: DataFrame, likeness: Likeness
 ) -> DataFrame:
-    """The pairs within a region and across components that counting cannot rule out."""
+    """Among the members of regions with several components, all pairs that could join two."""
     entries = unsettled.join(roots.toDF("doc_id", "root"), "doc_id", "left").select(
-        "region", "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component")
+        "region", "doc_id", F.coalesce("root", "doc_id").alias("component")
     )
-    mixed = _in_several_components(entries, "region")
-    entries = materialize(attach(entries, mixed, ["region"], "left_semi"), "mixed-regions")
-    members = entries.select("doc_id", "component").distinct().join(rows, "doc_id")
-
-    # The best partner that a document can have consists of just its shared shingles.
-    shared, size = F.col("shared"), F.col("n_shingles")
-    counted = entries.join(_shared_counts(members, likeness), "doc_id")
-    hopeful = materialize(counted.where(likeness.allows(shared, size, shared)), "hopeful")
-
-    # Every pair has a document outside the region's main component, so only those look around.
-    regions = (
-        hopeful.groupBy("region", "component")
+    members = _bridging(entries, "region").select("doc_id", "component").distinct()
+    prefixes = materialize(_prefixes(members.join(rows, "doc_id"), likeness), "prefixes")
+
+    # Every pair has a document outside its shingle's main component, so only those look around.
+    holders = (
+        prefixes.groupBy("shingle", "component")
         .agg(F.count("*").alias("members"), F.min("n_shingles").alias("smallest"))
-        .groupBy("region")
+        .groupBy("shingle")
         .agg(
             F.max(F.struct("members", "component"))["component"].alias("main"),
             F.min("smallest").alias("smallest"),
         )
     )
-    seekers = attach(hopeful, regions, ["region"]).where(
-        (F.col("component") != F.col("main")) & likeness.allows(shared, size, F.col("smallest"))
+    component, size = F.col("component"), F.col("n_shingles")
+    seekers = attach(prefixes, holders, ["shingle"]).where(
+        (component != F.col("main")) & likeness.allows(F.col("rest"), size, F.col("smallest"))
     )
-    partners = hopeful.selectExpr(
-        "region",
+    partners = prefixes.selectExpr(
+        "shingle",
         "doc_id AS partner",
         "n_shingles AS partner_shingles",
         "component AS partner_component",
-        "shared AS partner_shared",
+        "rest AS partner_rest",
     )
-    return seekers.join(partners, "region").where(
-        (F.col("component") != F.col("partner_component"))
-        & likeness.allows(F.least("shared", "partner_shared"), size, F.col("partner_shingles"))
+    return seekers.join(partners, "shingle").where(
+        (component != F.col("partner_component"))
+        & likeness.allows(F.least("rest", "partner_rest"), size, F.col("partner_shingles"))
     )
 
 
