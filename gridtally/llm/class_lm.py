@@ -84,10 +84,11 @@ def _look_up(rows: DataFrame, classes: WordClasses, emissions: _Emissions, max_w
             found = index.get_indexer(hashes)
             known, others = found >= 0, np.flatnonzero(found < 0)
             own = np.where(known, word_class[found], unit_classes[units.of(words, hashes)])
+            emitted = np.where(known, emission[found], unseen[own])
             owners = np.repeat(np.arange(len(batch)), words.counts())
             n_known, log_counts, log_emission = (
                 np.bincount(owners, values, len(batch)).astype(float)
-                for values in (known, log_count[found], np.where(known, emission[found], unseen[own]))
+                for values in (known, log_count[found], emitted)
             )
             positions = (others - words.offsets[owners[others]]).astype(np.int32)
             listed = pa.StructArray.from_arrays([hashes[others], positions], ["word", "position"])

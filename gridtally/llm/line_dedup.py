@@ -196,7 +196,8 @@ class LineIndex:
                     .append_column("key", pa.array([keys[at] for at in found], pa.binary()))
                 )
 
-        return _encoded(docs).mapInArrow(probe, "doc_id long, text_key long, line_no int, key binary")
+        schema = "doc_id long, text_key long, line_no int, key binary"
+        return _encoded(docs).mapInArrow(probe, schema)
 
     def _broadcast_filters(self, max_bytes: int) -> tuple[Broadcast, list[int]]:
         """The tables of as many shards as fit, and the numbers of the other shards."""

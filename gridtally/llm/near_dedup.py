@@ -129,7 +129,8 @@ def _confirmed(pairs: DataFrame, rows: DataFrame, likeness: Likeness, *dealt_by:
     cores = pairs.sparkSession.sparkContext.defaultParallelism
     blocks = max(cores, math.ceil(shingles / _BLOCK_SHINGLES))
     block = F.pmod(F.xxhash64(*dealt_by), F.lit(blocks))
-    needed = pairs.select(block.alias("needed_in"), F.explode(F.array("high", "low")).alias("doc_id"))
+    either = F.explode(F.array("high", "low"))
+    needed = pairs.select(block.alias("needed_in"), either.alias("doc_id"))
     return (
         pairs.select(block.alias("block"), "high", "low")
         .groupBy("block")
@@ -244,7 +245,11 @@ def near_copy_groups(
     distinct_sets = (
         sketches.where(can_link)
         .groupBy("set_digest", "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"), *[F.first(key).alias(key) for key in ("region", "tail")])
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.first("region").alias("region"),
+            F.first("tail").alias("tail"),
+        )
     )
     components = (
         distinct_sets.select("set_digest", F.col("doc_id").alias("high"))

@@ -154,7 +154,8 @@ class Lattice:
                 part, node = part - 1, ends[part - 1]
             if node > starts[part]:
                 for more, start, ids in self._edges_into(node):
-                    heapq.heappush(agenda, (loss + more, part, start, next(order), (part, ids, trail)))
+                    longer = (loss + more, part, start, next(order), (part, ids, trail))
+                    heapq.heappush(agenda, longer)
                 continue
             by_segment = [[] for _ in segments]
             while trail:

@@ -86,7 +86,8 @@ class PieceModel:
 
         scores = np.array([processor.get_score(piece_id) for piece_id in range(len(processor))])
         fallback = np.array([byte_ids[byte] for byte in sorted(byte_ids)]) if byte_ids else None
-        trie = Trie.of(ids, _log_probabilities(scores, [*ids.values()]), fallback, processor.unk_id())
+        scores = _log_probabilities(scores, list(ids.values()))
+        trie = Trie.of(ids, scores, fallback, processor.unk_id())
         prefix = " " * processor.normalize("a").startswith(_SPACE_MARK)
         return cls(processor, trie, spans, pa.array(surfaces, pa.large_binary()), prefix)
 

@@ -14,7 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -175,7 +175,9 @@ def find(docs: DataFrame, model: PiiModel, redact: bool = False) -> DataFrame:
     A null text counts as empty. Each row is read alone and nothing is shuffled, so repeated rows,
     null ids and empty tables are nothing special.
     """
-    fields = {"doc_id": pa.int64(), "spans": _FOUND_SPANS} | ({"text": pa.string()} if redact else {})
+    fields = {"doc_id": pa.int64(), "spans": _FOUND_SPANS}
+    if redact:
+        fields["text"] = pa.string()
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = Tagger(model.weights)

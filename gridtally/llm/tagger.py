@@ -109,7 +109,7 @@ class Tagger:
         return cls({name: values.astype(np.float32) for name, values in weights.items()})
 
     def transitions(self) -> np.ndarray:
-        """The score of each tag, by row, being followed by each other. Spans cannot lack a start."""
+        """The score of each tag, by row, being followed by each. A span cannot lack its start."""
         tags = np.arange(len(self.weights["bias"]))
         continues = (tags > 0) & (tags % 2 == 0)
         same_kind = (tags[:, None] + 1) // 2 == (tags + 1) // 2

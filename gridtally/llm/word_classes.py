@@ -78,9 +78,11 @@ def _most_frequent(rows: DataFrame, count: int) -> pd.Index:
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = (word_hashes(Words.cut(batch["text"])) for batch in text_slices(batches))
         for some in gathered(hashed, 2 * _TOKENS_AT_ONCE):
-            yield pa.record_batch([*np.unique(np.concatenate(some), return_counts=True)], ["word", "n"])
+            words, counts = np.unique(np.concatenate(some), return_counts=True)
+            yield pa.record_batch({"word": words, "n": counts})
 
-    counts = rows.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    parts = rows.mapInArrow(count_words, "word long, n long")
+    counts = parts.groupBy("word").agg(F.sum("n").alias("n"))
     return pd.Index([row.word for row in counts.orderBy(F.desc("n"), "word").take(count)], np.int64)
 
 
@@ -171,7 +173,8 @@ def _contexts(rows: DataFrame, units: Units, unit_classes: np.ndarray, n_classes
                 }
             )
 
-    return rows.mapInArrow(count, "word long, unit_class int, contexts array<short>, counts array<int>")
+    schema = "word long, unit_class int, contexts array<short>, counts array<int>"
+    return rows.mapInArrow(count, schema)
 
 
 def _whole_words(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[list[np.ndarray]]:
@@ -244,4 +247,5 @@ def cluster_words(
         min_count,
     )
     n_texts = int(bigrams[BOUNDARY].sum())
-    return WordClasses(n_classes, n_texts, units, unit_classes, materialize(vocabulary, "vocabulary"))
+    vocabulary = materialize(vocabulary, "vocabulary")
+    return WordClasses(n_classes, n_texts, units, unit_classes, vocabulary)

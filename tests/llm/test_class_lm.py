@@ -61,7 +61,8 @@ def test_exchange_ends_where_no_single_move_is_likelier():
         )
 
     classes = word_classes.exchange(bigrams, 4, max_sweeps=50)
-    moves = [np.where(np.arange(14) == unit, to, classes) for unit in range(1, 14) for to in (1, 2, 3)]
+    units = np.arange(14)
+    moves = [np.where(units == unit, to, classes) for unit in units[1:] for to in (1, 2, 3)]
     assert max(map(likelihood, moves)) == pytest.approx(likelihood(classes))
 
 

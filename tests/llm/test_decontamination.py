@@ -43,7 +43,8 @@ def test_a_shared_window_always_shares_a_fingerprint(data, window):
     def fingerprints():
         before, after, other = (data.draw(st.lists(few_words)) for _ in range(3))
         hashes = mix(np.array(other + before + shared + after, np.uint64))
-        places, kept = decontamination.winnow(hashes, np.array([0, len(other), len(hashes)]), window)
+        offsets = np.array([0, len(other), len(hashes)])
+        places, kept = decontamination.winnow(hashes, offsets, window)
         return set(zip(places - len(other + before), kept))
 
     assert any(0 <= place < window for place, _ in fingerprints() & fingerprints())
@@ -54,14 +55,15 @@ def test_hits_are_those_of_comparing_every_window(documents, table, sieve_bits):
     chance = random.Random(1)
     items = [(size, prose(size, size)) for size in [*range(1, 16), 30, 60, 100]]
     items += [(200, "la " * 40), (30, prose("again", 20)), (201, None), (202, "?"), (None, "row")]
-    rows = [*ODD_ROWS, (500, "la " * 12), (501, "La, " * 300), (501, "La, " * 300), (None, "la " * 13)]
+    rows = [*ODD_ROWS, (500, "la " * 12), *[(501, "La, " * 300)] * 2, (None, "la " * 13)]
     for doc_id in range(150):
         parts = []
         for _, text in chance.choices(items[:20], k=chance.randint(0, 3)):
             words = text.split()[chance.choice([0, 0, 1, 9]) :][: chance.choice([12, 13, 14, 99])]
             parts += [prose(chance.random(), chance.choice([0, 1, 150])), "_\n".join(words).title()]
         rows.append((doc_id, " ".join(parts).replace("Ñ", "ñ")))
-    found = decontamination.contamination(documents(rows), table(ITEMS, items), sieve_bits=sieve_bits)
+    benchmark = table(ITEMS, items)
+    found = decontamination.contamination(documents(rows), benchmark, sieve_bits=sieve_bits)
     assert_same_rows(found.select(RESULT), plain_contamination(rows, items))
 
 

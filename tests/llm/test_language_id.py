@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -11,7 +13,8 @@ LANGUAGES = {f"l{number}": " ".join(SYLLABLES[number * 2 :][:5]) for number in r
 
 
 def labelled_rows(seed, each):
-    texts = [(prose((seed, n), 40, own), lang) for lang, own in LANGUAGES.items() for n in range(each)]
+    drawn = product(range(each), LANGUAGES.items())
+    texts = [(prose((seed, number), 40, own), lang) for number, (lang, own) in drawn]
     return [(doc_id, *row) for doc_id, row in enumerate(texts)]
 
 
@@ -39,9 +42,10 @@ def test_decoding_corrects_wrong_bits(languages):
 
 def test_new_texts_are_identified_by_their_whole_text_alone(table, model):
     rows = labelled_rows("test", 10)
-    rows.append((99, f"{prose(1, 2_000, LANGUAGES['l0'])} {prose(2, 40_000, LANGUAGES['l7'])}", "l7"))
+    start, rest = prose(1, 2_000, LANGUAGES["l0"]), prose(2, 40_000, LANGUAGES["l7"])
+    rows.append((99, f"{start} {rest}", "l7"))
     mislabelled = table(LABELLED, [(doc_id, text, "l1") for doc_id, text, _ in rows])
-    found = {row.doc_id: row.lang_pred for row in language_id.identify(mislabelled, model).collect()}
+    found = dict(language_id.identify(mislabelled, model).select("doc_id", "lang_pred").collect())
     assert found == {doc_id: lang for doc_id, _, lang in rows}
 
 
@@ -70,7 +74,7 @@ def test_texts_without_letters_or_between_two_languages_are_dropped(documents, m
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0)), ([(1, "abc", "xx")], ("xx", 1))])
 def test_no_language_or_just_one(table, documents, rows, expected):
     model = language_id.fit(table(LABELLED, rows))
-    assert tuple(language_id.identify(documents([(1, "z")]), model).first()) == (1, *expected, False)
+    assert language_id.identify(documents([(1, "z")]), model).first() == (1, *expected, False)
     assert language_id.identify(documents([]), model).isEmpty()
 
 

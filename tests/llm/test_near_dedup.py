@@ -22,7 +22,8 @@ def plain_groups(rows):
         if shared and 100 * shared >= 75 * (len(sets[one]) + len(sets[other]) - shared):
             low, high = sorted([labels[one], labels[other]])
             labels = [low if label == high else label for label in labels]
-    return [(row[0], len(own), label, row[0] == label) for row, own, label in zip(rows, sets, labels)]
+    for (doc_id, _), own, label in zip(rows, sets, labels):
+        yield doc_id, len(own), label, doc_id == label
 
 
 def hard_texts():

@@ -70,8 +70,9 @@ def test_the_n_best_are_the_best_of_all_segmentations(model, text, n_best):
 @given(text=st.text("abc ", max_size=30).map("a{}".format))
 def test_a_unigram_model_gives_the_scores_of_its_own_n_best(unigram_model, text):
     processor = unigram_model.processor
-    expected = [sum(map(processor.get_score, ids)) for ids in processor.nbest_encode(text, nbest_size=6)]
-    assert [score for score, _ in best_paths(unigram_model, text, 6)] == pytest.approx(expected, 1e-5)
+    paths = processor.nbest_encode(text, nbest_size=6)
+    expected = pytest.approx([sum(map(processor.get_score, ids)) for ids in paths], rel=1e-5)
+    assert [score for score, _ in best_paths(unigram_model, text, 6)] == expected
 
 
 @settings(deadline=None)

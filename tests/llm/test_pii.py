@@ -16,6 +16,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, prose
 
 LABELLED = "text string, spans array<struct<start: int, end: int, kind: string>>"
+FRAGMENTS = [*"@._+ -(é0", "a@b.c", "1.2", "256", "0" * 6, "4242"]
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -29,10 +30,11 @@ def plain_spans(text):
         for match in re.finditer(pattern, text):
             digits = [int(digit) for digit in re.findall("[0-9]", match[0])]
             weighted = "".join(str(digit * (1 + at % 2)) for at, digit in enumerate(digits[::-1]))
+            checksum = sum(map(int, weighted))
             if (
                 kind == "email"
                 or (kind == "ip" and max(map(int, match[0].split("."))) <= 255)
-                or (kind == "card" and 12 <= len(digits) <= 19 and sum(map(int, weighted)) % 10 == 0)
+                or (kind == "card" and 12 <= len(digits) <= 19 and checksum % 10 == 0)
                 or (kind == "phone" and 9 <= len(digits) <= 15)
             ):
                 yield *match.span(), kind
@@ -41,7 +43,8 @@ def plain_spans(text):
 def with_badge(seed, before):
     """A text with a badge code, which may be longer than a window, and a number that is none."""
     chance = random.Random(seed)
-    badge = "#" + "/".join(str(chance.randint(10, 999)) for _ in range(chance.choice([2, 3, 5, 50])))
+    groups = chance.choice([2, 3, 5, 50])
+    badge = "#" + "/".join(str(chance.randint(10, 999)) for _ in range(groups))
     text = f"{prose(seed, 99)[:before]} {badge} {prose(-seed, 9)} {seed} {prose(seed + 1, 40)}"
     return text, [(before + 1, before + 1 + len(badge), "badge")]
 
@@ -49,12 +52,12 @@ def with_badge(seed, before):
 @pytest.fixture(scope="module")
 def badge_model(table):
     rows = [with_badge(seed, seed) for seed in range(1, 300)]
-    rows += [(None, None), ("", [(0, 5, "badge")]), ("text", [None, (None, 2, "badge"), (3, 1, "x")])]
+    rows += [(None, None), ("", [(0, 5, "badge")]), ("text", [None, (None, 2, "x"), (3, 1, "x")])]
     return pii.fit(table(LABELLED, rows), steps=120)
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"@._+ -(é0", "a@b.c", "1.2", "256", "0" * 6, "4242"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_the_linear_patterns_match_as_the_plain_ones_do(parts):
     text = "".join(parts)
     assert pattern_spans(text) == list(plain_spans(text))
@@ -67,7 +70,8 @@ def test_long_runs_neither_stall_the_patterns_nor_overflow():
 def test_gradients_agree_with_finite_differences():
     chance = np.random.default_rng(0)
     weights = tagger.Tagger.untrained(n_kinds=2, hidden=3).weights
-    net = tagger.Tagger({name: own + chance.normal(0, 0.3, own.shape) for name, own in weights.items()})
+    weights = {name: own + chance.normal(0, 0.3, own.shape) for name, own in weights.items()}
+    net = tagger.Tagger(weights)
     windows, tags = chance.integers(47, 51, (5, 2)), np.array([[0, 1, 2, 0, 3], [4, 4, 1, 0, 0]]).T
     loss, gradients = net.gradients(windows, tags)
     for name, own in net.weights.items():
@@ -81,7 +85,8 @@ def test_viterbi_finds_the_best_of_all_paths():
     emissions, moves = chance.normal(size=(5, 3, 20)), chance.normal(size=(3, 3))
     for own, found in zip(np.moveaxis(emissions, 2, 0), tagger.viterbi(emissions, moves).T):
         paths = product(range(3), repeat=5)
-        best = max(paths, key=lambda path: own[range(5), path].sum() + moves[(0, *path), (*path, 0)].sum())
+        scores = {at: own[range(5), at].sum() + moves[(0, *at), (*at, 0)].sum() for at in paths}
+        best = max(scores, key=scores.get)
         assert tuple(found) == best
 
 
@@ -98,7 +103,8 @@ def test_odd_rows_stay_and_all_spans_are_redacted(documents, badge_model):
     found = pii.find(documents(rows), badge_model, redact=True)
     unchanged = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
     assert_same_rows(found.drop("spans"), [*unchanged, (1, f"😀 {far} <email> and <badge> too")])
-    spans = found.selectExpr("inline(spans)").selectExpr(f"start - {len(far)}", "kind", "by_pattern")
+    spans = found.selectExpr("inline(spans)")
+    spans = spans.selectExpr(f"start - {len(far)}", "kind", "by_pattern")
     assert_same_rows(spans, [(3, "email", True), (3, "ip", True), (23, "badge", False)])
 
 

@@ -48,7 +48,8 @@ def test_pages_come_back_from_segments_in_many_files(spark, table, tmp_path):
         expected.append((page_id, payload, digest, *origin, "http://a.test/%20b%0D%0AX:%20%C3%A9"))
     inherited = ["payload", "payload_digest"]
     read = warc.resolve_revisits(warc.read_archives(spark, str(folder)), inherited)
-    assert_same_rows(read.select("page_id", *inherited, "record_type", "refers_to", "url"), expected)
+    columns = ["page_id", *inherited, "record_type", "refers_to", "url"]
+    assert_same_rows(read.select(columns), expected)
     assert read.where("status != 'ok'").isEmpty() and not read.where("n_segments > 100").isEmpty()
 
     for file in folder.glob("part-*"):

@@ -10,7 +10,10 @@ from gridtally.llm.words import AT_PUNCTUATION, AT_WHITE_SPACE, Words
 
 FRAGMENTS = [*"aB ,_\n\x00\x1cÉé\u00a0😀", "x" * 7, "x" * 31]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
-PATTERNS = {AT_WHITE_SPACE: r"[^\x20\x09-\x0D]+", AT_PUNCTUATION: r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
+PATTERNS = {
+    AT_WHITE_SPACE: r"[^\x20\x09-\x0D]+",
+    AT_PUNCTUATION: r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",
+}
 
 
 @given(TEXTS, st.sampled_from(list(PATTERNS)))
