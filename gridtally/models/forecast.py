@@ -1,10 +1,12 @@
 """Forecast the coming week from a weekly pattern and a recent level.
 
-The pattern is the median of earlier values on the same kind of day, and the level is the median
-ratio of the latest days to that pattern. Medians shrug off the holidays, spikes and doubled rows
-that the readings are full of.
+The pattern is the median of all earlier values on the same kind of day, and the level is the median
+ratio of all earlier values to that pattern. Both are weighted by recency, the level much more
+steeply. Medians shrug off the holidays, spikes and doubled rows that the readings are full of.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +16,22 @@ from gridtally.schema import FINAL_VERSION, HOURS_PER_DAY, IMPORT_FLOW
 
 HORIZON_DAYS = 7
 MIN_HISTORY_DAYS = 28
-_PATTERN_DAYS = 84
-_LEVEL_DAYS = 14
+
+# Weights must be whole numbers. This is that of the latest day; no day's falls below one.
+_FULL_WEIGHT = 1_000_000
+
+
+@dataclass(frozen=True)
+class HalfLives:
+    """After how many of a series' days a value counts half, for the pattern and for the level."""
+
+    pattern: float = 91
+    level: float = 5
+
+
+def _recent_median(value: Column, half_life: float) -> Column:
+    weight = F.ceil(_FULL_WEIGHT * F.pow(0.5, (F.col("age") - 1) / half_life))
+    return F.percentile(value, 0.5, F.greatest(weight, F.lit(1)))
 
 
 def _with_targets(values: DataFrame, series: list[str], start: Column, slots: int) -> DataFrame:
@@ -46,19 +62,22 @@ def _with_targets(values: DataFrame, series: list[str], start: Column, slots: in
     )
 
 
-def _forecast(values: DataFrame, series: list[str], first_day: str, slots: int) -> DataFrame:
+def _forecast(
+    values: DataFrame, series: list[str], first_day: str, half_lives: HalfLives, slots: int
+) -> DataFrame:
     """Forecast each series' `value` for every `slot` (from 1) of the week from `first_day` on."""
     start = F.lit(first_day).cast("date")
     value = F.col("value")
-    learned = F.when((F.col("age") <= _PATTERN_DAYS) & (F.abs(value) < float("inf")), value)
+    learned = F.when(F.col("age").isNotNull() & (F.abs(value) < float("inf")), value)
+    whole = Window.partitionBy(*series)
+    like_days = Window.partitionBy(*series, "slot", dates.day_type("date"))
     pattern = F.coalesce(
-        F.median(learned).over(Window.partitionBy(*series, "slot", dates.day_type("date"))),
-        F.avg(learned).over(Window.partitionBy(*series)),
+        _recent_median(learned, half_lives.pattern).over(like_days),
+        F.avg(learned).over(whole),
         F.lit(0.0),
     )
     ratio = energy.energy_ratio(learned, F.col("pattern"))
-    recent_ratio = F.when(F.col("age") <= _LEVEL_DAYS, ratio)
-    level = F.coalesce(F.median(recent_ratio).over(Window.partitionBy(*series)), F.lit(1.0))
+    level = F.coalesce(_recent_median(ratio, half_lives.level).over(whole), F.lit(1.0))
     return (
         _with_targets(values.where(F.col("date") < start + HORIZON_DAYS), series, start, slots)
         .withColumn("pattern", pattern)
@@ -74,7 +93,10 @@ def _forecast(values: DataFrame, series: list[str], first_day: str, slots: int)
 
 
 def daily_consumption_forecast(
-    readings: DataFrame, first_day: str, version: str = FINAL_VERSION
+    readings: DataFrame,
+    first_day: str,
+    version: str = FINAL_VERSION,
+    half_lives: HalfLives = HalfLives(),
 ) -> DataFrame:
     """Each meter's published energy per flow and day, learned from its earlier complete days.
 
@@ -91,11 +113,14 @@ def daily_consumption_forecast(
             energy.sum_hours().alias("value"),
         )
     )
-    return _forecast(complete_days, meter, first_day, slots=1).drop("slot")
+    return _forecast(complete_days, meter, first_day, half_lives, slots=1).drop("slot")
 
 
 def hourly_demand_forecast(
-    readings: DataFrame, first_day: str, version: str = FINAL_VERSION
+    readings: DataFrame,
+    first_day: str,
+    version: str = FINAL_VERSION,
+    half_lives: HalfLives = HalfLives(),
 ) -> DataFrame:
     """Each company's total import per hour, learned from its earlier days.
 
@@ -110,5 +135,5 @@ def hourly_demand_forecast(
         .selectExpr("agent", "date", "hour_index + 1 AS slot", "value")
         .where("value IS NOT NULL")
     )
-    forecast = _forecast(demand, ["agent"], first_day, slots=HOURS_PER_DAY)
+    forecast = _forecast(demand, ["agent"], first_day, half_lives, slots=HOURS_PER_DAY)
     return forecast.withColumnRenamed("slot", "hour_no")

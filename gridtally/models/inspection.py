@@ -1,48 +1,83 @@
-"""Rank the meters whose load has lastingly left both its own past and its peers."""
+"""Rank the meters whose load has lastingly left both its own past and its peers.
 
-from pyspark.sql import DataFrame, Window
+All meters are judged over the same recent days of the calendar. A day counts with the hours that
+it has, against the same hours of like days in the series' past, and a day without any counts too.
+"""
+
+import statistics
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import dates, energy
 from gridtally.operators.factors import usable_factors
 from gridtally.operators.joins import attach
-from gridtally.operators.readings import hour_values, in_own_month
-from gridtally.schema import ENERGY_TOLERANCE, FINAL_VERSION, HOURS_PER_DAY
+from gridtally.operators.readings import hour_values, in_own_month, usable_readings
+from gridtally.schema import ENERGY_TOLERANCE, FINAL_VERSION, HOURS
 from gridtally.storage import materialize
 
 _SERIES = ["agent", "meter_id", "flow"]
 _PEERS = ["voltage_level", "flow"]
 
-# A smaller group says too little about what is usual, and is taken not to have moved.
-_MIN_PEERS = 5
 # No load is steadier than this, which keeps scores finite and the number of different ones small.
 _MIN_SPREAD = 0.01
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
+# The change of a load that stops.
+_STOPPED = -2.0
+
+# Each recent day's energy and its usual energy, over the hours that both have.
+_COMPARED_DAYS = """
+    filter(transform(recent, day -> struct(
+        aggregate(zip_with(day.hours, usual, (now, past) -> nvl2(past, now, NULL)),
+                  double(NULL), (total, hour) -> coalesce(total + hour, total, hour)) AS energy,
+        aggregate(zip_with(day.hours, usual, (now, past) -> nvl2(now, past, NULL)),
+                  double(NULL), (total, hour) -> coalesce(total + hour, total, hour)) AS usual
+    )), day -> day.energy IS NOT NULL)
+"""
 
 
-def _own_changes(readings: DataFrame, recent_days: int) -> DataFrame:
-    """Compare each series' latest complete days with like days in the older half of its history.
+def _last_full_day(readings: DataFrame) -> date | None:
+    """The last date with at least half the usual number of readings. A stray date is not one."""
+    # One row per date.
+    counts = dict(in_own_month(usable_readings(readings)).groupBy("reading_date").count().collect())
+    usual = statistics.median(counts.values() or [0])
+    return max((day for day, count in counts.items() if 2 * count >= usual), default=None)
+
+
+def _own_changes(readings: DataFrame, last_day: Column, recent_days: int) -> DataFrame:
+    """Compare each series' recent days with like days in the older half of its past.
 
     A day's change is its difference from the usual energy over the mean of the two. That is close
     to a percentage when it is small, and stays within -2 and 2 when a meter stops or starts.
     """
-    whole = Window.partitionBy(*_SERIES)
-    day, usual = F.col("energy"), F.col("usual")
-    older = F.when(F.col("age") * 2 > F.col("days"), day)
+    age, day, usual = F.col("age"), F.col("day.energy"), F.col("day.usual")
+    is_older = (age >= recent_days) & (
+        2 * age >= F.max(age).over(Window.partitionBy(*_SERIES)) + recent_days
+    )
+    recent = F.when(age < recent_days, F.struct(age, energy.hour_array().alias("hours")))
     change = (day - usual) / F.greatest((F.abs(day) + F.abs(usual)) / 2, F.lit(ENERGY_TOLERANCE))
+    # What holds for a kind of day is on all its exploded rows, and must be taken from just one.
+    once = F.zeroifnull("day_no") == 0
     return (
         in_own_month(hour_values(readings))
-        .where(energy.count_hours() == HOURS_PER_DAY)
-        .select(*_SERIES, "reading_date", energy.sum_hours().alias("energy"))
-        .withColumn("age", F.row_number().over(whole.orderBy(F.desc("reading_date"))))
-        .withColumn("days", F.count("*").over(whole))
-        .where(F.col("days") >= 2 * recent_days)
-        .withColumn("usual", F.median(older).over(Window.partitionBy(*_SERIES, dates.day_type())))
-        .where((F.col("age") <= recent_days) & usual.isNotNull())
-        .groupBy(*_SERIES)
+        .withColumn("age", F.datediff(last_day, "reading_date"))
+        .where((age >= 0) & F.coalesce(*HOURS).isNotNull())
+        .withColumn("is_older", is_older)
+        .groupBy(*_SERIES, dates.day_type())
         .agg(
             F.max("reading_date").alias("last_date"),
+            F.count_if(age >= recent_days).alias("past_days"),
+            energy.hour_array("median(IF(is_older, {hour}, NULL))").alias("usual"),
+            F.collect_list(recent).alias("recent"),
+        )
+        .select("*", F.posexplode_outer(F.expr(_COMPARED_DAYS)).alias("day_no", "day"))
+        .groupBy(*_SERIES)
+        .agg(
+            F.max("last_date").alias("last_date"),
+            F.sum(F.when(once, F.col("past_days"))).alias("past_days"),
+            F.flatten(F.collect_list(F.when(once, F.col("recent.age")))).alias("ages"),
             F.avg(usual).alias("usual_energy"),
             F.avg(day).alias("recent_energy"),
             F.median(change).alias("own_change"),
@@ -51,6 +86,21 @@ def _own_changes(readings: DataFrame, recent_days: int) -> DataFrame:
     )
 
 
+def _with_silence(series: DataFrame, recent_days: int) -> DataFrame:
+    """Add the `due_days` on which the company has published, and the `silent_days` among them."""
+    is_alone = F.min(F.struct(*_SERIES)) == F.max(F.struct(*_SERIES))
+    published_days = F.size(F.collect_set("age"))
+    companies = (
+        series.select(*_SERIES, F.explode_outer("ages").alias("age"))
+        .groupBy("agent")
+        .agg(F.when(is_alone, recent_days).otherwise(published_days).alias("due_days"))
+    )
+    meters = series.groupBy("meter_id").agg(F.max(F.size("ages")).alias("days_anywhere"))
+    return attach(attach(series, companies, ["agent"]), meters, ["meter_id"]).withColumn(
+        "silent_days", F.col("due_days") - F.size("ages")
+    )
+
+
 def _voltage_levels(factors: DataFrame) -> DataFrame:
     return (
         usable_factors(factors)
@@ -62,6 +112,24 @@ def _voltage_levels(factors: DataFrame) -> DataFrame:
     )
 
 
+def _with_peers(series: DataFrame, min_peers: int) -> DataFrame:
+    """Add the median change and the spread of the series' peers, or failing these, the market's."""
+    compared = series.where("status = 'compared'")
+    enough = F.count("own_change") >= min_peers
+    quartiles = F.when(enough, F.percentile_approx("own_change", [0.25, 0.5, 0.75]))
+    market = F.lit(compared.agg(quartiles).first()[0]).cast("array<double>")
+    groups = compared.groupBy(*_PEERS).agg(quartiles.alias("quartiles"))
+    quartile = F.coalesce("quartiles", market)
+    against = F.when(F.col("quartiles").isNotNull(), "peers").when(market.isNotNull(), "market")
+    return attach(series, groups, _PEERS, "left").withColumns(
+        {
+            "compared_with": against.otherwise("own past only"),
+            "peer_change": F.zeroifnull(quartile[1]),
+            "spread": F.greatest((quartile[2] - quartile[0]) / _QUARTILE_SPAN, F.lit(_MIN_SPREAD)),
+        }
+    )
+
+
 def _ranked(candidates: DataFrame) -> DataFrame:
     """Add the `place` by descending score. Only the few distinct scores pass through one task."""
     at_or_above = F.sum("count").over(Window.orderBy(F.desc("score")))
@@ -77,46 +145,65 @@ def abnormal_meters(
     readings: DataFrame,
     factors: DataFrame,
     version: str = FINAL_VERSION,
+    last_day: str | None = None,
     recent_days: int = 14,
+    min_past_days: int = 14,
+    min_peers: int = 5,
     min_change: float = 0.15,
     min_persistence: float = 0.8,
 ) -> DataFrame:
-    """Rank every series with enough history, and mark the candidates for a field inspection.
+    """Rank every series that has a value, and mark the candidates for a field inspection.
+
+    The `recent_days` end on `last_day`, by default the market's last full one. A series' peers
+    have its voltage level and flow; their median change stands for the season and the economy.
+    With fewer than `min_peers` it is the market's, as `compared_with` tells. `persistence` is the
+    share of the recent days that are silent, or lie at least `min_change` beyond it on the same
+    side. `score` is the departure in units of the peers' spread, times that share, so a single odd
+    day scores nothing. Equal scores share a `place`. The `status` is the first that applies of:
+
+    - ``short_history``: it has values on fewer than `min_past_days` earlier days.
+    - ``unpublished``: its whole company has readings for less than half of the recent days.
+    - ``moved``: it is silent, but the meter reports under another company or flow.
+    - ``silent``: it has no value on at least `min_persistence` of the days. It counts as stopped.
+    - ``compared``: any other.
 
-    A series' peers are those with the same voltage level and flow; their median change stands for
-    the season and the economy. `persistence` is the share of recent days that lie at least
-    `min_change` beyond it, on the same side. `score` is the departure in units of the peers'
-    spread, times that share, so a single odd day scores nothing. Equal scores share a `place`.
+    The first three are not judged, and have score 0.
     """
     in_version = F.col("version") == version
+    readings = readings.where(in_version)
+    end = F.lit(last_day or _last_full_day(readings)).cast("date")
     series = materialize(
-        _own_changes(readings.where(in_version), recent_days).join(
+        _own_changes(readings, end, recent_days).join(
             _voltage_levels(factors.where(in_version)), ["agent", "meter_id"], "left"
         ),
         "own-changes",
     )
-    quartiles = F.percentile_approx("own_change", [0.25, 0.5, 0.75])
-    quartile = F.col("quartiles")
-    spread = (quartile[2] - quartile[0]) / _QUARTILE_SPAN
-    peers = (
-        series.groupBy(*_PEERS)
-        .agg(F.when(F.count("*") >= _MIN_PEERS, quartiles).alias("quartiles"))
-        .select(
-            *_PEERS,
-            F.zeroifnull(quartile[1]).alias("peer_change"),
-            F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"),
-        )
+    is_silent = F.col("silent_days") >= min_persistence * F.col("due_days")
+    status = (
+        F.when(F.col("past_days") < min_past_days, "short_history")
+        .when(2 * F.col("due_days") < recent_days, "unpublished")
+        .when(is_silent & (2 * F.col("days_anywhere") >= recent_days), "moved")
+        .when(is_silent, "silent")
+        .otherwise("compared")
     )
+    series = materialize(_with_silence(series, recent_days).withColumn("status", status), "series")
 
+    own_change = F.when(F.col("status") == "silent", _STOPPED).otherwise(F.col("own_change"))
     departure = F.col("own_change") - F.col("peer_change")
     departing_days = F.filter(
         "daily_changes",
         lambda change: (change - F.col("peer_change")) * F.signum(departure) >= min_change,
     )
-    scored = (
-        attach(series, peers, _PEERS)
-        .withColumn("persistence", F.size(departing_days) / recent_days)
-        .withColumn("score", F.round(F.abs(departure) / F.col("spread") * F.col("persistence"), 2))
-        .withColumn("inspect", F.col("persistence") >= min_persistence)
+    persistence = F.when(
+        F.col("status").isin("silent", "compared"),
+        (F.size(departing_days) + F.col("silent_days")) / F.col("due_days"),
+    )
+    score = F.round(F.abs(departure) / F.col("spread") * F.col("persistence"), 2)
+    return _ranked(
+        _with_peers(series, min_peers)
+        .withColumn("own_change", own_change)
+        .withColumn("persistence", persistence)
+        .withColumn("score", F.zeroifnull(score))
+        .withColumn("inspect", F.zeroifnull("persistence") >= min_persistence)
+        .drop("ages", "daily_changes", "days_anywhere", "due_days", "quartiles", "spread")
     )
-    return _ranked(scored.drop("daily_changes", "spread"))

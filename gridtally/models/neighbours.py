@@ -6,7 +6,6 @@ make up for neighbours that a split has separated. The work grows as n log n. Th
 true ones, but a meter's very nearest neighbour may be missed.
 """
 
-import math
 import sys
 from functools import reduce
 
@@ -22,7 +21,6 @@ from gridtally.storage import materialize
 # The tasks get this module's functions with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEAF_SIZE = 2048
 _MAX_PIVOTS = 256
 # Cells come out uneven, so a split aims at this fraction of the leaf size.
 _LEAF_FILL = 0.3
@@ -82,19 +80,14 @@ def _split(points: DataFrame, leaf_size: int) -> DataFrame:
     )
 
 
-def _leaves(shapes: DataFrame, leaf_size: int) -> DataFrame:
-    """Each shape once per tree, in a `cell` of at most `leaf_size` shapes."""
-    # One cell is searched exactly. Every halving of the data beyond that calls for more trees.
-    halvings = math.log2(max(shapes.count() / leaf_size, 1))
-    trees = 2 + math.ceil(halvings / 2) if halvings else 1
+def _leaves(shapes: DataFrame, trees: int, leaf_size: int) -> DataFrame:
+    """Each shape once per tree, in a `cell` of at most `leaf_size` shapes. Roots always split."""
     points = shapes.selectExpr(*_POINT, f"explode(sequence(1L, {trees}L)) AS cell")
-    if trees == 1:
-        return points
-
     leaves = []
     while True:
         sizes = points.groupBy("cell").agg(F.count("*").alias("size"))
-        oversized = materialize(sizes.where(F.col("size") > leaf_size), "oversized-cells")
+        too_large = F.col("size") > (leaf_size if leaves else 0)
+        oversized = materialize(sizes.where(too_large), "oversized-cells")
         if oversized.isEmpty():
             return reduce(DataFrame.unionByName, leaves, points)
         leaves.append(attach(points, oversized, ["cell"], "left_anti"))
@@ -145,14 +138,20 @@ def _search(points: pa.Table, reserve: pa.Table, places: int) -> pa.Table:
     )
 
 
-def similar_meters(shapes: DataFrame, places: int = 5, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """For each shape, the nearest shapes of other meters, under any company, by `place`."""
+def similar_meters(
+    shapes: DataFrame, places: int = 5, trees: int = 8, leaf_size: int = 128
+) -> DataFrame:
+    """For each shape, the nearest shapes of other meters, under any company, by `place`.
+
+    The search is the same at every size: a shape is compared with the at most `leaf_size` others
+    in its cell of each of the `trees`. More of either finds nearer shapes, at proportional cost.
+    """
     reserve = _reserve(shapes, places)
     meter = ["agent", "meter_id"]
     other = ["similar_agent", "similar_meter_id"]
     by_distance = Window.partitionBy(*meter).orderBy("distance", *other)
     return (
-        _leaves(shapes, leaf_size)
+        _leaves(shapes, trees, leaf_size)
         .groupBy("cell")
         .applyInArrow(lambda points: _search(points, reserve, places), _PAIR_SCHEMA)
         # A meter has only a few pairs per tree, so one shuffle serves both steps below.

@@ -6,12 +6,16 @@ from gridtally.jobs.segments import segment_meters
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.models import forecast, inspection, neighbours, revision, voltage
 from gridtally.models.shapes import load_shapes
+from gridtally.schema import FINAL_VERSION
 from gridtally.sources.tables import loss_factors, meter_readings, readings_and_factors
 
 
-def similar_meters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every meter, five others with a similar load shape that could stand in for it."""
-    return neighbours.similar_meters(load_shapes(meter_readings(spark, data_dir)))
+def similar_meters(
+    spark: SparkSession, data_dir: str, places: int = 5, trees: int = 8, leaf_size: int = 128
+) -> DataFrame:
+    """For every meter, a few others with a similar load shape that could stand in for it."""
+    shapes = load_shapes(meter_readings(spark, data_dir))
+    return neighbours.similar_meters(shapes, places, trees, leaf_size)
 
 
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,17 +24,17 @@ def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_consumption_forecast(
-    spark: SparkSession, data_dir: str, first_day: str = "2024-02-23"
+    spark: SparkSession, data_dir: str, first_day: str = "2024-02-23", version: str = FINAL_VERSION
 ) -> DataFrame:
     """Every meter's daily energy for the week from `first_day` on."""
-    return forecast.daily_consumption_forecast(meter_readings(spark, data_dir), first_day)
+    return forecast.daily_consumption_forecast(meter_readings(spark, data_dir), first_day, version)
 
 
 def hourly_demand_forecast(
-    spark: SparkSession, data_dir: str, first_day: str = "2024-02-23"
+    spark: SparkSession, data_dir: str, first_day: str = "2024-02-23", version: str = FINAL_VERSION
 ) -> DataFrame:
     """Every company's hourly import for the week from `first_day` on."""
-    return forecast.hourly_demand_forecast(meter_readings(spark, data_dir), first_day)
+    return forecast.hourly_demand_forecast(meter_readings(spark, data_dir), first_day, version)
 
 
 def revision_risk(spark: SparkSession, data_dir: str, period: str = "2024-02") -> DataFrame:
@@ -43,6 +47,8 @@ def voltage_level_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return voltage.voltage_level_imputation(loss_factors(spark, data_dir))
 
 
-def abnormal_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_meters(
+    spark: SparkSession, data_dir: str, version: str = FINAL_VERSION, last_day: str | None = None
+) -> DataFrame:
     """The meters ranked as candidates for a field inspection."""
-    return inspection.abnormal_meters(*readings_and_factors(spark, data_dir))
+    return inspection.abnormal_meters(*readings_and_factors(spark, data_dir), version, last_day)

@@ -1,6 +1,7 @@
 """Learned and approximate results, against brute force or against held-out data."""
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -87,10 +88,18 @@ def neighbour_ratios(points: pd.DataFrame, found: pd.DataFrame) -> np.ndarray:
     return np.array(ratios)
 
 
-def test_a_small_market_gets_its_truly_nearest_meters(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_nearly_all_similar_meters_are_close_to_the_best(spark, market_dir, scale):
+    data_dir = str(Path(market_dir).with_name(scale))
     points = exact("FROM t", "load_shapes", data_dir)
     ratios = neighbour_ratios(points, local(estimates.similar_meters(spark, data_dir)))
-    assert ratios == pytest.approx(1)
+    assert (ratios <= 1.2).mean() >= 0.99
+
+
+def test_a_cell_that_holds_the_market_gives_the_truly_nearest_meters(spark, data_dir):
+    points = exact("FROM t", "load_shapes", data_dir)
+    found = estimates.similar_meters(spark, data_dir, trees=1, leaf_size=2048)
+    assert neighbour_ratios(points, local(found)) == pytest.approx(1)
 
 
 def test_split_cells_still_give_near_meters_when_a_third_are_copies(frames):
@@ -182,6 +191,24 @@ def test_later_readings_do_not_change_a_forecast(spark, market_dir, model):
     )
 
 
+def dated_reading(when: date, code: str, hours, **other) -> dict:
+    return reading(f"{when:%m%d}", code, "I", hours, period=f"{when:%Y-%m}", **other)
+
+
+@pytest.mark.parametrize(
+    "model, hours",
+    [(forecast.daily_consumption_forecast, 24), (forecast.hourly_demand_forecast, 1)],
+)
+def test_days_of_a_year_ago_still_shape_a_forecast(frames, model, hours):
+    # The meter has not reported on a Sunday for a year, and used to have half its load then.
+    past = [FIRST_DAY - timedelta(days=age) for age in range(1, 420)]
+    readings = [dated_reading(day, "a", 2.0) for day in past if day.weekday() != 6]
+    readings += [dated_reading(day, "a", 1.0) for day in past[365:] if day.weekday() == 6]
+    found = model(frames.readings(readings), str(FIRST_DAY)).collect()
+    by_kind = {(row.forecast_date.weekday() == 6, row.forecast) for row in found}
+    assert by_kind == {(False, 2.0 * hours), (True, 1.0 * hours)}
+
+
 def test_revised_days_outrank_unrevised_ones(spark, market_dir):
     truth = exact(
         "SELECT agent, period, meter_id, flow, reading_date, "
@@ -236,24 +263,46 @@ def test_a_meter_does_not_vote_on_its_own_level(frames):
 
 def test_only_a_lasting_departure_from_past_and_peers_calls_for_inspection(frames):
     rng = np.random.default_rng(1)
-    # From the 40th day on, the season lifts all meters by 30%.
+    # Each meter's own change by day, or None without a reading.
     changes = {
         "tampered": lambda day: 0.5 if day >= 40 else 1,
+        "dropped with gaps": lambda day: 0.3 if day >= 35 else 1,
+        "dark": lambda day: None if day >= 35 else 1,
+        "steady with gaps": lambda day: 1,
         "one odd day": lambda day: 9 if day == 55 else 1,
+        "short outage": lambda day: None if day >= 57 else 1,
+        "new": lambda day: 1 if day >= 50 else None,
+        "sold": lambda day: 1,
+        "without peers": lambda day: 1,
         **{f"normal {number}": lambda day: 1 for number in range(8)},
     }
-    readings = []
+    readings = [dated_reading(date(2022, 1, 1), "normal 0", 1.0)]
     for day in range(60):
         when = date(2021, 5, 1) + timedelta(days=day)
+        # From the 40th day on, the season lifts all meters by 30%.
         level = (1.3 if day >= 40 else 1) * (0.4 if when.weekday() == 6 else 1)
         for code, change in changes.items():
-            hours = level * change(day) * rng.normal(1, 0.1, len(HOURS))
-            readings.append(reading(f"{when:%m%d}", code, "I", list(hours), period=f"{when:%Y-%m}"))
-    factors = frames.factors(factor("0501", code, 1.1) for code in changes)
+            if change(day) is not None:
+                hours = list(level * change(day) * rng.normal(1, 0.1, len(HOURS)))
+                present = 12 + day % 12 if "gaps" in code and day >= 35 else len(HOURS)
+                agent = "BUYER" if code == "sold" and day >= 40 else "DEMO"
+                readings.append(dated_reading(when, code, hours[:present], agent=agent))
+    with_level = changes.keys() - {"without peers"}
+    factors = frames.factors(factor("0501", code, 1.1) for code in with_level)
 
     ranked = local(inspection.abnormal_meters(frames.readings(readings), factors))
 
-    assert len(ranked) == len(changes)
-    assert list(ranked.meter_id[ranked.inspect]) == list(ranked.meter_id[ranked.place == 1])
-    assert list(ranked.meter_id[ranked.inspect]) == ["tampered"]
+    assert len(ranked) == len(changes) + 1
+    flagged = ranked[ranked.inspect].set_index("place").meter_id.to_dict()
+    assert flagged == {1: "dark", 2: "dropped with gaps", 3: "tampered"}
     assert (ranked.place == ranked.score.rank(method="min", ascending=False)).all()
+    assert_same_rows(
+        ranked[ranked.status != "compared"][["meter_id", "status"]].itertuples(False),
+        [
+            ("dark", "silent"),
+            ("new", "short_history"),
+            ("sold", "moved"),
+            ("sold", "short_history"),
+        ],
+    )
+    assert ranked.compared_with[ranked.meter_id == "without peers"].item() == "market"
