@@ -57,13 +57,8 @@ def unpivot_hours(**templates: str) -> Column:
 
 
 def rounded(energy: str) -> str:
-    """SQL for an energy at three decimals, halves away from zero.
-
-    Spark's ``round`` builds a BigDecimal for every value, which is too slow for hourly data.
-    ``rint`` alone would take halves to the even side, so the scale is a hair above 1000. Adding
-    zero turns a negative zero into a plain one.
-    """
-    return f"(rint({energy} * 1000.0000000000003D) / 1000 + 0D)"
+    """SQL for an energy at three decimals, halves away from zero."""
+    return f"round({energy}, 3)"
 
 
 def divide_by_factor(energy: Column | str, factor: Column | str) -> Column:

@@ -49,8 +49,8 @@ def factor_rule() -> dict[str, Column]:
     }
 
 
-def adjust(totals: DataFrame, meter_factors: DataFrame) -> DataFrame:
-    """Add `factor_status`, `divisor` and `energy_or` to a few rows of totals per series.
+def with_factor_status(totals: DataFrame, meter_factors: DataFrame) -> DataFrame:
+    """Add `factor_status` and `divisor` to a few rows of totals per series.
 
     `totals` must still hold the rows without a flow. They make a meter eligible for its factor,
     and only then are left out.
@@ -60,10 +60,15 @@ def adjust(totals: DataFrame, meter_factors: DataFrame) -> DataFrame:
         with_flow(totals.withColumn("eligible", eligible))
         .join(meter_factors, METER, "left")
         .withColumns(factor_rule())
-        .withColumn("energy_or", energy.divide_by_factor("energy_stn", "divisor"))
     )
 
 
+def adjust(totals: DataFrame, meter_factors: DataFrame) -> DataFrame:
+    """`with_factor_status`, and the `energy_or` of each total `energy_stn`."""
+    energy_or = energy.divide_by_factor("energy_stn", "divisor")
+    return with_factor_status(totals, meter_factors).withColumn("energy_or", energy_or)
+
+
 def adjust_facts(facts: DataFrame) -> DataFrame:
     """`adjust` for totals and factors that stand in one table, which saves the join.
 
@@ -120,6 +125,15 @@ def daily_report(readings: DataFrame, factors: DataFrame) -> DataFrame:
     return daily_rows(report_calendar(readings, factors))
 
 
+def both_reports(daily: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The two reports as one table, told apart by `report`. Monthly rows have no date."""
+    return (
+        daily.withColumn("report", F.lit("daily"))
+        .unionByName(monthly.withColumn("report", F.lit("monthly")), allowMissingColumns=True)
+        .select("report", *SERIES_DAY, *REPORT_VALUES)
+    )
+
+
 def meter_divisors(readings: DataFrame, factors: DataFrame) -> DataFrame:
     """The `factor_status` and `divisor` of every meter that has a usable reading."""
     return (

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import dates, energy
-from gridtally.operators.consumption import meter_divisors
+from gridtally.operators.consumption import with_factor_status
+from gridtally.operators.factors import factor_per_meter
 from gridtally.operators.joins import attach
 from gridtally.operators.readings import hour_values, usable_readings
 from gridtally.schema import FINAL_VERSION, HOURS, IMPORT_FLOW, METER, SCOPE, SERIES, SERIES_DAY
@@ -17,29 +18,25 @@ from gridtally.storage import materialize
 def hourly_load_curve(readings: DataFrame, factors: DataFrame) -> DataFrame:
     """Each scope's energy per flow and hour, published and adjusted, and the meters behind it."""
     curve = [*SCOPE, "flow", "reading_date"]
+    days = usable_readings(readings).groupBy(*SERIES_DAY).agg(*energy.each_hour("sum({hour})"))
     return (
-        hour_values(readings)
-        .join(meter_divisors(readings, factors), METER)
-        .groupBy(*curve, F.col("divisor").isNull().alias("unadjusted"))
+        with_factor_status(days, factor_per_meter(factors))
+        .groupBy(*curve)
         .agg(
-            *energy.each_hour("sum({hour})", "stn_"),
-            *energy.each_hour("sum({hour} / divisor)", "or_"),
+            *energy.each_hour("zeroifnull(sum({hour}))", "stn_"),
+            *energy.each_hour("zeroifnull(sum({hour} / divisor))", "or_"),
             *energy.each_hour("count({hour})", "meters_"),
+            *energy.each_hour("count({hour}, divisor)", "adjusted_"),
         )
         .select(
             *curve,
-            "unadjusted",
             energy.unpivot_hours(
-                energy_stn="stn_{hour}", energy_or="or_{hour}", meters="meters_{hour}"
+                energy_stn="stn_{hour}",
+                energy_or="or_{hour}",
+                meters="meters_{hour}",
+                unadjusted_meters="meters_{hour} - adjusted_{hour}",
             ),
         )
-        .groupBy(*curve, "hour_no")
-        .agg(
-            F.zeroifnull(F.sum("energy_stn")).alias("energy_stn"),
-            F.zeroifnull(F.sum("energy_or")).alias("energy_or"),
-            F.sum("meters").alias("meters"),
-            F.expr("sum(IF(unadjusted, meters, 0))").alias("unadjusted_meters"),
-        )
     )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.energy import meter_id
-from gridtally.operators.joins import with_repeated_key
 from gridtally.schema import ATTRIBUTES, SCOPE, SPELLING
 
 
@@ -134,15 +133,18 @@ def factor_conflicts(factors: DataFrame) -> DataFrame:
     """The meters that one snapshot lists more than once, and how far their rows disagree."""
     listed_meter = [*SCOPE, "serial", "meter_id"]
     return (
-        with_repeated_key(usable_factors(factors), listed_meter)
+        usable_factors(factors)
+        .groupBy(*listed_meter, "meter_code", *ATTRIBUTES)
+        .count()
         .groupBy(*listed_meter)
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("count").alias("row_count"),
             F.count_distinct("meter_code").alias("spellings"),
             F.count_distinct(_attributes()).alias("variants"),
             F.min("loss_factor").alias("least_factor"),
             F.max("loss_factor").alias("greatest_factor"),
         )
+        .where("row_count > 1")
     )
 
 

@@ -1,15 +1,16 @@
 """Joins between a large table and something derived from it, built to bear a dominant key."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.storage import materialize
+from gridtally.functions import pushdown
 
-# The most keys that `restriction` broadcasts, and the most values that it puts into one filter.
+# The most keys that `restriction` broadcasts.
 MAX_LISTED_KEYS = 100_000
-_MAX_FILTER_VALUES = 1_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -31,25 +32,24 @@ def restriction(
 ) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows matching a row of `wanted`. Null matches nothing.
 
-    Up to `max_listed` keys become filters, so that scans skip other folders and row groups.
-    More than that are left to a shuffled semi-join.
+    Filters on the keys, and on a `path` that spells them, let scans skip other folders and row
+    groups. Up to `max_listed` keys are then broadcast, and more are left to a shuffled semi-join.
     """
     keys = wanted.columns
     wanted = wanted.dropna().distinct()
     listed = wanted.limit(max_listed + 1).toArrow()
     if listed.num_rows > max_listed:
-        return lambda rows: attach(rows, wanted, keys, "left_semi")
+        bounds = wanted.agg(*(F.struct(F.min(key), F.max(key)) for key in keys)).first()
+        ranges = (F.col(key).between(*own) for key, own in zip(keys, bounds))
+        in_range = reduce(operator.and_, ranges)
+        return lambda rows: attach(rows.where(in_range), wanted, keys, "left_semi")
 
-    candidate = F.lit(True)
-    for key in keys:
-        values = listed[key].unique()
-        if len(values) <= _MAX_FILTER_VALUES:
-            candidate &= F.col(key).isin(values.to_pylist())
+    filters = [pushdown.among(key, listed[key].unique().to_pylist()) for key in keys]
     few = F.broadcast(wanted.sparkSession.createDataFrame(listed, wanted.schema))
-    return lambda rows: rows.where(candidate).join(few, keys, "left_semi").select(rows["*"])
 
+    def keep(rows: DataFrame) -> DataFrame:
+        by_path = [pushdown.in_folders(listed.to_pylist())] if "path" in rows.columns else []
+        candidates = rows.where(reduce(operator.and_, by_path + filters))
+        return candidates.join(few, keys, "left_semi").select(rows["*"])
 
-def with_repeated_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the rows whose key occurs more than once. Few such keys are broadcast to the scan."""
-    repeated = rows.groupBy(*keys).count().where("count > 1").select(*keys)
-    return attach(rows, materialize(repeated, "repeated-keys"), keys, "left_semi")
+    return keep

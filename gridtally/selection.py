@@ -1,15 +1,13 @@
 """Narrow a job to some companies, months, versions or file families."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A longer chain of alternatives would cost more than the row groups that it skips.
-_MAX_PATH_FILTERS = 50
+from gridtally.functions import pushdown
 
 
 class NoFilesError(ValueError):
@@ -44,10 +42,13 @@ class Selection:
         """Keep the selected rows."""
         for column, values in self.wanted().items():
             rows = rows.where(F.col(column).isin(list(values)))
-        if 0 < len(self.agents or ()) <= _MAX_PATH_FILTERS and "path" in rows.columns:
-            # Says the same as the filter on agent, in a form that reaches the Parquet scan.
-            folders = [F.col("path").startswith(f"{agent}/") for agent in self.agents]
-            rows = rows.where(reduce(operator.or_, folders))
+        if "path" in rows.columns:
+            # These say the same as the filters above, in a form that reaches the Parquet scan.
+            parts = {name: kept for name, kept in self.wanted().items() if name != "version"}
+            keys = (dict(zip(parts, values)) for values in product(*parts.values()))
+            rows = rows.where(pushdown.in_folders(keys))
+            if self.versions is not None:
+                rows = rows.where(pushdown.in_versions(self.versions))
         return rows
 
     def require(self, files: DataFrame) -> None:

@@ -74,9 +74,6 @@ def test_numbers_have_a_decimal_point_and_nothing_else(spark):
     assert evaluate(spark, cells.all_numbers(["x", "x"]), expected) == expected
 
 
-def test_fast_rounding_agrees_with_decimal_rounding(spark):
-    # Every fifth decimal in two ranges, which takes in all their halves.
-    values = spark.range(-100_000, 100_000).selectExpr(
-        "explode(array(id / 1e5, (id + 1e10) / 1e5)) AS x"
-    )
-    assert values.where(f"{energy.rounded('x')} != round(x, 3)").isEmpty()
+def test_rounding_takes_halves_and_only_halves_away_from_zero(spark):
+    expected = {2.0005: 2.001, -2.0005: -2.001, 2.0004999999999997: 2.0, 5e12: 5e12, -1e-4: 0.0}
+    assert evaluate(spark, F.expr(energy.rounded("x")), expected) == expected

@@ -5,11 +5,12 @@ import re
 
 import pytest
 
-from gridtally.operators import consumption, outages, trading
+from gridtally.operators import consumption, outages, screening, trading
 from gridtally.operators.joins import restriction
 from gridtally.plans.registry import QUERIES
 from gridtally.selection import Selection
 from gridtally.sources.publications import PublicationTables
+from gridtally.sources.tables import readings_and_factors
 from tests.builders import factor, reading
 from tests.comparing import assert_same_rows
 
@@ -35,6 +36,8 @@ def final_plan(settings):
         ("version_differences", 2),
         ("file_version_diff", 1),
         ("latest_factors", 1),
+        ("factor_conflicts", 1),
+        ("hourly_load_curve", 2),
         ("revised_hours", 1),
         ("missing_hour_runs", 1),
         ("stuck_meter_runs", 1),
@@ -56,13 +59,33 @@ def test_content_is_decoded_once(spark, market_dir, final_plan, name):
 
 
 def test_selections_reach_the_parquet_scans(spark, market_dir, final_plan):
-    files = PublicationTables(spark, market_dir).files(Selection(agents=["QOZ00"]))
-    assert "StringStartsWith(path,QOZ00/)" in final_plan(files)
+    source = PublicationTables(spark, market_dir)
+    plan = final_plan(source.files(Selection(["QOZ00"], ["2024-01"], families=["res"])))
+    assert "StringStartsWith(path,QOZ00/SIC/COMERCIA/2024-01/res)" in plan
+    plan = final_plan(source.files(Selection(None, ["2024-01"], ["TxF"], ["res"])))
+    assert "StringContains(path,/2024-01/res)" in plan and "StringEndsWith(path,.TxF)" in plan
+    assert "StringStartsWith(path," in final_plan(QUERIES["filter_period"](spark, market_dir))
     requested = final_plan(QUERIES["requested_reports"](spark, market_dir))
     assert len(re.findall(r"PushedFilters: \[[^\n]*In\(agent", requested)) == 2
     assert "meter_name" not in requested and "importer" not in requested
 
 
+def test_long_selections_are_still_pushed_down_and_exact(spark, market_dir, final_plan):
+    source = PublicationTables(spark, market_dir)
+    many = source.names(Selection(["QOZ00", *(f"QOZ{number}x" for number in range(300))]))
+    assert 0 < final_plan(many).count("StringStartsWith(path,QOZ") <= 50
+    assert_same_rows(many, source.names().where("agent = 'QOZ00'"))
+
+
+def test_the_report_reads_only_its_own_columns(spark, market_dir, final_plan):
+    plan = final_plan(screening.screened_facts(*readings_and_factors(spark, market_dir)))
+    assert not re.search("meter_name|importer|published_at", plan)
+
+
+def test_factor_conflicts_need_no_join(spark, market_dir, final_plan):
+    assert "Join" not in final_plan(QUERIES["factor_conflicts"](spark, market_dir))
+
+
 def test_top_meters_are_cut_before_the_shuffle(spark, market_dir, final_plan):
     plan = final_plan(QUERIES["top_meters"](spark, market_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
