@@ -4,14 +4,15 @@ import argparse
 import dataclasses
 import difflib
 import inspect
+import shlex
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally import storage
-from gridtally.jobs import backfill, consolidate, export, load, reports, requests
+from gridtally.jobs import audit, backfill, consolidate, delivery, export, load, reports, requests
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import catalog
 from gridtally.plans.registry import QUERIES
@@ -21,6 +22,12 @@ from gridtally.selection import NoFilesError, Selection
 from gridtally.sources import tables
 from gridtally.sources.publications import PublicationTables, PublicationTree
 
+_PLAIN_VALUE = str | int | float | None
+
+
+class _CommandError(Exception):
+    """A command could not do all that was asked. The message is for the user."""
+
 
 def _selection(options: argparse.Namespace) -> Selection:
     return Selection(options.agent, options.period, options.version)
@@ -34,6 +41,11 @@ def _source(
     return PublicationTables(spark, options.tables)
 
 
+def _report_inputs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    inputs = dataclasses.replace(_selection(options), families=[READINGS_FAMILY, FACTORS_FAMILY])
+    return _source(spark, options).files(inputs)
+
+
 def _present(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -44,17 +56,14 @@ def _present(result: DataFrame, options: argparse.Namespace) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the daily and monthly consumption reports from published files."""
     selection, warehouse = _selection(options), Warehouse(spark, options.warehouse)
-    inputs = dataclasses.replace(selection, families=[READINGS_FAMILY, FACTORS_FAMILY])
-    files = _source(spark, options).files(inputs)
+    files = _report_inputs(spark, options)
     dataclasses.replace(selection, families=[READINGS_FAMILY]).require(files)
     daily, monthly = reports.report_from_files(files, warehouse)
     unadjusted = selection.apply(warehouse.scopes_without_factors.read()).count()
     refused = selection.apply(warehouse.rejected_records.read()).count()
     print(f"Stored the reports. Scopes without factors: {unadjusted}. Refused records: {refused}.")
     if options.export:
-        count = export.write_reports(
-            selection.apply(daily), selection.apply(monthly), options.export
-        )
+        count = export.write_reports(daily, monthly, options.export)
         print(f"Files written to {options.export}: {count}.")
 
 
@@ -71,18 +80,21 @@ def _consolidate(spark: SparkSession, options: argparse.Namespace) -> None:
     selection = dataclasses.replace(_selection(options), families=options.family)
     files = _source(spark, options).files(selection)
     selection.require(files)
-    for family, table in consolidate.consolidate(files, warehouse).items():
+    stored = consolidate.consolidate(files, warehouse)
+    typed = consolidate.update_typed(files, stored, warehouse, create=options.typed)
+    for family, table in (typed if options.typed else stored).items():
         print(f"Stored {family} in {table.path}.")
         if options.export:
-            export.write_family(_selection(options).apply(table.read()), family, options.export)
+            export.write_family(table.read(), family, options.export)
+    faults = selection.apply(warehouse.unstored_families.read()).select("family", "reason")
+    if unstored := [f"{family}: {reason}" for family, reason in faults.distinct().collect()]:
+        raise _CommandError("\n".join(["These families were not stored.", *unstored]))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load reading and loss-factor files into typed tables."""
     warehouse = Warehouse(spark, options.warehouse)
-    files = _source(spark, options).files(_selection(options))
-    load.load_readings(files, warehouse)
-    load.load_factors(files, warehouse)
+    load.load_files(_report_inputs(spark, options), warehouse)
     print(f"Stored {warehouse.readings.path} and {warehouse.factors.path}.")
 
 
@@ -94,24 +106,53 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Recompute the monthly report of the scopes that got loaded rows since a given time."""
-    warehouse = Warehouse(spark, options.warehouse)
-    loaded = warehouse.readings.read(), warehouse.factors.read()
-    scopes = reports.refresh_monthly(*loaded, str(options.since), warehouse)
+    """Recompute both reports of the scopes whose files were loaded since their last reports."""
+    since = options.since and str(options.since)
+    scopes = reports.refresh_loaded(Warehouse(spark, options.warehouse), since)
     print(f"Refreshed scopes: {scopes.count()}.")
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Account for every published reading, and fail if the stored reports disagree with them."""
+    warehouse = Warehouse(spark, options.warehouse)
+    _present(audit.audit_reports(_report_inputs(spark, options), warehouse).sort(*SCOPE), options)
+    table = warehouse.report_disagreements
+    if count := _selection(options).apply(table.read()).count():
+        raise _CommandError(f"Scopes whose reports and files disagree: {count}. See {table.path}.")
+
+
 def _requests(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate and run a queue of job requests."""
     queue = spark.read.schema(tables.SCHEMAS["job_requests"]).parquet(options.queue)
-    files = _source(spark, options).files()
-    log = requests.run_requests(queue, files, Warehouse(spark, options.warehouse))
+    files, warehouse = _source(spark, options).files(), Warehouse(spark, options.warehouse)
+    if options.export:
+        number = warehouse.delivery_log.next_number()
+        delivery.deliver_requests(queue, files, warehouse, options.export)
+        log = warehouse.delivery_log.written_by(number)
+    else:
+        log = requests.run_requests(queue, files, warehouse)
     log.groupBy("status").count().sort("status").show()
 
 
+def _defaults(query: Callable) -> dict[str, object]:
+    """The parameters of a query that can be set from text, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {one.name: one.default for one in parameters if isinstance(one.default, _PLAIN_VALUE)}
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a folder of tables."""
-    _present(QUERIES[options.name](spark, options.tables), options)
+    query, arguments = QUERIES[options.name], {}
+    defaults = _defaults(query)
+    for name, separator, text in (setting.partition("=") for setting in options.set):
+        if name not in defaults or not separator:
+            known = ", ".join(f"{other}=..." for other in defaults) or "no parameter"
+            raise _CommandError(f"{options.name} takes {known}, not {name!r}.")
+        try:
+            arguments[name] = text if defaults[name] is None else type(defaults[name])(text)
+        except ValueError as error:
+            raise _CommandError(f"{name} must be a number such as {defaults[name]}.") from error
+    _present(query(spark, options.tables, **arguments), options)
 
 
 def _query_name(name: str) -> str:
@@ -154,18 +195,25 @@ def _parser() -> argparse.ArgumentParser:
 
     command("report", _report, source, scopes, stored, delivered)
     command("summary", _summary, source, scopes, families, shown)
-    command("consolidate", _consolidate, source, scopes, families, stored, delivered)
+    stacking = command("consolidate", _consolidate, source, scopes, families, stored, delivered)
+    stacking.add_argument(
+        "--typed", action="store_true", help="from now on, also keep a table with typed columns"
+    )
     command("load", _load, source, scopes, stored)
     command("backfill", _backfill, stored)
     refresh = command("refresh", _refresh, stored)
     refresh.add_argument(
-        "--since", required=True, type=datetime.fromisoformat, help="earliest publication time"
+        "--since", type=datetime.fromisoformat, help="also all scopes published from this time on"
     )
-    queue = command("requests", _requests, source, stored)
+    command("audit", _audit, source, scopes, stored, shown)
+    queue = command("requests", _requests, source, stored, delivered)
     queue.add_argument("--queue", required=True, help="Parquet table of job requests")
     query = command("query", _query, shown)
     query.add_argument("name", type=_query_name, help="see the queries command")
     query.add_argument("--tables", required=True, help="folder of the input tables")
+    query.add_argument(
+        "--set", nargs="+", action="extend", default=[], metavar="NAME=VALUE", help="its parameters"
+    )
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
     return parser
 
@@ -176,6 +224,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.run is None:
         for name, query in QUERIES.items():
             print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+            if settings := [f"{key}={value}" for key, value in _defaults(query).items()]:
+                print(f"{'':34}--set {shlex.join(settings)}")
         return 0
 
     spark = build_session()
@@ -186,7 +236,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with storage.scratch_space(spark), default_settings(spark, JOB_SETTINGS):
             options.run(spark, options)
-    except NoFilesError as error:
+    except (NoFilesError, _CommandError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -32,14 +32,19 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"') & cell.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(cell)
 
 
-def split_cells(line: Column) -> Column:
+def _unless_empty(cell: Column) -> Column:
+    return F.when(cell != "", cell)
+
+
+def split_cells(line: Column, bare_empty_is_null: bool = False) -> Column:
     """A line's cells, unquoted but not trimmed. Only lines with a quote need the pattern."""
-    quoted_cells = F.regexp_extract_all(
+    plain = F.split(line, SEPARATOR)
+    quoted = F.regexp_extract_all(
         F.concat(line, F.lit(SEPARATOR)), F.lit(rf"({_QUOTED}|[^{SEPARATOR}]*+){SEPARATOR}")
     )
-    return F.when(line.contains('"'), F.transform(quoted_cells, _unquote)).otherwise(
-        F.split(line, SEPARATOR)
-    )
+    if bare_empty_is_null:
+        plain, quoted = F.transform(plain, _unless_empty), F.transform(quoted, _unless_empty)
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
 def place(names: Column, name: Column) -> Column:

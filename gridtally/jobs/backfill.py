@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.jobs.reports import store_days, store_months
+from gridtally.jobs.reports import mark_reported, store_days, store_months
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import consumption
 from gridtally.operators.readings import usable_readings, with_flow
@@ -22,17 +22,21 @@ def backfill_steps(
     learns from that record alone what is left, and overwrites whatever was half written.
     """
     record = warehouse.finished_periods
-    finished = record.read()
+    finished, loads = record.read(), warehouse.loaded_files.next_number()
     attempt = (finished.agg(F.max("attempt")).first()[0] or 0) + 1
     periods = with_flow(usable_readings(readings)).select("period").distinct()
     for (period,) in periods.join(finished, "period", "left_anti").sort("period").toLocalIterator():
         in_period = F.col("period") == period
         inputs = readings.where(in_period), factors.where(in_period)
+        # The ledger adds the scopes whose files have lost all their rows.
+        loaded = warehouse.loaded_files.changes().where(in_period).select(*SCOPE)
         with cached(consumption.report_calendar(*inputs)) as calendar:
-            store_days(calendar, warehouse)
+            scopes = calendar.select(*SCOPE).union(loaded)
+            store_days(calendar, warehouse, scopes)
             yield period, "daily"
-            store_months(calendar, warehouse)
+            store_months(calendar, warehouse, scopes)
         entry = local_rows(warehouse.spark, [(period, attempt)], record.schema)
+        mark_reported(entry, loads, warehouse)
         record.upsert(entry, record.next_number())
         yield period, "monthly"
 

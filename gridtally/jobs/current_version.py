@@ -23,5 +23,6 @@ def merge_versions(calendar: DataFrame, warehouse: Warehouse) -> None:
     """
     table = warehouse.current_daily
     incoming = consumption.daily_rows(calendar, "version_published_at")
-    days = materialize(versions.superseding_days(table.read(), incoming), "superseding-days")
+    stored = table.within(calendar).read()
+    days = materialize(versions.superseding_days(stored, incoming), "superseding-days")
     table.replace(attach(incoming, days, days.columns, "left_semi"), covered=days.drop("version"))

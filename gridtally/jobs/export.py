@@ -1,6 +1,5 @@
 """Deliver reports and consolidations as named files, one per scope, in a folder per company."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +9,11 @@ from gridtally import storage
 from gridtally.functions.dates import month_start
 from gridtally.functions.names import output_name, quoted
 from gridtally.operators import consumption
-from gridtally.operators.joins import attach
 from gridtally.schema import DAILY_REPORT_PREFIX, MONTHLY_REPORT_PREFIX, REPORT_HEADERS, SCOPE
 from gridtally.sinks import sorted_files
 from gridtally.sinks.sorted_files import path_segment, text_cell
 
-_REPORT_ORDER = ["meter_id", "flow", "reading_date"]
+REPORT_ORDER = ["meter_id", "flow", "reading_date"]
 _REPORT_TYPES = {
     "meter_id": "string",
     "flow": "string",
@@ -25,30 +23,39 @@ _REPORT_TYPES = {
 }
 
 
-def _named(rows: DataFrame, prefix: str) -> DataFrame:
-    """Add the `report_name` of each row's scope, and its `file` in the company's folder.
+def _file(prefix: Column, *subfolders: Column) -> Column:
+    """The path of a scope's output, in the company's folder.
 
-    Folders that name no month could give the same report name, so each gets a subfolder.
+    Folders that name no month could give the same name to two scopes, so these get subfolders.
     """
-    subfolder = F.when(month_start().isNull(), path_segment("period"))
-    file_name = F.concat(path_segment("report_name"), F.lit(".csv"))
-    return rows.withColumn("report_name", output_name(F.lit(prefix))).withColumn(
-        "file", F.concat_ws("/", path_segment("agent"), subfolder, file_name)
-    )
+    apart = [F.when(month_start().isNull(), path_segment(name)) for name in ("period", "version")]
+    file_name = path_segment(F.concat(output_name(prefix), F.lit(".csv")))
+    return F.concat_ws("/", path_segment("agent"), *apart, *subfolders, file_name)
+
+
+def family_file(family: Column) -> Column:
+    """The path of a scope's consolidation. A family that is named like a report is kept apart."""
+    is_report_name = family.isin(MONTHLY_REPORT_PREFIX, DAILY_REPORT_PREFIX)
+    return _file(family, F.when(is_report_name, "families"))
+
+
+def file_stem() -> Column:
+    """The name of a `file`, without folder or extension."""
+    return F.expr("substring_index(left(file, length(file) - length('.csv')), '/', -1)")
 
 
-def _lines(rows: DataFrame, prefix: str, columns: list[str], order: list[str]) -> DataFrame:
+def _lines(
+    rows: DataFrame, scopes: DataFrame, file: Column, headers: dict[str, str], order: list[str]
+) -> DataFrame:
+    """A header for each of the scopes, and a line for each row. `headers` is by column."""
     types = dict(rows.dtypes)
     cells = [
         text_cell(F.col(quoted(column))) if types[column] == "string" else F.col(quoted(column))
-        for column in columns
+        for column in headers
     ]
-    lines = rows.select(*SCOPE, *order, sorted_files.line(cells).alias("line"))
-    return _named(lines, prefix).select("file", *order, "line")
-
-
-def _header(header_names: Iterable[str]) -> Column:
-    return sorted_files.line(text_cell(F.lit(name)) for name in header_names)
+    header = sorted_files.line_of_texts(F.lit(list(headers.values())))
+    data = rows.select(file.alias("file"), *order, sorted_files.line(cells).alias("line"))
+    return data.unionByName(scopes.select(file.alias("file"), header.alias("line")), True)
 
 
 @dataclass(frozen=True)
@@ -56,57 +63,73 @@ class _Report:
     prefix: str
     columns: list[str]
 
-    def lines(self, rows: DataFrame) -> DataFrame:
-        order = [column for column in _REPORT_ORDER if column in self.columns]
-        return _lines(rows, self.prefix, self.columns, order)
-
-    def header(self) -> Column:
-        return sorted_files.line(F.lit(REPORT_HEADERS[column]) for column in self.columns)
-
-    def owns_file(self) -> Column:
-        return F.substring_index("file", "/", -1).startswith(self.prefix)
+    def lines(self, rows: DataFrame, scopes: DataFrame) -> DataFrame:
+        order = [column for column in REPORT_ORDER if column in self.columns]
+        headers = {column: REPORT_HEADERS[column] for column in self.columns}
+        return _lines(rows, scopes, _file(F.lit(self.prefix)), headers, order)
 
     def cell(self, column: str) -> Column:
         if column not in self.columns:
             return F.lit(None)
-        return F.when(self.owns_file(), F.col("cells")[self.columns.index(column)])
+        owns_file = F.substring_index("file", "/", -1).startswith(self.prefix)
+        return F.when(owns_file, F.get("cells", self.columns.index(column)))
 
 
 _MONTHLY = _Report(MONTHLY_REPORT_PREFIX, ["meter_id", "flow", "energy_or", "energy_stn"])
 _DAILY = _Report(DAILY_REPORT_PREFIX, ["meter_id", "flow", "reading_date", "energy_or"])
 
 
+def report_files() -> Column:
+    """The paths of a scope's two report files."""
+    return F.array(*(_file(F.lit(report.prefix)) for report in (_MONTHLY, _DAILY)))
+
+
+def report_lines(daily: DataFrame, monthly: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The lines of both files of distinct `scopes`, to be sorted by `REPORT_ORDER`."""
+    return _DAILY.lines(daily, scopes).unionByName(_MONTHLY.lines(monthly, scopes), True)
+
+
+def report_values(is_data: Column) -> list[Column]:
+    """The typed values in the `cells` of a report `file`; null unless the line `is_data`."""
+    texts = {name: F.coalesce(_MONTHLY.cell(name), _DAILY.cell(name)) for name in _REPORT_TYPES}
+    return [F.when(is_data, texts[name]).cast(_REPORT_TYPES[name]).alias(name) for name in texts]
+
+
 def write_reports(daily: DataFrame, monthly: DataFrame, folder: str) -> int:
     """Write both files of every scope in the reports, in place of earlier ones, and count them."""
-    lines = _DAILY.lines(daily).unionByName(_MONTHLY.lines(monthly), allowMissingColumns=True)
-    header = F.when(_DAILY.owns_file(), _DAILY.header()).otherwise(_MONTHLY.header())
-    return sorted_files.write_sorted_files(lines, _REPORT_ORDER, header, folder)
+    lines = report_lines(daily, monthly, monthly.select(*SCOPE).distinct())
+    return sorted_files.count_files(sorted_files.write_sorted_files(lines, REPORT_ORDER, folder))
 
 
 def export_reports(readings: DataFrame, factors: DataFrame, folder: str) -> DataFrame:
-    """Compute and write both reports of loaded rows, and return the scopes that got files."""
+    """Compute and write both reports of loaded rows. Returns the files' sections and scopes."""
     calendar = storage.materialize(consumption.report_calendar(readings, factors), "calendar")
-    write_reports(consumption.daily_rows(calendar), consumption.monthly_rows(calendar), folder)
-    return calendar.select(*SCOPE).distinct()
-
-
-def read_reports(scopes: DataFrame, folder: str) -> DataFrame:
-    """Every data line of these scopes' report files, as a recipient would read it."""
-    pattern = f"{{{_MONTHLY.prefix},{_DAILY.prefix}}}_*.csv"
-    lines = sorted_files.read_sorted_files(
-        scopes.sparkSession, folder, pattern, len(_DAILY.columns)
+    scopes = calendar.select(*SCOPE).distinct()
+    daily, monthly = consumption.daily_rows(calendar), consumption.monthly_rows(calendar)
+    lines = report_lines(daily, monthly, scopes)
+    sections = sorted_files.write_sorted_files(lines, REPORT_ORDER, folder)
+    sorted_files.count_files(sections)
+    return sections.join(scopes.withColumn("file", F.explode(report_files())), "file")
+
+
+def read_reports(exported: DataFrame, folder: str) -> DataFrame:
+    """Every data line of the files that `export_reports` wrote, as a recipient would read it."""
+    return (
+        sorted_files.read_sorted_files(exported, folder)
+        .where("row_no > 0")
+        .select(
+            *SCOPE,
+            file_stem().alias("report_name"),
+            (F.col("row_no") - 1).alias("row_no"),
+            *report_values(F.lit(True)),
+        )
     )
-    files = _named(scopes, _MONTHLY.prefix).union(_named(scopes, _DAILY.prefix))
-    values = [
-        F.coalesce(_MONTHLY.cell(column), _DAILY.cell(column)).cast(kind).alias(column)
-        for column, kind in _REPORT_TYPES.items()
-    ]
-    return attach(lines, files, ["file"]).select(*SCOPE, "report_name", "row_no", *values)
 
 
 def write_family(table: DataFrame, family: str, folder: str) -> int:
     """Write one file per scope of a consolidated table, in the order published, and count them."""
-    columns = [column for column in table.columns if column not in SCOPE]
+    headers = {column: column for column in table.columns if column not in SCOPE}
     order = ["source_file", "row_in_file"]
-    lines = _lines(table, family, columns, order)
-    return sorted_files.write_sorted_files(lines, order, _header(columns), folder)
+    scopes = table.select(*SCOPE).distinct()
+    lines = _lines(table, scopes, family_file(F.lit(family)), headers, order)
+    return sorted_files.count_files(sorted_files.write_sorted_files(lines, order, folder))

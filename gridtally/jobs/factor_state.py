@@ -25,6 +25,5 @@ def apply_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def store_history(factors: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the spells of the companies and versions in `factors`, which must hold all months."""
-    table = warehouse.factor_history
-    table.replace(operators.factor_history(factors), covered=factors.select("agent", "version"))
-    return table.read()
+    covered = factors.select("agent", "version")
+    return warehouse.factor_history.replace(operators.factor_history(factors), covered).read()

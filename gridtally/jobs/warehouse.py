@@ -5,7 +5,7 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 from gridtally import storage
-from gridtally.schema import SPELLING
+from gridtally.schema import FILE, SPELLING
 from gridtally.sinks.keyed import KeyedTable
 from gridtally.sinks.partitioned import SCOPE_FOLDERS, PartitionedTable
 from gridtally.sources.tables import HOUR_COLUMNS
@@ -86,6 +86,15 @@ class Warehouse:
         f"{_SCOPE}, reason string, record string, copies bigint",
         _MONTH_FOLDERS,
     )
+    unstored_families = _table(
+        "quarantine/unstored_families", f"{_SCOPE}, family string, reason string", _MONTH_FOLDERS
+    )
+    report_disagreements = _table(
+        "report_disagreements",
+        f"{_SCOPE}, files_stn double, monthly_stn double, daily_stn double, monthly_or double, "
+        "daily_or double",
+        _MONTH_FOLDERS,
+    )
     scopes_without_factors = _table("scopes_without_factors", _SCOPE, _MONTH_FOLDERS)
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -101,10 +110,11 @@ class Warehouse:
         """The folder of the table with this name."""
         return f"{self.root}/{name}"
 
-    def family_path(self, family: str) -> str:
-        """The folder of a family's consolidated table."""
+    def family_path(self, family: str, typed: bool = False) -> str:
+        """The folder of a family's consolidated table, as text or with typed columns."""
+        parent = "typed_families" if typed else "families"
         # Spark takes a folder that starts with an underscore for a hidden one.
-        return self.path(f"families/{quote(family, safe='').replace('_', '%5F')}")
+        return self.path(f"{parent}/{quote(family, safe='').replace('_', '%5F')}")
 
     @property
     def factor_state(self) -> KeyedTable:
@@ -118,6 +128,30 @@ class Warehouse:
         schema = "period string, attempt int"
         return KeyedTable(self.spark, self.path("finished_periods"), schema, ["period"])
 
+    @property
+    def loaded_files(self) -> KeyedTable:
+        """The ledger of loaded files. Its upserts number the loads."""
+        schema = f"{_SCOPE}, family string, serial string, published_at timestamp_ntz"
+        return KeyedTable(self.spark, self.path("loaded_files"), schema, FILE)
+
+    @property
+    def reported_loads(self) -> KeyedTable:
+        """How many of the loads the stored reports of each period have taken in."""
+        schema = "period string, loads bigint"
+        return KeyedTable(self.spark, self.path("reported_loads"), schema, ["period"])
+
+    @property
+    def column_types(self) -> KeyedTable:
+        """The type of each column of a family's typed table; null while it has had no value."""
+        schema = "family string, stored_as string, stored_type string"
+        return KeyedTable(self.spark, self.path("column_types"), schema, ["family", "stored_as"])
+
+    @property
+    def delivery_log(self) -> KeyedTable:
+        """The last outcome of each request for files, with their paths in the export folder."""
+        schema = "request_id bigint, status string, files array<string>, error string"
+        return KeyedTable(self.spark, self.path("delivery_log"), schema, ["request_id"])
+
     @property
     def column_names(self) -> KeyedTable:
         """Which column of a family's consolidated table holds each header name."""

@@ -1,26 +1,25 @@
 """Queries that read the content of published files: loads, consolidations and profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridtally.jobs import consolidate, load, reports, requests
+from gridtally.jobs import audit, consolidate, delivery, load, reports, requests
 from gridtally.jobs.warehouse import Warehouse
-from gridtally.operators import consolidation, profiling
-from gridtally.operators.consumption import REPORT_VALUES
+from gridtally.operators import consolidation, consumption, profiling
 from gridtally.schema import (
     FACTOR_HEADERS,
     FACTORS_FAMILY,
     FINAL_VERSION,
+    PRELIMINARY_VERSION,
     READING_HEADERS,
     READINGS_FAMILY,
     SCOPE,
-    SERIES_DAY,
     TRADE_HEADERS,
     TRADES_FAMILY,
 )
 from gridtally.selection import EVERYTHING, Selection
 from gridtally.sources import delimited, tables
 from gridtally.sources.publications import PublicationTables
+from gridtally.storage import scratch_folder
 
 
 def _published(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -32,12 +31,14 @@ def consumption_report(
 ) -> DataFrame:
     """From published files to the stored daily and monthly reports, told apart by `report`."""
     files = _published(spark, data_dir, selection)
-    daily, monthly = reports.report_from_files(files, Warehouse.temporary(spark))
-    return (
-        daily.withColumn("report", F.lit("daily"))
-        .unionByName(monthly.withColumn("report", F.lit("monthly")), allowMissingColumns=True)
-        .select("report", *SERIES_DAY, *REPORT_VALUES)
-    )
+    return consumption.both_reports(*reports.report_from_files(files, Warehouse.temporary(spark)))
+
+
+def report_energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the reports, and account per scope for every reading record and all its energy."""
+    files, warehouse = _published(spark, data_dir), Warehouse.temporary(spark)
+    reports.report_from_files(files, warehouse)
+    return audit.audit_reports(files, warehouse)
 
 
 def run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,14 @@ def run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.run_requests(queue, _published(spark, data_dir), Warehouse.temporary(spark))
 
 
+def deliver_requested_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the named files of every good request, and return their lines as read back."""
+    queue, files = tables.job_requests(spark, data_dir), _published(spark, data_dir)
+    folder = scratch_folder(spark, "delivery")
+    delivered = delivery.deliver_requests(queue, files, Warehouse.temporary(spark), folder)
+    return delivery.read_delivered(delivered, folder)
+
+
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reading files as one stored, typed and dated table."""
     stored = load.load_readings(_published(spark, data_dir), Warehouse.temporary(spark))
@@ -82,7 +91,10 @@ def sink_consolidated(
 
 def consolidate_typed(spark: SparkSession, data_dir: str, family: str = TRADES_FAMILY) -> DataFrame:
     """One family's stored table, with each column in the narrowest type that holds its cells."""
-    return consolidation.with_inferred_types(sink_consolidated(spark, data_dir, family))
+    files = _published(spark, data_dir, Selection(families=[family]))
+    warehouse = Warehouse.temporary(spark)
+    consolidate.consolidate_family(files, family, warehouse, strict=False)
+    return consolidate.store_typed(family, files, warehouse).read()
 
 
 def consolidate_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +105,7 @@ def consolidate_all_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, data_dir: str, family: str = READINGS_FAMILY) -> DataFrame:
-    """One family's records under the union of its headers, without storing them."""
+    """One family's records under the union of its headers, with the overlong ones flagged."""
     return consolidation.stack_family(_published(spark, data_dir), family)
 
 
@@ -110,17 +122,17 @@ def row_in_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_family(spark: SparkSession, data_dir: str, version: str = FINAL_VERSION) -> DataFrame:
-    """The reading files of one version as text, each bound by its own header."""
+    """One version's reading files as text, each bound by its own header, or flagged overlong."""
     files = _published(spark, data_dir, Selection(families=[READINGS_FAMILY], versions=[version]))
     records = delimited.records(files, READING_HEADERS)
-    return records.select(*SCOPE, "serial", "row_in_file", *READING_HEADERS)
+    return records.select(*SCOPE, "serial", "row_in_file", *delimited.flagged(READING_HEADERS))
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five columns that matter in the loss-factor files, as text."""
+    """The five columns that matter in the loss-factor files, as text, or flagged overlong."""
     files = _published(spark, data_dir, Selection(families=[FACTORS_FAMILY]))
     records = delimited.records(files, FACTOR_HEADERS)
-    return records.select(*SCOPE, "serial", "row_in_file", *FACTOR_HEADERS)
+    return records.select(*SCOPE, "serial", "row_in_file", *delimited.flagged(FACTOR_HEADERS))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +145,9 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.infer_column_types(_published(spark, data_dir))
 
 
-def file_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records of each file changed from the preliminary to the final version."""
-    return profiling.file_version_diff(_published(spark, data_dir))
+def file_version_diff(
+    spark: SparkSession, data_dir: str, old: str = PRELIMINARY_VERSION, new: str = FINAL_VERSION
+) -> DataFrame:
+    """How many records of each file changed from one version to another."""
+    files = _published(spark, data_dir, Selection(versions=[old, new]))
+    return profiling.file_version_diff(files, old, new)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import demand, market, sketches, trading, trends
 from gridtally.operators.consumption import daily_report, monthly_report
+from gridtally.schema import FINAL_VERSION
 from gridtally.sources.tables import loss_factors, meter_readings, readings_and_factors
 
 
@@ -23,9 +24,11 @@ def coincident_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.coincident_peak(meter_readings(spark, data_dir))
 
 
-def typical_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def typical_day_profile(
+    spark: SparkSession, data_dir: str, version: str = FINAL_VERSION
+) -> DataFrame:
     """Every meter's typical weekday, Saturday and Sunday."""
-    return demand.typical_day_profile(meter_readings(spark, data_dir))
+    return demand.typical_day_profile(meter_readings(spark, data_dir), version)
 
 
 def losses_by_voltage_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +46,9 @@ def consumption_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.consumption_rollup(monthly_report(*readings_and_factors(spark, data_dir)))
 
 
-def top_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_meters(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """Every company's five largest meters."""
-    return market.top_meters(monthly_report(*readings_and_factors(spark, data_dir)))
+    return market.top_meters(monthly_report(*readings_and_factors(spark, data_dir)), places)
 
 
 def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:

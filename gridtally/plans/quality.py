@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators import outages, quality, versions
+from gridtally.schema import FINAL_VERSION, HOURS_PER_DAY, PRELIMINARY_VERSION
 from gridtally.sources.tables import meter_readings, readings_and_factors
 
 
@@ -26,9 +27,9 @@ def reading_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reading_completeness(meter_readings(spark, data_dir))
 
 
-def daily_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_outliers(spark: SparkSession, data_dir: str, max_deviation: float = 0.5) -> DataFrame:
     """The days on which a meter's energy lies far from its usual level."""
-    return quality.daily_outliers(meter_readings(spark, data_dir))
+    return quality.daily_outliers(meter_readings(spark, data_dir), max_deviation)
 
 
 def missing_hour_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +37,11 @@ def missing_hour_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.missing_hour_runs(meter_readings(spark, data_dir))
 
 
-def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_meter_runs(
+    spark: SparkSession, data_dir: str, min_hours: int = HOURS_PER_DAY
+) -> DataFrame:
     """The stretches of a day or more in which a meter repeats one value."""
-    return outages.stuck_meter_runs(meter_readings(spark, data_dir))
+    return outages.stuck_meter_runs(meter_readings(spark, data_dir), min_hours)
 
 
 def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +49,15 @@ def fill_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.fill_missing_hours(meter_readings(spark, data_dir))
 
 
-def version_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_differences(
+    spark: SparkSession, data_dir: str, old: str = PRELIMINARY_VERSION, new: str = FINAL_VERSION
+) -> DataFrame:
     """The preliminary against the final monthly report, with the cause of each difference."""
-    return versions.version_differences(*readings_and_factors(spark, data_dir))
+    return versions.version_differences(*readings_and_factors(spark, data_dir), old, new)
 
 
-def revised_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def revised_hours(
+    spark: SparkSession, data_dir: str, old: str = PRELIMINARY_VERSION, new: str = FINAL_VERSION
+) -> DataFrame:
     """The hours that the final version revised."""
-    return versions.revised_hours(meter_readings(spark, data_dir))
+    return versions.revised_hours(meter_readings(spark, data_dir), old, new)

@@ -1,6 +1,7 @@
 """Queries that build, store, refresh and deliver the consumption reports of the loaded tables."""
 
 from contextlib import closing
+from functools import partial
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from gridtally.jobs import backfill, current_version, export, reports
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import consumption
 from gridtally.operators.joins import attach
+from gridtally.runtime import run_together
 from gridtally.schema import SCOPE, SERIES, SERIES_DAY
 from gridtally.sources.tables import job_requests, readings_and_factors
 
@@ -72,16 +74,18 @@ def export_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_reports_after_late_files(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-02-12 00:00:00"
 ) -> DataFrame:
-    """Store the monthly report as of `cutoff`, refresh it, and show what was restated."""
+    """Store the reports as of `cutoff`, refresh them, and show the monthly rows' restatement."""
     readings, factors = readings_and_factors(spark, data_dir)
     warehouse = Warehouse.temporary(spark)
     early = ~reports.published_since(cutoff)
     first = storage.materialize(
-        consumption.monthly_report(readings.where(early), factors.where(early)), "first-report"
+        consumption.report_calendar(readings.where(early), factors.where(early)), "first-report"
     )
-    warehouse.monthly.replace(first)
-    refreshed = reports.refresh_monthly(readings, factors, cutoff, warehouse)
-    previous = first.selectExpr(
+    stores = (reports.store_days, reports.store_months)
+    run_together(spark, *(partial(store, first, warehouse) for store in stores))
+    refreshed = reports.late_scopes(readings, factors, cutoff)
+    reports.refresh_scopes(readings, factors, refreshed, warehouse)
+    previous = consumption.monthly_rows(first).selectExpr(
         *SERIES, "energy_or AS previous_or", "factor_status AS previous_status"
     )
     return (

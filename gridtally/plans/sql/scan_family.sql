@@ -8,6 +8,7 @@ SELECT agent, period, version, serial, row_in_file,
        cell['HORA 13'] AS hour_13, cell['HORA 14'] AS hour_14, cell['HORA 15'] AS hour_15,
        cell['HORA 16'] AS hour_16, cell['HORA 17'] AS hour_17, cell['HORA 18'] AS hour_18,
        cell['HORA 19'] AS hour_19, cell['HORA 20'] AS hour_20, cell['HORA 21'] AS hour_21,
-       cell['HORA 22'] AS hour_22, cell['HORA 23'] AS hour_23, cell['HORA 24'] AS hour_24
-FROM file_records
+       cell['HORA 22'] AS hour_22, cell['HORA 23'] AS hour_23, cell['HORA 24'] AS hour_24,
+       overlong
+FROM (SELECT * REPLACE (IF(overlong, NULL, cell) AS cell) FROM file_records)
 WHERE family = 'aenc' AND version = 'TxF'

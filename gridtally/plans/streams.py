@@ -1,6 +1,7 @@
 """Queries that play a table to a streaming job, with stops, and return what the job has stored."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,12 @@ def stream_catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(aggregates.catalog_summary, tables.file_listing(spark, data_dir))
 
 
-def stream_pair_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pair_daily_files(
+    spark: SparkSession, data_dir: str, max_hours_apart: int = 24
+) -> DataFrame:
     """Reading and factor files matched as they appear."""
-    return _replayed(aggregates.daily_file_pairs, tables.file_listing(spark, data_dir))
+    pairs = partial(aggregates.daily_file_pairs, max_hours_apart=max_hours_apart)
+    return _replayed(pairs, tables.file_listing(spark, data_dir))
 
 
 def stream_month_complete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# What a Spark action raises when its job fails.
+JOB_ERRORS = (PySparkException, Py4JJavaError)
+
 JOB_SETTINGS = {
     # Opening a file costs more than its bytes suggest, so a write of many small folders must not
     # be coalesced into one task.
@@ -30,6 +35,11 @@ def build_session(name: str = "gridtally") -> SparkSession:
     return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
 
 
+def error_summary(error: Exception) -> str:
+    """The first line of what a failed job says."""
+    return str(getattr(error, "java_exception", error)).strip().partition("\n")[0]
+
+
 def local_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A few rows of bookkeeping as one partition, passed as Arrow so no Python worker starts."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -66,6 +66,10 @@ class KeyedTable:
             rows = self._latest(rows)
         return rows if numbered else rows.drop("upsert_no")
 
+    def changes(self) -> DataFrame:
+        """The current rows and some superseded ones, with `upsert_no`. This needs no shuffle."""
+        return self._scan(self._current_folders())
+
     def written_by(self, number: int) -> DataFrame:
         """The rows of one finished upsert."""
         folder = self._current_folders(before=number + 1)[-1:]

@@ -1,6 +1,9 @@
-"""Partitioned Parquet tables in which a run replaces only what it covers."""
+"""Partitioned Parquet tables in which a run replaces, lists and reads only what it covers."""
 
+import copy
+import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +11,21 @@ from pyspark.sql.types import StructType
 
 from gridtally import storage
 from gridtally.functions.names import quoted
-from gridtally.operators.joins import attach, restriction
-from gridtally.runtime import JOB_SETTINGS, default_settings
+from gridtally.operators.joins import attach
+from gridtally.runtime import JOB_SETTINGS, default_settings, run_together
 
 # Month and version first: most reads ask for one settlement across all companies.
 SCOPE_FOLDERS = ("period", "version", "agent")
 
+# How Spark names partition folders: the characters that it escapes, and its name for no value.
+_ESCAPED = re.compile(r"""[\x01-\x1F"#%'*/:=?\[\\\]^{\x7F]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder_name(column: str, value: str | None) -> str:
+    escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value or _NO_VALUE)
+    return f"{column}={escaped}"
+
 
 def _folder_value(column: str) -> Column:
     # Spark reads the folder of an empty text back as null.
@@ -21,10 +33,9 @@ def _folder_value(column: str) -> Column:
 
 
 class PartitionedTable:
-    """A Parquet table with one folder per value of its text columns `partition_by`.
+    """A plain Parquet table with one folder per value of its text columns `partition_by`.
 
-    The first of the other columns must never be null. Spark cannot overwrite a folder with no
-    rows, so a folder that a run empties keeps one all-null row, which `read` leaves out.
+    A folder that a run empties holds one file without rows.
     """
 
     def __init__(
@@ -38,23 +49,37 @@ class PartitionedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self._folders: list[str] | None = None
 
     def exists(self) -> bool:
         """Whether any row was ever written."""
         return storage.exists(self.spark, f"{self.path}/{self.partition_by[0]}=*")
 
+    def within(self, keys: DataFrame) -> "PartitionedTable":
+        """The part of the table that lies in the folders of `keys`. Reading it lists no others."""
+        part = copy.copy(self)
+        values = keys.select(*map(_folder_value, self.partition_by)).distinct().collect()
+        part._folders = ["/".join(map(_folder_name, self.partition_by, row)) for row in values]
+        return part
+
     def read(self) -> DataFrame:
         """The stored rows; none before the first write."""
-        if not self.exists():
-            return self._conform(self.spark.range(0).select())
-        with default_settings(self.spark, JOB_SETTINGS):
-            stored = self.spark.read.schema(self.schema).parquet(self.path)
-        never_null = next(name for name in self.schema.names if name not in self.partition_by)
+        if self._folders is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            paths = [f"{self.path}/{storage.literal(folder)}" for folder in self._file_names()]
+        if not paths:
+            return self._no_rows()
+        # By default, a listing job would have a task for every folder.
+        tasks = str(2 * self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with default_settings(self.spark, JOB_SETTINGS | listing):
+            stored = self.spark.read.load(paths, "parquet", self.schema, basePath=self.path)
         columns = [
             _folder_value(name) if name in self.partition_by else quoted(name)
             for name in self.schema.names
         ]
-        return stored.where(F.isnotnull(never_null)).select(*columns)
+        return stored.select(*columns)
 
     def cluster(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together. An oversized folder is split over many tasks."""
@@ -62,8 +87,8 @@ class PartitionedTable:
 
     def replace(
         self, rows: DataFrame, covered: DataFrame | None = None, clustered: bool = False
-    ) -> None:
-        """Store `rows` in place of what they supersede. Other folders are not touched.
+    ) -> "PartitionedTable":
+        """Store `rows` in place of what they supersede. Other folders are not even listed.
 
         Args:
             rows: the new rows, with at least the table's columns.
@@ -71,44 +96,40 @@ class PartitionedTable:
                 consist of the partition columns and any further ones, such as a file's serial.
                 Stored rows with other keys stay. By default, the folders that `rows` fall into.
             clustered: each folder's rows already lie together, so they need no shuffle.
+
+        Returns:
+            The table `within` the covered folders; without `covered`, the whole table.
         """
         rows = rows.select(*map(quoted, self.schema.names))
         if covered is None or not self.exists():
             self._overwrite(rows, clustered)
-            return
-
-        covered = storage.materialize(covered.distinct(), "covered")
-        in_folders = restriction(covered.select(*self.partition_by))
-        if set(covered.columns) != set(self.partition_by):
-            kept = attach(in_folders(self.read()), covered, covered.columns, "left_anti")
-            rows = rows.unionByName(kept)
-        earlier_files = storage.materialize(in_folders(self._files()), "earlier-files")
+            return self
+
+        if set(covered.columns) == set(self.partition_by):
+            part = self.within(covered)
+        else:
+            covered = storage.materialize(covered.distinct(), "covered")
+            part = self.within(covered)
+            rows = rows.unionByName(attach(part.read(), covered, covered.columns, "left_anti"))
+        before = part._file_names()
         self._overwrite(rows, clustered)
 
-        # A covered folder that still has an earlier file got no new rows.
-        emptied = earlier_files.join(self._files(), "file", "left_semi").drop("file").distinct()
-        if not emptied.isEmpty():
-            self._overwrite(self._conform(emptied), clustered=True)
-
-    def _conform(self, keys: DataFrame) -> DataFrame:
-        """Fill up rows that hold some of the table's columns with nulls."""
-        present = keys.columns
-        return keys.select(
-            *(
-                field.name
-                if field.name in present
-                else F.lit(None).cast(field.dataType).alias(field.name)
-                for field in self.schema
-            )
-        )
+        # Spark leaves a folder alone that gets no rows. It is known by still having its files.
+        no_rows = self._no_rows().drop(*self.partition_by)
+        emptying = [
+            partial(storage.write_folder, no_rows, f"{self.path}/{folder}")
+            for folder, names in part._file_names().items()
+            if names == before.get(folder) and storage.FINISHED_MARK not in names
+        ]
+        run_together(self.spark, *emptying)
+        return part
 
-    def _files(self) -> DataFrame:
-        """Each data `file` with its partition values. None is opened."""
-        folders = ", ".join(f"{name} string" for name in self.partition_by)
-        schema = f"path string, modificationTime timestamp, length long, content binary, {folders}"
-        with default_settings(self.spark, JOB_SETTINGS):
-            files = self.spark.read.load(self.path, "binaryFile", schema)
-        return files.select(F.col("path").alias("file"), *map(_folder_value, self.partition_by))
+    def _file_names(self) -> dict[str, set[str]]:
+        return storage.file_names(self.spark, self.path, self._folders)
+
+    def _no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(0).select(*nulls).limit(0)
 
     def _overwrite(self, rows: DataFrame, clustered: bool) -> None:
         if not clustered:

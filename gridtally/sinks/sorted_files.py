@@ -1,180 +1,201 @@
 """Named, sorted, delimited files, such as people expect to be sent.
 
 Spark's writers choose their own file names and cannot share a file between tasks. Here the lines
-are sorted and encoded in parallel, by range, so one very large file is the work of many tasks.
-Their pieces are then joined by copying bytes.
+are sorted and encoded in parallel, by range, so one very large file is the work of many tasks. A
+file that lies within one range is written once and renamed; the pieces of others are joined.
 
-The files are UTF-8 with semicolons. A null is an empty cell and an empty text is two quotes.
+The files are UTF-8 with semicolons and the usual CSV quoting. A null is an empty cell and an empty
+text is two quotes.
 """
 
 import shutil
+import sys
 import uuid
-from collections.abc import Iterable
-from contextlib import suppress
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from gridtally import storage
-from gridtally.operators.joins import attach
+from gridtally.functions import cells
 from gridtally.runtime import JOB_SETTINGS, default_settings
 
-_SEPARATOR = ";"
-# Percent escapes that keep every record on one line, so that tasks can read parts of a file.
-_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
-# A percent sign needs its escape only where it could be taken for the start of one.
-_AMBIGUOUS_PERCENT = "%(?=25|0A|0D)"
-# Spark's reader would take an empty text for a null. No escaped cell is a line end.
-_EMPTY_TEXT = "\n"
+# The tasks get this module's functions with the job, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_PIECE_SCHEMA = "file string, part long, scratch string, start long, size long"
 _COPY_BUFFER_BYTES = 8 << 20
+_BYTES_PER_TASK = 128 << 20
+_STAGED_SCHEMA = "file string, part long, piece string, start long, size long, lines long"
+_SECTIONS = pa.schema(
+    {
+        "file": pa.string(),
+        "start": pa.int64(),
+        "size": pa.int64(),
+        "first_line": pa.int64(),
+        "error": pa.string(),
+    }
+)
 
 
 def path_segment(text: Column | str) -> Column:
-    """Any text as one visible file or folder name, which cannot lead out of its parent."""
-    encoded = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
-    return F.when(encoded.rlike(r"\A[^._]"), encoded).otherwise(F.concat(F.lit("~"), encoded))
+    """Any text as one file or folder name. It is unchanged unless a path cannot hold it."""
+    escaped = F.regexp_replace(text, "%(?=(25)*+(2F|00))", "%25")
+    for character, escape in {"/": "%2F", "\0": "%00"}.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    return F.regexp_replace(escaped, r"\A(?=~*+\.{0,2}\z)", "~")
 
 
 def text_cell(text: Column) -> Column:
-    """A text as a cell, quoted and escaped if it has to be."""
-    escaped = F.regexp_replace(text, _AMBIGUOUS_PERCENT, _ESCAPES["%"])
-    for character in "\n\r":
-        escaped = F.replace(escaped, F.lit(character), F.lit(_ESCAPES[character]))
-    quoted = F.concat(F.lit('"'), F.replace(escaped, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(rf'\A\z|["%\r\n{_SEPARATOR}]'), quoted).otherwise(text)
+    """A text as a cell, quoted if it has to be."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(rf'\A\z|["\r\n{cells.SEPARATOR}]'), quoted).otherwise(text)
 
 
-def line(cells: Iterable[Column]) -> Column:
+def line(values: Iterable[Column]) -> Column:
     """Join numbers, dates and `text_cell`s into a line."""
-    return F.concat_ws(_SEPARATOR, *(F.coalesce(cell.cast("string"), F.lit("")) for cell in cells))
+    texts = (F.coalesce(value.cast("string"), F.lit("")) for value in values)
+    return F.concat_ws(cells.SEPARATOR, *texts)
 
 
-def _unescape(cell: Column) -> Column:
-    text = cell
-    for character, escape in reversed(_ESCAPES.items()):
-        text = F.replace(text, F.lit(escape), F.lit(character))
-    return F.when(cell == _EMPTY_TEXT, "").otherwise(text)
+def line_of_texts(texts: Column) -> Column:
+    """An array of texts as a line."""
+    return F.array_join(F.transform(texts, text_cell), cells.SEPARATOR, "")
 
 
-def _write_pieces(lines: DataFrame) -> DataFrame:
-    """Write each partition's sorted lines to one scratch file, and say where each file's are.
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file"])
+        ends = runs.run_ends.to_pylist()
+        for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield file, batch[start:end]
 
-    Every attempt of a task picks a name of its own, so a repeated or lost one does no harm.
-    """
-    spark = lines.sparkSession
-    file_system, folder = storage.open_in_tasks(spark, storage.scratch_folder(spark, "pieces"))
-    file_system.create_dir(folder)
-
-    def write_partition(batches):
-        scratch = f"{folder}/{uuid.uuid4().hex}"
-        pieces = {}
-        with file_system.open_output_stream(scratch) as output:
-            for batch in batches:
-                start, part = 0, batch["part"][0].as_py()
-                runs = pc.run_end_encode(batch["file"])
-                for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-                    piece = pieces.setdefault(
-                        file,
-                        dict(file=file, part=part, scratch=scratch, start=output.tell(), size=0),
-                    )
-                    text = b"\n".join(batch["line"][start:end].to_numpy(zero_copy_only=False))
-                    piece["size"] += output.write(text + b"\n")
-                    start = end
-        if pieces:
-            yield pa.RecordBatch.from_pylist(list(pieces.values()))
-
-    return (
-        lines.selectExpr("file", "binary(line) AS line", "spark_partition_id() AS part")
-        .mapInArrow(write_partition, _PIECE_SCHEMA)
-        .groupBy("file")
-        .agg(F.expr("sort_array(collect_list(struct(part, scratch, start, size))) AS pieces"))
-    )
 
+def _write_pieces(file_system: FileSystem, staging: str, batches) -> Iterator[pa.RecordBatch]:
+    """Write a partition's lines of each file under a new name, so a second attempt does no harm."""
+    for file, runs in groupby(_runs(batches), lambda run: run[0]):
+        piece, sections = f"{staging}/{uuid.uuid4().hex}", []
+        with file_system.open_output_stream(piece) as output:
+            for _, run in runs:
+                part = run["part"][0].as_py()
+                place = dict(file=file, part=part, piece=piece, start=output.tell())
+                size = output.write(b"\n".join([*run["line"].to_numpy(zero_copy_only=False), b""]))
+                sections.append(place | dict(size=size, lines=len(run)))
+        yield pa.RecordBatch.from_pylist(sections)
 
-def write_sorted_files(lines: DataFrame, order: list[str], header: Column, folder: str) -> int:
-    """Write each `line` to its `file` below `folder`, sorted by `order`, and count the files.
 
-    `header` gives a file's first line, and may depend on `file`. A file takes the place of an
-    earlier one in a single step, once it is complete.
+def _put_in_place(file_system: FileSystem, pieces: list[str], target: str) -> None:
+    whole = pieces[0]
+    if len(pieces) > 1:
+        whole = f"{whole}-{uuid.uuid4().hex}"
+        with file_system.open_output_stream(whole) as output:
+            for piece in pieces:
+                with file_system.open_input_stream(piece) as source:
+                    shutil.copyfileobj(source, output, _COPY_BUFFER_BYTES)
+    # If it is gone, an earlier attempt of this task has moved it.
+    if file_system.get_file_info(whole).is_file:
+        file_system.create_dir(target.rsplit("/", 1)[0])
+        file_system.move(whole, target)
+
+
+def _publish(file_system: FileSystem, root: str, batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for file, sections in zip(batch["file"].to_pylist(), batch["sections"].to_pylist()):
+            start, first_line, error = 0, 0, None
+            try:
+                pieces = dict.fromkeys(section["piece"] for section in sections)
+                _put_in_place(file_system, list(pieces), f"{root}/{file}")
+            except OSError as fault:
+                error = str(fault)
+            for section in sections:
+                size = section["size"]
+                rows.append(dict(zip(_SECTIONS.names, (file, start, size, first_line, error))))
+                start, first_line = start + size, first_line + section["lines"]
+        yield pa.RecordBatch.from_pylist(rows, _SECTIONS)
+
+
+def write_sorted_files(lines: DataFrame, order: list[str], folder: str) -> DataFrame:
+    """Write each `line` to its `file` below `folder`, sorted by `order`.
+
+    Nulls come first, so a header is a line whose `order` is all null. A file takes the place of an
+    earlier one in a single step, once all are complete. Returns the files in sections of whole
+    lines: `file`, `start` and `size` in bytes, and `first_line`. A file that could not be put in
+    place, for instance because its name is too long, has an `error` and does not stop the others.
     """
     spark = lines.sparkSession
-    scratch_system, _ = storage.open_in_tasks(spark, storage.scratch_folder(spark, "pieces"))
     file_system, root = storage.open_in_tasks(spark, folder)
-    file_system.create_dir(root)
-    buffer_bytes = _COPY_BUFFER_BYTES
-
-    def concatenate(header, pieces, target):
-        with file_system.open_output_stream(target) as output:
-            output.write(f"{header}\n".encode())
-            for piece in pieces:
-                with scratch_system.open_input_file(piece["scratch"]) as source:
-                    section = source.get_stream(piece["start"], piece["size"])
-                    shutil.copyfileobj(section, output, min(piece["size"], buffer_bytes))
-
-    def assemble(file, header, pieces):
-        parent, name = f"{root}/{file}".rsplit("/", 1)
-        file_system.create_dir(parent)
-        unfinished = f"{parent}/.{uuid.uuid4().hex}"
-        try:
-            concatenate(header, pieces, unfinished)
-        except OSError:
-            with suppress(OSError):
-                file_system.delete_file(unfinished)
-            raise
-        file_system.move(unfinished, f"{parent}/{name}")
-
-    def assemble_all(batches):
-        for batch in batches:
-            for file in batch.to_pylist():
-                assemble(**file)
-            yield batch.select(["file"])
-
-    files = _write_pieces(lines.sort("file", *order)).withColumn("header", header)
-    with default_settings(spark, JOB_SETTINGS):
-        return files.mapInArrow(assemble_all, "file string").count()
-
-
-def read_sorted_files(spark: SparkSession, folder: str, pattern: str, width: int) -> DataFrame:
-    """Read the files below `folder` that have `width` columns and match the glob `pattern`.
-
-    Each row has its relative `file`, its `row_no` in it, from 0, and its `cells` as text. Lines are
-    counted per split of a file and the counts added up, so no task has to read a whole file.
-    """
-    _, root = storage.open_in_tasks(spark, folder)
-    schema = ", ".join(f"cell_{index} string" for index in range(width))
-    reader = spark.read.options(sep=_SEPARATOR, escape='"', header=True, emptyValue=_EMPTY_TEXT)
-    with default_settings(spark, JOB_SETTINGS):
-        scanned = reader.csv(folder, schema, recursiveFileLookup=True, pathGlobFilter=pattern)
-    # Stored, because the ids of two scans of the same files need not agree.
-    lines = storage.materialize(
-        scanned.selectExpr(
-            "*",
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS line_id",
-        ),
-        "lines",
-    )
-
-    encoded_path = F.regexp_replace("uri", r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("split"))
-    splits = (
-        lines.groupBy("uri", "split")
-        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("lines"))
-        .select(
-            "uri",
-            "split",
-            F.substr(path, F.lit(len(root) + 2)).alias("file"),
-            (lines_so_far - F.col("lines") - F.col("first_id")).alias("shift"),
-        )
+    staging = f"{root}/.staging-{uuid.uuid4().hex}"
+    sections = (
+        lines.sort("file", *order)
+        .selectExpr("file", "binary(line) AS line", "spark_partition_id() AS part")
+        .mapInArrow(partial(_write_pieces, file_system, staging), _STAGED_SCHEMA)
+        .groupBy("file")
+        .agg(F.expr("sort_array(collect_list(struct(part, start, size, lines, piece))) sections"))
+        .mapInArrow(partial(_publish, file_system, root), from_arrow_schema(_SECTIONS))
     )
-    return attach(lines, splits, ["uri", "split"]).select(
-        "file",
-        (F.col("line_id") + F.col("shift")).alias("row_no"),
-        F.array(*(_unescape(F.col(cell)) for cell in scanned.columns)).alias("cells"),
+    file_system.create_dir(staging)
+    try:
+        with default_settings(spark, JOB_SETTINGS):
+            return storage.materialize(sections, "sections")
+    finally:
+        file_system.delete_dir(staging)
+
+
+def count_files(sections: DataFrame) -> int:
+    """The number of files that were written. Raises `OSError` if any could not be."""
+    files, error = sections.agg(F.count_if(F.col("start") == 0), F.max("error")).first()
+    if error:
+        raise OSError(error)
+    return files
+
+
+def _split_lines(data: pa.Buffer) -> pa.Array:
+    """Cut at the line feeds that are not between quotes."""
+    characters = np.frombuffer(data, np.uint8)
+    in_quotes = np.logical_xor.accumulate(characters == ord('"'))
+    offsets = np.append(0, np.flatnonzero((characters == ord("\n")) & ~in_quotes) + 1)
+    lines = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), data)
+    return pc.utf8_slice_codeunits(lines, 0, -1).cast(pa.string())
+
+
+def _read_sections(file_system: FileSystem, root: str, batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        carried = batch.drop_columns(_SECTIONS.names[1:])
+        for number, section in enumerate(batch.select(_SECTIONS.names).to_pylist()):
+            with file_system.open_input_file(f"{root}/{section['file']}") as file:
+                file.seek(section["start"])
+                lines = _split_lines(file.read_buffer(section["size"]))
+            yield (
+                carried.take(np.full(len(lines), number))
+                .append_column("row_no", pa.array(section["first_line"] + np.arange(len(lines))))
+                .append_column("line", lines)
+            )
+
+
+def read_sorted_files(sections: DataFrame, folder: str) -> DataFrame:
+    """Read written `sections`, to which columns may have been added, back from their files.
+
+    Each line has its `file`, the added columns, its `row_no` from 0 and its `cells` as text. The
+    sections let many tasks share a file, even though a quoted cell may hold line ends.
+    """
+    spark = sections.sparkSession
+    sections = sections.where("error IS NULL")
+    total_bytes = sections.agg(F.sum("size")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    carried = sections.drop(*_SECTIONS.names[1:]).schema
+    schema = StructType([*carried, *StructType.fromDDL("row_no long, line string")])
+    return (
+        sections.repartition(tasks, "file", "start")
+        .mapInArrow(partial(_read_sections, *storage.open_in_tasks(spark, folder)), schema)
+        .withColumn("cells", cells.split_cells(F.col("line"), bare_empty_is_null=True))
+        .drop("line")
     )

@@ -4,12 +4,13 @@ Spark's CSV source binds the columns of many files by position, which silently s
 a header changes order. Here every file is read against its own first line, in a single scan
 however many layouts there are, and with built-in expressions only.
 
-`files` have their bytes in `content`. Their other columns are passed on.
+`files` have their bytes in `content`. Their other columns are passed on. A large file may come as
+several rows, each with the header and some whole lines, and the number of its `rows_before`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import cells
@@ -32,8 +33,9 @@ def blocks(files: DataFrame, size: int = BLOCK_RECORDS) -> DataFrame:
     of a scope, so the records can be aggregated or stored by scope without moving again.
     """
     numbers = f"sequence(0, int(greatest(size(lines) - 2, 0) div {size}))"
+    rows_before = "rows_before" if "rows_before" in files.columns else "0"
     block = (
-        f"struct(get(lines, 0) AS header_line, number * {size}L AS first_row, "
+        f"struct(get(lines, 0) AS header_line, {rows_before} + number * {size}L AS first_row, "
         f"slice(lines, 2 + number * {size}, {size}) AS block)"
     )
     # The header too comes from the generator, or a filter on it would decode the file again.
@@ -88,6 +90,12 @@ def block_records(
     )
 
 
+def flagged(columns: Iterable[str]) -> list[Column]:
+    """Bound columns and `overlong`. They are null where nobody can tell which cell is which."""
+    overlong = F.col("overlong")
+    return [*(F.when(~overlong, F.col(column)).alias(column) for column in columns), overlong]
+
+
 def records(
     files: DataFrame, columns: Mapping[str, str] | None = None, keep_empty_files: bool = False
 ) -> DataFrame:

@@ -15,6 +15,7 @@ class PublicationTree:
 
     spark: SparkSession
     root: str
+    part_bytes: int = tree.PART_BYTES
 
     def names(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The valid, selected files. Other companies' and months' folders are not listed."""
@@ -22,7 +23,7 @@ class PublicationTree:
 
     def files(self, selection: Selection = EVERYTHING) -> DataFrame:
         """The valid, selected files with their content. A file is opened only when it is needed."""
-        return tree.with_content(self.names(selection), self.root)
+        return tree.with_content(self.names(selection), self.root, self.part_bytes)
 
 
 @dataclass(frozen=True)

@@ -6,17 +6,25 @@ could list, and shows what Spark's file sources hide: empty files, and names tha
 underscore.
 """
 
+import io
+import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally import storage
 from gridtally.schema import TREE_FOLDERS
 from gridtally.selection import EVERYTHING, Selection
 
+# The tasks get this module's functions with the job, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PART_BYTES = 32 << 20
+
 _ENTRY_SCHEMA = "path string, is_file boolean, size_bytes bigint, modified_micros bigint"
 _BYTES_PER_TASK = 128 << 20
 
@@ -81,25 +89,86 @@ def list_tree(spark: SparkSession, root: str, selection: Selection = EVERYTHING)
     )
 
 
-def with_content(listing: DataFrame, root: str) -> DataFrame:
+def _read_lines(file: pa.NativeFile, start: int, stop: int | None) -> bytes:
+    """The whole lines that begin within a range of bytes."""
+    stream = io.BufferedReader(file)
+    if start:
+        stream.seek(start - 1)
+        stream.readline()
+    lines = stream.read(-1 if stop is None else max(stop - stream.tell(), 0))
+    return lines + stream.readline() if lines and not lines.endswith(b"\n") else lines
+
+
+def _read_header(file: pa.NativeFile) -> bytes:
+    return next(line for line in io.BufferedReader(file) if line not in (b"\n", b"\r\n"))
+
+
+def _spread(parts: DataFrame, total_bytes: int) -> DataFrame:
+    tasks = max(parts.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
+    return parts.repartition(tasks, "path", "start")
+
+
+def _parts(large: DataFrame, root: str, part_bytes: int, total_bytes: int) -> DataFrame:
+    """Cut files into ranges of bytes, and count the non-empty lines that come before each."""
+    file_system, base = storage.open_in_tasks(large.sparkSession, root)
+
+    @F.arrow_udf("bigint")
+    def count_lines(paths: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        counts = []
+        for path, start, stop in zip(paths.to_pylist(), starts.to_pylist(), stops.to_pylist()):
+            with file_system.open_input_file(f"{base}/{path}") as file:
+                lines = _read_lines(file, start, stop).replace(b"\r\n", b"\n").split(b"\n")
+            counts.append(len(lines) - lines.count(b""))
+        return pa.array(counts, pa.int64())
+
+    stop = F.col("start") + part_bytes
+    ranges = large.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {part_bytes})) AS start")
+    ranges = ranges.withColumn("stop", F.when(stop < F.col("size_bytes"), stop))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("start"))
+    return storage.materialize(
+        _spread(ranges, total_bytes)
+        .withColumn("lines", count_lines("path", "start", "stop"))
+        .withColumn("lines_before", lines_so_far - F.col("lines"))
+        .where("lines > 0 OR start = 0")
+        .drop("lines"),
+        "file-parts",
+    )
+
+
+def with_content(listing: DataFrame, root: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """Add the `content` of each listed file. The listing may be a stream.
 
-    It is a column like any other, so a file is not opened where it is filtered out by its name,
-    or where only names are asked for.
+    It is a column like any other, so a file is not read where it is filtered out by its name, or
+    where only names are asked for. Outside streams, a file over `part_bytes` is read by many tasks:
+    it comes as several rows, each with the header, some whole lines and their `rows_before`.
     """
-    spark = listing.sparkSession
-    file_system, base = storage.open_in_tasks(spark, root)
+    file_system, base = storage.open_in_tasks(listing.sparkSession, root)
 
     @F.arrow_udf("binary")
-    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # One file per batch, so that a task never holds more than that in memory.
-        for paths in batches:
-            for path in paths.to_pylist():
-                with file_system.open_input_file(f"{base}/{path}") as file:
-                    yield pa.array([file.read()], pa.binary())
-
-    tasks = spark.sparkContext.defaultParallelism
+    def read_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # One part per batch, so that a task never holds more than that in memory.
+        for batch in batches:
+            for part in batch.to_pylist():
+                path, header = f"{base}/{part['path']}", b""
+                if part["lines_before"]:
+                    with file_system.open_input_file(path) as file:
+                        header = _read_header(file)
+                with file_system.open_input_file(path) as file:
+                    lines = _read_lines(file, part["start"], part["stop"])
+                yield pa.array([header + lines], pa.binary())
+
+    parts = listing.selectExpr("*", "0L AS start", "bigint(NULL) AS stop", "0L AS lines_before")
+    total_bytes, is_large = 0, F.col("size_bytes") > part_bytes
     if not listing.isStreaming:
-        total_bytes = listing.agg(F.sum("size_bytes")).first()[0] or 0
-        tasks = max(tasks, total_bytes // _BYTES_PER_TASK)
-    return listing.repartition(tasks, "path").withColumn("content", read_files("path"))
+        sizes = F.sum("size_bytes"), F.sum(F.when(is_large, F.col("size_bytes")))
+        total_bytes, large_bytes = listing.agg(*map(F.zeroifnull, sizes)).first()
+        if large_bytes:
+            cut = _parts(listing.where(is_large), root, part_bytes, large_bytes)
+            parts = parts.where(~is_large).unionByName(cut)
+    bounds = ["start", "stop", "lines_before"]
+    return (
+        _spread(parts, total_bytes)
+        .withColumn("rows_before", F.greatest(F.col("lines_before") - 1, F.lit(0)))
+        .withColumn("content", read_parts(F.struct("path", *bounds)))
+        .drop(*bounds)
+    )

@@ -1,8 +1,11 @@
 """Paths on shared storage, and the scratch folder in which a run keeps intermediate tables."""
 
+import atexit
+import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 # The scratch folder of this process, followed by those of the `scratch_space` blocks it is in.
 _scratch_names = [f"gridtally-{uuid.uuid4().hex}"]
 
+FINISHED_MARK = "_SUCCESS"
+
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -26,6 +31,22 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def literal(path: str) -> str:
+    """The path as a glob pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def file_names(spark: SparkSession, parent: str, folders: Iterable[str]) -> dict[str, set[str]]:
+    """The names in each of these folders below `parent`. Absent folders are left out."""
+    file_system, root = _locate(spark, parent)
+    locations = ((folder, root.suffix(f"/{folder}")) for folder in folders)
+    return {
+        folder: {entry.getPath().getName() for entry in file_system.listStatus(location)}
+        for folder, location in locations
+        if file_system.exists(location)
+    }
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder unless it is there."""
     file_system, location = _locate(spark, path)
@@ -47,7 +68,7 @@ def write_folder(rows: DataFrame, folder: str) -> None:
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the folders in `parent` that `write_folder` has finished."""
-    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
+    file_system, markers = _locate(spark, f"{parent}/*/{FINISHED_MARK}")
     return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
 
 
@@ -70,7 +91,10 @@ def _run_folder(spark: SparkSession) -> str:
     if shared is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtally-"))
+        # In local mode this machine is all that has to see the folder. It goes with the process.
+        own_folder = tempfile.mkdtemp(prefix="gridtally-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/{_scratch_names[-1]}"
 

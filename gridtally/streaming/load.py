@@ -1,6 +1,6 @@
 """Load reading files as they are published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import energy
@@ -10,6 +10,7 @@ from gridtally.runtime import cached, run_together
 from gridtally.schema import READINGS_FAMILY, SCOPE
 from gridtally.selection import Selection
 from gridtally.sinks.appended import AppendedTable
+from gridtally.sinks.keyed import KeyedTable
 from gridtally.streaming.job import StreamJob
 
 _FILE = [*SCOPE, "serial"]
@@ -27,7 +28,8 @@ def _ledger_entries(checked: DataFrame) -> DataFrame:
 class ReadingLoad(StreamJob):
     """Appends each reading file's records once, and keeps a ledger of what every file gave.
 
-    `files` is a stream of paths and contents on which each path arrives once.
+    `files` is a stream of paths and contents. A path that is published again is not loaded, but
+    is recorded in `skipped`. To apply such corrections, use `CorrectedReports` instead.
     """
 
     def __init__(self, files: DataFrame, folder: str) -> None:
@@ -39,18 +41,31 @@ class ReadingLoad(StreamJob):
         self.quarantine = AppendedTable(
             self.spark, f"{folder}/quarantine", loading.rejected(checked).schema
         )
-        self.ledger = AppendedTable(self.spark, f"{folder}/ledger", _ledger_entries(checked).schema)
+        entries = _ledger_entries(checked).schema
+        self.ledger = KeyedTable(self.spark, f"{folder}/ledger", entries, _FILE)
+        self.skipped = AppendedTable(
+            self.spark, f"{folder}/skipped", self.stream.select("path", "published_at").schema
+        )
 
     def store_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(loading.check_readings(batch, keep_empty_files=True)) as checked:
+        turn = F.row_number().over(Window.partitionBy("path").orderBy("published_at", "content"))
+        known = self.ledger.read(before=number, within=batch.select(*SCOPE))
+        arrivals = (
+            batch.withColumn("turn", turn)
+            .join(known.select(*_FILE, "accepted"), _FILE, "left")
+            .withColumn("is_new", (F.col("turn") == 1) & F.col("accepted").isNull())
+        )
+        new_files = arrivals.where("is_new").select(*batch.columns)
+        with cached(loading.check_readings(new_files, keep_empty_files=True)) as checked:
             records = checked.where("row_in_file IS NOT NULL")
             run_together(
                 batch.sparkSession,
                 lambda: self.readings.append(loading.accepted(records), number),
                 lambda: self.quarantine.append(loading.rejected(records), number),
+                lambda: self.skipped.append(arrivals.where("NOT is_new"), number),
             )
             # Last, so that the ledger never names a file whose records are not stored.
-            self.ledger.append(_ledger_entries(checked), number)
+            self.ledger.upsert(_ledger_entries(checked), number)
 
     def read(self) -> DataFrame:
         return self.ledger.read()

@@ -5,6 +5,7 @@ import pytest
 
 from gridtally.cli import main
 from gridtally.selection import Selection
+from gridtally.sources import delimited
 from gridtally.sources.publications import PublicationTree
 from tests import golden_month as golden
 from tests.builders import arrow_table, as_files, raw_file, request, write_tree
@@ -38,6 +39,20 @@ def test_a_tree_gives_the_same_files_as_a_table(spark, frames, root):
         )
 
 
+@pytest.mark.parametrize("part_bytes", [1, 7])
+def test_large_files_are_read_by_ranges_of_bytes(spark, frames, tmp_path, part_bytes):
+    text = "\n\r\n" * 4 + "A;B\r\n" + "".join(f"{n};ñ{'x' * n}\r\n\n" for n in range(12)) + "\r"
+    files = [raw_file("x01.TxF", text), raw_file("x02.TxF", "\n" * 20), raw_file("x03.TxF", "")]
+    parts = PublicationTree(spark, write_tree(tmp_path, files), part_bytes).files()
+    assert parts.where("length(content) > 30").isEmpty()
+    found, expected = (
+        delimited.records(own, {"b": "B"}).select("path", "row_in_file", "record_text", "b")
+        for own in (parts, frames.files(files))
+    )
+    assert_same_rows(found, expected)
+    assert parts.select("path").distinct().count() == len(files)
+
+
 def test_report(root, warehouse, tmp_path):
     out = tmp_path / "out"
     arguments = ["--tree", root, "--warehouse", warehouse.root, "--export", str(out)]
@@ -69,6 +84,20 @@ def test_consolidate(root, warehouse, tmp_path):
     ]
 
 
+def test_consolidate_with_types(spark, root, warehouse):
+    arguments = ["--tree", root, "--warehouse", warehouse.root, "--family", "precio", "--typed"]
+    assert main(["consolidate", *arguments]) == 0
+    stored = spark.read.parquet(warehouse.family_path("precio", typed=True)).select("HORA", "VALOR")
+    assert stored.dtypes == [("HORA", "bigint"), ("VALOR", "double")]
+    assert_same_rows(stored, [(1, 3.5), (1, 4.0)])
+
+
+def test_the_audit_fails_until_the_reports_are_stored(root, warehouse, capsys):
+    arguments = ["--tree", root, "--warehouse", warehouse.root]
+    assert [main([command, *arguments]) for command in ("audit", "report", "audit")] == [1, 0, 0]
+    assert "files disagree: 1." in capsys.readouterr().err
+
+
 def test_a_loaded_warehouse_feeds_the_other_commands(root, warehouse, capsys):
     assert main(["load", "--tree", root, "--warehouse", warehouse.root]) == 0
     assert main(["backfill", "--warehouse", warehouse.root]) == 0
@@ -90,6 +119,24 @@ def test_requests(root, warehouse, tmp_path):
     log = warehouse.request_log.read().select("status", "output_rows")
     assert_same_rows(log, [("ok", len(golden.MONTHLY)), ("bad_choice", None)])
 
+    arguments = ["--warehouse", warehouse.root, "--queue", queue, "--export", str(tmp_path / "out")]
+    assert main(["requests", "--tree", root, *arguments]) == 0
+    lines = (tmp_path / "out/DEMO/Consumo_Mes_aenc_2021_05_TxF.csv").read_text().splitlines()
+    assert len(lines) == 1 + len(golden.MONTHLY)
+
+
+def test_a_query_takes_parameters(spark, market_dir, tmp_path, capsys):
+    def run(name, *settings):
+        output = str(tmp_path / name)
+        arguments = ["--tables", market_dir, "--output", output, "--set", *settings]
+        status = main(["query", name, *arguments])
+        return status or spark.read.parquet(output)
+
+    assert run("top_meters", "places=2").selectExpr("max(place)").first()[0] == 2
+    assert run("file_version_diff", "old=TxF", "new=TxF").selectExpr("every(same_bytes)").first()[0]
+    assert run("top_meters", "places=two") == run("top_meters", "version=TxF") == 1
+    assert "takes places=..., not 'version'" in capsys.readouterr().err
+
 
 def test_queries_are_listed_and_run_by_name(spark, market_dir, tmp_path, capsys):
     assert main(["queries"]) == 0

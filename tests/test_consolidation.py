@@ -10,7 +10,7 @@ from gridtally.operators import consolidation
 from gridtally.plans import files as queries
 from gridtally.selection import NoFilesError, Selection
 from gridtally.sources.publications import PublicationTables
-from tests.builders import raw_file
+from tests.builders import data_files, raw_file, write_tables
 from tests.comparing import assert_same_rows
 
 DRIFTING = [
@@ -23,7 +23,7 @@ DRIFTING = [
 
 
 def cells(table):
-    return table.drop(*consolidation.PROVENANCE)
+    return table.drop(*consolidation.PROVENANCE, "overlong")
 
 
 def test_columns_are_aligned_by_name(frames, warehouse):
@@ -45,7 +45,52 @@ def test_a_later_run_adds_columns_and_replaces_only_its_scopes(frames, warehouse
         frames.files(later), "x", warehouse, Selection(versions=["TxF"])
     )
     assert cells(table).columns == ["k", "Agent_2", "K_2"]
-    assert_same_rows(cells(table), [("1", "2", None), ("4", None, "3")])
+    assert_same_rows(cells(table), [("4", None, "3")])
+    whole = consolidate.family_table(warehouse, "x").read()
+    assert_same_rows(cells(whole), [("1", "2", None), ("4", None, "3")])
+
+
+def test_a_family_that_cannot_be_stored_does_not_stop_the_others(frames, warehouse):
+    # Made-up faults: lines that end in a carriage return, and a name too long for a folder.
+    run_on = raw_file("res05.TxF", "\r".join(f"a{n};b{n}" for n in range(120_000)))
+    files = frames.files([*DRIFTING, run_on, raw_file(f"{'w' * 300}01.TxF", "A\n1")])
+    tables = consolidate.consolidate(files, warehouse)
+    assert list(tables) == ["x"] and tables["x"].read().count() == 3
+    reasons = dict(warehouse.unstored_families.read().select("family", "reason").collect())
+    assert reasons.keys() == {"res", "w" * 300} and "res05.TxF" in reasons["res"]
+    assert {row.family for row in consolidate.column_accounts(warehouse).collect()} == {"x"}
+    with pytest.raises(ValueError, match="bare carriage return"):
+        consolidate.consolidate_family(files, "res", warehouse)
+
+    consolidate.consolidate(frames.files([raw_file("res05.TxF", "A\n1")]), warehouse)
+    assert warehouse.unstored_families.read().where("family = 'res'").isEmpty()
+
+
+def test_a_record_with_a_stray_semicolon_is_neither_lost_nor_misbound(spark, tmp_path):
+    texts = {
+        "aenc0501.TxF": "CODIGO SIC;NOMBRE;IMPO - EXPO;HORA 01\nm;Sede;Norte;I;5\nn;Sur;E;6",
+        "tfroc0501.TxF": "CODIGO FRONTERA;FACTOR DE PERDIDAS\nm;1;5\nn;1.5",
+    }
+    data_dir = write_tables(tmp_path, raw_files=[raw_file(*file) for file in texts.items()])
+    for query, columns, sound in [
+        (queries.scan_family, ["flow", "hour_01"], ("E", "6")),
+        (queries.union_by_name, ["IMPO - EXPO", "HORA 01"], ("E", "6")),
+        (queries.project_columns, ["meter_code", "loss_factor"], ("n", "1.5")),
+    ]:
+        found = query(spark, data_dir).select("row_in_file", "overlong", *columns)
+        assert_same_rows(found, [(0, True, None, None), (1, False, *sound)])
+
+
+def test_the_typed_table_is_rewritten_only_when_a_type_widens(spark, frames, warehouse):
+    def add(version, text):
+        files = frames.files([raw_file(f"x01.{version}", text)])
+        consolidate.update_typed(files, consolidate.consolidate(files, warehouse), warehouse, True)
+        return data_files(f"{warehouse.family_path('x', typed=True)}/period=2021-05/version=Tx2")
+
+    assert add("Tx2", "A;B\n1;07") == add("TxR", "A;B\n2;NA") != add("TxF", "A;B\n2.5;x")
+    stored = spark.read.parquet(warehouse.family_path("x", typed=True)).select("A", "B")
+    assert stored.dtypes == [("A", "double"), ("B", "string")]
+    assert_same_rows(stored, [(1.0, "07"), (2.0, None), (2.5, "x")])
 
 
 def test_a_family_or_version_without_files_is_reported(frames, warehouse):
@@ -63,7 +108,8 @@ def test_one_cell_in_one_file_widens_a_type(frames):
             raw_file("x02.TxF", "WHOLE;No. REAL;FLAG;TEXT\n -2 ;2.5;FALSE;x"),
         ]
     )
-    typed = cells(consolidation.with_inferred_types(consolidation.stack_family(files, "x")))
+    stacked = consolidation.stack_family(files, "x")
+    typed = cells(consolidation.with_types(stacked, consolidation.inferred_types(stacked)))
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "boolean", "string", "double"]
     assert_same_rows(typed, [(7, 1.0, True, "1", None), (-2, 2.5, False, "x", None)])
     block = typed.select(consolidation.column_range(typed, "No. REAL", "TEXT"))
@@ -89,13 +135,16 @@ def test_stacked_tables_agree_with_the_standard_csv_reader(spark, market_dir, qu
         reader = csv.DictReader(io.StringIO(file.content.decode("latin-1")), delimiter=";")
         names.update(reader.fieldnames or [])
         for number, record in enumerate(reader):
+            origin = (file.agent, file.period, file.version, file.file_name, number)
+            flag = [None in record] if "overlong" in table.columns else []
             if None not in record:
                 values = [
                     None if record.get(name) in missing else convert(record[name])
                     for name, convert in columns.items()
                 ]
-                origin = (file.agent, file.period, file.version, file.file_name, number)
-                expected.append((*origin, *values))
+                expected.append((*origin, *values, *flag))
+            elif flag:
+                expected.append((*origin, *[None] * len(columns), *flag))
 
     assert set(columns) == names
     assert_same_rows(table, expected)

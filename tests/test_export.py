@@ -1,10 +1,13 @@
 """The delivered files, as a recipient sees them."""
 
-from pyspark.sql import functions as F
+import csv
 
-from gridtally.jobs import export
+from pyarrow.fs import LocalFileSystem
+
+from gridtally.jobs import delivery, export
 from gridtally.sinks import sorted_files
-from tests.builders import factor, reading
+from tests.builders import as_files, factor, raw_file, reading, request
+from tests.comparing import assert_same_rows
 
 
 def texts(folder):
@@ -42,13 +45,84 @@ def test_odd_scopes_neither_leave_the_folder_nor_share_a_file(frames, tmp_path):
     assert export.read_reports(exported, str(folder)).count() == 2 * len(scopes)
 
 
-def test_one_file_is_written_and_read_by_many_tasks(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "16k"})
+def test_a_standard_reader_gets_names_and_cells_unchanged(frames, tmp_path):
+    codes = sorted(["a%25b", "%0a", 'say "hi"', "two\nlines", "cr\r", "crlf\r\n;", "", " ñ "])
+    readings = frames.readings(reading("0501", code, version="Tx ñ%25:*+") for code in codes)
+    exported = export.export_reports(readings, frames.factors([]), str(tmp_path))
+    lines = export.read_reports(exported, str(tmp_path)).sort("row_no").collect()
+    for prefix in ("Consumo_Mes_aenc", "Consumo_Mes_dia_aenc"):
+        name = f"{prefix}_2021_05_Tx ñ%25:*+"
+        with open(tmp_path / "DEMO" / f"{name}.csv", encoding="utf-8", newline="") as file:
+            assert [row["CODIGO SIC"] for row in csv.DictReader(file, delimiter=";")] == codes
+        assert [line.meter_id for line in lines if line.report_name == name] == codes
+
+
+def test_a_file_within_one_partition_is_moved_and_not_copied(tmp_path):
+    piece, target = tmp_path / "piece", tmp_path / "a/b.csv"
+    piece.write_text("line")
+    identity = piece.stat().st_ino
+    for _ in range(2):
+        sorted_files._put_in_place(LocalFileSystem(), [str(piece)], str(target))
+    assert target.stat().st_ino == identity
+
+
+def test_one_file_is_written_and_read_by_many_tasks(spark, tmp_path):
     count = 20_000
-    shuffled = spark.range(count).repartition(5)
-    lines = shuffled.selectExpr("'a/large.csv' file", "id", "string(id) line")
-    assert sorted_files.write_sorted_files(lines, ["id"], F.lit("N"), str(tmp_path)) == 1
+    numbers = spark.range(-1, count).repartition(5).selectExpr("nullif(id, -1) AS id")
+    lines = numbers.selectExpr("'a/large.csv' file", "id", "coalesce(string(id), 'N') line")
+    sections = sorted_files.write_sorted_files(lines, ["id"], str(tmp_path))
+    assert sorted_files.count_files(sections) == 1 and sections.count() > 2
     assert texts(tmp_path) == {"a/large.csv": ["N", *map(str, range(count))]}
 
-    read = sorted_files.read_sorted_files(spark, str(tmp_path), "*.csv", width=1)
-    assert read.where("file = 'a/large.csv' AND string(row_no) = cells[0]").count() == count
+    read = sorted_files.read_sorted_files(sections, str(tmp_path))
+    assert read.where("file = 'a/large.csv' AND string(row_no - 1) = cells[0]").count() == count
+
+
+def test_requests_get_their_files_whatever_becomes_of_the_others(frames, warehouse, tmp_path):
+    too_long = "w" * 300
+    files = [
+        *as_files([reading("0501", None)], [factor("0501", "a", 2.0)]),
+        raw_file("x01-b.TxF", 'C;A\n"c;";NA'),
+        raw_file("x01.TxF", "B;A\n1;2\n1;2;3\n1;2"),
+        raw_file("x01.TxR", "ELSEWHERE\n1"),
+        raw_file("empty01.TxF", ""),
+        raw_file("broken01.TxF", "A;B\r1;2\r3;4"),
+        raw_file(f"{too_long}01.TxF", "A\n1"),
+    ]
+    families = ["x", "x", "empty", "broken", too_long, "absent"]
+    queue = [request(number, "3", family=family) for number, family in enumerate(families)]
+    folder = tmp_path / "out"
+    (folder / "DEMO").mkdir(parents=True)
+    for name in ("x_2021_05_TxF.csv", "x_2021_05_TxR.csv"):
+        (folder / "DEMO" / name).write_text("earlier")
+
+    queue = frames.requests([*queue, request(6, "1"), request(7, "2")])
+    delivery.deliver_requests(queue, frames.files(files), warehouse, str(folder))
+
+    monthly, daily = (f"DEMO/Consumo_Mes{kind}_aenc_2021_05_TxF.csv" for kind in ("", "_dia"))
+    assert texts(folder) == {
+        "DEMO/x_2021_05_TxF.csv": [
+            "source_file;row_in_file;B;A;C",
+            "x01.TxF;0;1;2;",
+            "x01.TxF;2;1;2;",
+            'x01-b.TxF;0;;;"c;"',
+        ],
+        "DEMO/x_2021_05_TxR.csv": ["earlier"],
+        "DEMO/empty_2021_05_TxF.csv": ["source_file;row_in_file"],
+        monthly: ["CODIGO SIC;IMPO - EXPO;CONSUMO_REFERIDO_OR;CONSUMO_REFERIDO_STN"],
+        daily: ["CODIGO SIC;IMPO - EXPO;FECHA;CONSUMO_REFERIDO_OR"],
+    }
+    assert_same_rows(
+        warehouse.delivery_log.read().drop("error"),
+        [
+            (0, "ok", ["DEMO/x_2021_05_TxF.csv"]),
+            (1, "ok", ["DEMO/x_2021_05_TxF.csv"]),
+            (2, "ok", ["DEMO/empty_2021_05_TxF.csv"]),
+            (3, "failed", []),
+            (4, "failed", []),
+            (5, "no_family", []),
+            (6, "ok", [monthly, daily]),
+            (7, "ok", []),
+        ],
+    )
+    assert_same_rows(warehouse.overlong_records.read().select("record_text"), [("1;2;3",)])

@@ -4,9 +4,10 @@ import json
 from contextlib import closing
 from datetime import date, datetime
 
-from gridtally.jobs import backfill, current_version, factor_state, reports, requests
+from gridtally.jobs import audit, backfill, current_version, factor_state, load, reports, requests
+from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import consumption
-from tests.builders import as_files, data_files, factor, raw_file, reading, request
+from tests.builders import SCOPE, as_files, data_files, factor, raw_file, reading, request
 from tests.comparing import assert_same_rows
 
 LATE = datetime(2021, 7, 1)
@@ -32,7 +33,9 @@ def test_a_rerun_replaces_only_its_scopes_in_every_table(frames, warehouse):
 
     report = run([reading("0501", "c")], [factor("0501", "c", 2.0)])
 
-    assert_same_rows(report.select("meter_id", "energy_or"), [("b", None), ("c", 12.0)])
+    assert_same_rows(report.select("meter_id", "energy_or"), [("c", 12.0)])
+    stored = warehouse.monthly.read().select("meter_id", "energy_or")
+    assert_same_rows(stored, [("b", None), ("c", 12.0)])
     assert data_files(untouched) == before
     assert_same_rows(warehouse.scopes_without_factors.read(), [("OTHER", "2021-05", "TxF")])
     quarantined = [
@@ -49,8 +52,23 @@ def test_a_scope_whose_files_lose_all_records_loses_its_report(frames, warehouse
     reports.report_from_files(frames.files(files), warehouse)
     assert warehouse.scopes_without_factors.read().count() == 2
     emptied = frames.files([raw_file("aenc0501.TxF", "")])
-    for report in reports.report_from_files(emptied, warehouse):
-        assert_same_rows(report.select("version"), [("TxR",)])
+    assert all(report.isEmpty() for report in reports.report_from_files(emptied, warehouse))
+    for table in (warehouse.daily, warehouse.monthly):
+        assert_same_rows(table.read().select("version"), [("TxR",)])
+
+
+def test_the_audit_accounts_for_every_record_and_finds_a_stale_report(frames, warehouse):
+    readings = [reading("0501", "a"), reading("0501", "lacking", "E", -2.0), reading("0501", None)]
+    readings += [reading("0502", "own", "OA", 3.0), reading("0502", "a", None, 4.0)]
+    files = [*as_files(readings, [factor("0501", "a", 2.0)]), raw_file("aenc0503.TxF", "")]
+    reports.report_from_files(frames.files(files), warehouse)
+    balance = audit.audit_reports(frames.files(files), warehouse).drop(*SCOPE)
+    assert_same_rows(balance, [(3, 5, 1, 1, 3, 144.0, 96.0, -48.0, 72.0, 24.0, 84.0)])
+    assert warehouse.report_disagreements.read().isEmpty()
+
+    audit.audit_reports(frames.files(files + as_files([reading("0504", "a")])), warehouse)
+    found = warehouse.report_disagreements.read().select("files_stn", "monthly_stn", "daily_stn")
+    assert_same_rows(found, [(72.0, 48.0, 48.0)])
 
 
 def test_a_late_factor_restates_its_scope_and_no_other(frames, warehouse):
@@ -65,12 +83,34 @@ def test_a_late_factor_restates_its_scope_and_no_other(frames, warehouse):
     before = data_files(untouched)
 
     for _ in range(2):
-        reports.refresh_monthly(readings, frames.factors(early + late), str(LATE), warehouse)
+        loaded = readings, frames.factors(early + late)
+        reports.refresh_scopes(*loaded, reports.late_scopes(*loaded, str(LATE)), warehouse)
         stored = warehouse.monthly.read().select("version", "energy_or")
         assert_same_rows(stored, [("TxF", 6.0), ("TxR", 12.0)])
     assert data_files(untouched) == before
 
 
+def test_late_changed_and_emptied_files_give_what_a_rebuild_would(spark, frames, warehouse):
+    versions = ("Tx2", "TxR", "TxF")
+    rows = [reading(day, "a", version=own) for day in ("0501", "0502") for own in versions]
+    first = as_files([*rows, reading("0501", "a", version="Tx3")], [factor("0501", "a", 2.0)])
+    load.load_files(frames.files(first), warehouse)
+    backfill.backfill(warehouse.readings.read(), warehouse.factors.read(), warehouse)
+    untouched = data_files(f"{warehouse.daily.path}/period=2021-05/version=Tx3")
+
+    later = as_files([reading("0502", "b", "OA", version="TxR")], [factor("0502", "a", 4.0)])
+    emptied = ("aenc0501.Tx2", "aenc0502.Tx2", "aenc0502.TxF")
+    later += [raw_file(name, "CODIGO SIC") for name in emptied]
+    load.load_files(frames.files(later), warehouse)
+    assert [reports.refresh_loaded(warehouse).count() for _ in range(2)] == [3, 0]
+
+    current = frames.files({file["path"]: file for file in first + later}.values())
+    daily, monthly = reports.report_from_files(current, Warehouse.temporary(spark))
+    assert_same_rows(warehouse.daily.read(), daily)
+    assert_same_rows(warehouse.monthly.read(), monthly)
+    assert data_files(f"{warehouse.daily.path}/period=2021-05/version=Tx3") == untouched
+
+
 def test_backfill_skips_finished_periods_and_replaces_a_half_written_one(frames, warehouse):
     readings = frames.readings([reading("0501", "a"), reading("0601", "a", period="2021-06")])
     factors = frames.factors([factor("0501", "a", 2.0)])

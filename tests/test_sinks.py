@@ -62,6 +62,28 @@ def test_a_covered_folder_without_new_rows_is_emptied(partitioned, rows):
     assert_same_rows(partitioned.read(), [("b", "x", 2)])
 
 
+def test_other_readers_see_no_row_in_an_emptied_folder(spark, partitioned, rows):
+    names = ["", "ñ 😀", *(f"a{chr(code)}b" for code in range(1, 128) if not chr(code).isalnum())]
+    stored = rows(*((name, "x", 1) for name in names))
+    partitioned.replace(stored.union(rows(("other", "x", 2))))
+    assert_same_rows(partitioned.within(stored).read(), stored)
+    assert partitioned.replace(rows(), stored.select("folder")).read().isEmpty()
+    assert_same_rows(spark.read.parquet(partitioned.path), [("x", 2, "other")])
+    refilled = rows(("a/b", "y", 3))
+    assert_same_rows(partitioned.replace(refilled, stored.select("folder")).read(), refilled)
+
+
+def test_a_rerun_does_not_list_other_folders(partitioned, rows):
+    partitioned.replace(rows(("a", "x", 1), ("a", "y", 2)))
+    # Spark would refuse a listing of the table that met this made-up folder.
+    stray = Path(partitioned.path, "folder=b/level=2")
+    stray.mkdir(parents=True)
+    (stray / "part.parquet").write_text("not Parquet")
+    new = rows(("a", "y", 3))
+    stored = partitioned.replace(new, new.select("folder", "item"))
+    assert_same_rows(stored.read(), [("a", "x", 1), ("a", "y", 3)])
+
+
 def test_a_large_folder_is_written_by_several_tasks(spark, partitioned, settings):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     large = spark.range(0, 100_000, 1, 8).selectExpr("'a' folder", "string(id) item", "1 value")

@@ -10,9 +10,19 @@ from gridtally.operators import loading
 from gridtally.sources.tables import SCHEMAS
 from gridtally.streaming import aggregates
 from gridtally.streaming.consumption import MonthlyReport
+from gridtally.streaming.corrections import CorrectedReports
 from gridtally.streaming.feeds import TreeWatcher
 from gridtally.streaming.load import ReadingLoad
-from tests.builders import PUBLISHED, arrow_table, factor, raw_file, reading, sighting, write_tree
+from tests.builders import (
+    PUBLISHED,
+    arrow_table,
+    as_files,
+    factor,
+    raw_file,
+    reading,
+    sighting,
+    write_tree,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -127,3 +137,70 @@ def test_a_growing_tree_is_loaded_file_by_file(spark, frames, tmp_path):
     checked = loading.check_readings(frames.files(first + second))
     assert_same_rows(job.readings.read(), loading.accepted(checked))
     assert_same_rows(job.quarantine.read(), loading.rejected(checked))
+    assert_same_rows(job.skipped.read(), [(first[0]["path"], republished[0]["published_at"])])
+
+
+def test_latest_factors_survive_a_crash_and_ignore_a_late_older_snapshot(spark, tmp_path):
+    factors = Inbox(spark, tmp_path, "loss_factors")
+    job = aggregates.latest_factors(factors.stream, str(tmp_path / "job"))
+    factors.deliver(factor("0502", "a", 2.0), factor("0502", "b", 2.0), factor("0502", "c", 2.0))
+    job.catch_up()
+    factors.deliver(factor("0501", "a", 9.0), factor("0502", "b", 3.0), factor("0503", "c", None))
+    crash_after_storing(job)
+    assert_same_rows(
+        job.read().select("meter_code", "serial", "loss_factor"),
+        [("a", "0502", 2.0), ("b", "0502", 3.0), ("c", "0503", None)],
+    )
+
+
+def test_daily_pairs_are_revised_across_a_crash(spark, tmp_path):
+    listing = Inbox(spark, tmp_path, "file_listing")
+    job = aggregates.daily_file_pairs(listing.stream, str(tmp_path / "job"))
+    listing.deliver(*(sighting(f"aenc050{day}.TxF") for day in (1, 2, 3)))
+    job.catch_up()
+    listing.deliver(
+        sighting("tfroc0501.TxF", PUBLISHED - timedelta(hours=24)),
+        sighting("tfroc0502.TxF", PUBLISHED + timedelta(hours=24, seconds=1)),
+        sighting("aenc0502.TxF", PUBLISHED + timedelta(hours=24)),
+        sighting("tfroc0504.TxF"),
+    )
+    crash_after_storing(job)
+    assert_same_rows(
+        job.read().select("serial", "status"),
+        [("0501", "paired"), ("0502", "late"), ("0503", "no_factors"), ("0504", "no_readings")],
+    )
+
+
+def test_corrections_in_a_watched_tree_restate_both_reports(spark, tmp_path):
+    def publish(files, days):
+        moment = {"published_at": PUBLISHED + timedelta(days=days)}
+        return write_tree(tmp_path / "tree", [file | moment for file in files])
+
+    readings = [reading("0501", "a"), reading("0501", "gone"), reading("0501", "a", version="Tx2")]
+    root = publish(as_files(readings, [factor("0501", "a", 2.0), factor("0502", "a", 8.0)]), 0)
+    watcher = TreeWatcher(spark, root, str(tmp_path / "inbox"))
+    job = CorrectedReports(watcher.files(), str(tmp_path / "job"))
+    watcher.poll()
+    job.catch_up()
+    assert job.read().count() == 6
+
+    publish(as_files([reading("0501", "a", "I", 3.0), reading("0501", None)]), 0)
+    publish([raw_file("tfroc0502.TxF", ""), raw_file("aenc0501.Tx2", "")], 1)
+    watcher.poll()
+    crash_after_storing(job)
+    assert_same_rows(
+        job.read().select("report", "version", "meter_id", "energy_or"),
+        [("daily", "TxF", "a", 36.0), ("monthly", "TxF", "a", 36.0)],
+    )
+    assert job.ledger.read().count() == 4
+    assert_same_rows(job.warehouse.rejected_records.read().select("reason"), [("no_code",)])
+
+
+def test_an_older_publication_that_comes_later_changes_nothing(spark, tmp_path):
+    files = Inbox(spark, tmp_path, "raw_files")
+    job = CorrectedReports(files.stream, str(tmp_path / "job"))
+    (newer,), (older,) = as_files([reading("0501", "new")]), as_files([reading("0501", "old")])
+    for delivery in ([newer, newer], [older | {"published_at": PUBLISHED - timedelta(days=1)}]):
+        files.deliver(*delivery)
+        job.catch_up()
+        assert_same_rows(job.read().select("meter_id", "energy_stn"), [("new", 24.0)] * 2)
