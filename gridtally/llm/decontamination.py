@@ -100,7 +100,7 @@ def _item_marks(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]
     n_words = F.regexp_count(whole_text(), F.lit(_WORD))
     shorter = F.expr("shiftleft(1, length(bin(needed)) - 1)")
     items = (
-        benchmark.where(F.col("item_id").isNotNull() & (n_words > 0))
+        benchmark.where(n_words > 0)
         .select(
             F.col("item_id").cast("string"),
             whole_text().alias("text"),
@@ -164,8 +164,8 @@ def contamination(
     of the join and never changes the result, so the benchmark may be of any size.
 
     Texts of any length are read whole, and null has no words. Every row gets its own result, be it
-    repeated or without an id. Items without an id or words are ignored, and those that share an id
-    count as one. Either table may be empty.
+    repeated or without an id. Items that share an id count as one, and an item without an id hits
+    words but is not listed. Either table may be empty.
     """
     item_marks, windows = _item_marks(benchmark, window)
     rows = texts(docs).withColumn("text_key", text_key())

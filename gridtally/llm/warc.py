@@ -28,7 +28,7 @@ from gridtally.llm.batches import gathered, text_slices
 from gridtally.llm.frames import join_decisions, text_key, whole_text
 from gridtally.llm.warc_format import Damaged, Fields, payload_digest, whole_number
 from gridtally.operators.joins import attach
-from gridtally.storage import materialize, open_in_tasks
+from gridtally.storage import file_names, materialize, open_in_tasks, rename
 
 OK = "ok"
 
@@ -139,7 +139,7 @@ def write_archives(
     folder: str,
     segment_bytes: int = 1 << 14,
     chunk_bytes: int = 1 << 12,
-    records_per_file: int = 4_000,
+    records_per_file: int = 30_000,
     min_revisit_bytes: int = 0,
     date: datetime | None = None,
 ) -> None:
@@ -178,6 +178,10 @@ def write_archives(
         .write.option("maxRecordsPerFile", records_per_file)
         .text(folder, compression="none", lineSep="\0")
     )
+    spark = pages.sparkSession
+    for name in file_names(spark, folder, [""])[""]:
+        if name.startswith("part-"):
+            rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def _row(fields: Fields, file: str, status: str, n_segments: int = 1) -> dict:

@@ -23,7 +23,7 @@ def plain_contamination(rows, items):
     windows = {}
     for item_id, text in items:
         words = words_of(text)
-        for start in range(max(len(words) - 12, 1) if words and item_id is not None else 0):
+        for start in range(max(len(words) - 12, 1) if words else 0):
             windows.setdefault(words[start : start + 13], set()).add(str(item_id))
     for doc_id, text in rows:
         words, hit, found = words_of(text), set(), set()
@@ -31,7 +31,7 @@ def plain_contamination(rows, items):
             for start in range(len(words) - size + 1):
                 if ids := windows.get(words[start : start + size]):
                     hit |= set(range(start, start + size))
-                    found |= ids
+                    found |= ids - {"None"}
         yield doc_id, len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words)
 
 

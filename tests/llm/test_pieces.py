@@ -36,8 +36,10 @@ def unigram_model(tmp_path_factory):
 
 
 def best_paths(model, text, n_best):
-    """Scores and ids of the text's best paths, when it is encoded between other texts."""
-    (_, row, _) = pa.table(model.encode(["ab", text, "c"], n_best)).to_pylist()
+    """Scores and ids of the text's best paths, which the rest of its batch must not affect."""
+    others = " ".join("ab" * length for length in range(1, 14))
+    (_, row, _) = pa.table(model.encode([others, text, "c"], n_best)).to_pylist()
+    assert pa.table(model.encode([text], n_best)).to_pylist() == [row]
     paths = [(row["score"], row["ids"])]
     for other in row["runners_up"]:
         ids = list(row["ids"])

@@ -52,7 +52,9 @@ def test_pages_come_back_from_segments_in_many_files(spark, table, tmp_path):
     assert_same_rows(read.select(columns), expected)
     assert read.where("status != 'ok'").isEmpty() and not read.where("n_segments > 100").isEmpty()
 
-    for file in folder.glob("part-*"):
+    files = list(folder.glob("*.warc.gz"))
+    assert len(files) > 10
+    for file in files:
         rest = file.read_bytes()
         while rest:
             member = zlib.decompressobj(31)
