@@ -10,7 +10,11 @@ from tests.awkward_data import awkward_tables
 from tests.builders import Frames, write_tables
 
 # The tests run many small plans once each, for which the JVM's optimising compiler is a waste.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Without its native library, Hadoop also starts a process for every file that it writes.
+_QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")
