@@ -2,7 +2,8 @@
 
 A token's probability is that of its class after the classes before it, times that of the word
 within its class. Transitions are smoothed by Witten-Bell interpolation. Each class sets aside for
-unseen words one more count than it has words that were seen once.
+unseen words one more count than it has words that were seen once, and any one of them gets half a
+count, so that gibberish is less likely than the rarest known words.
 
 The vocabulary is a table with every training word. A bounded number of frequent words is looked up
 in the scan, so that they cannot skew a shuffle, and all others are found by a join.
@@ -24,6 +25,7 @@ from gridtally.llm.word_classes import BOUNDARY, WordClasses, cluster_words, wor
 from gridtally.llm.words import Words
 from gridtally.storage import materialize
 
+_UNSEEN_COUNT = 0.5
 _LOOKED_UP = (
     "doc_id long, is_training boolean, classes binary, n_known long, log_counts double, "
     "log_emission double, others array<struct<word: long, position: int>>"
@@ -49,7 +51,7 @@ class _Emissions:
         by_class = self.bands.groupby("word_class").sum()
         by_class = by_class.reindex(range(classes.n_classes), fill_value=0)
         sizes = (by_class["tokens"] + by_class["singles"] + 1).to_numpy(float)
-        self.unseen = np.log10((by_class["singles"] + 1).to_numpy(float) / sizes)
+        self.unseen = np.log10(_UNSEEN_COUNT / sizes)
         self.n_tokens = int(by_class["tokens"].sum()) + classes.n_texts
         self.n_distinct = int(by_class["words"].sum()) + (classes.n_texts > 0)
         self.words = classes.vocabulary.withColumns(

@@ -100,7 +100,7 @@ def test_scores_are_those_of_the_formulas(documents, class_of, broadcast_words):
         tokens, total = tokens_of(text), counts.total()
         base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in tokens)
         score = sum(
-            math.log10(transitions[gram] * (counts[token] or unseen[own]) / (seen + unseen)[own])
+            math.log10(transitions[gram] * (counts[token] or 0.5) / (seen + unseen)[own])
             for token, gram, own in zip(tokens, trigrams(tokens), map(class_of.get, tokens))
         )
         known = sum(token in counts for token in tokens)
@@ -112,6 +112,8 @@ def test_scores_are_those_of_the_formulas(documents, class_of, broadcast_words):
     assert_same_rows(found.drop("perplexity"), expected)
     held_out = [row for row in expected[:200] if not row[1]]
     assert sum(row[-1] for row in held_out) > 0.75 * sum(row[-2] for row in held_out)
+    unseen_words_only = found.where("n_tokens > 10000").first()
+    assert unseen_words_only.perplexity > 10 * max(10 ** (-row[-1] / row[2]) for row in held_out)
 
 
 def test_nothing_to_learn_from_or_to_score(documents):
