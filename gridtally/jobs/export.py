@@ -44,18 +44,18 @@ def file_stem() -> Column:
     return F.expr("substring_index(left(file, length(file) - length('.csv')), '/', -1)")
 
 
-def _lines(
-    rows: DataFrame, scopes: DataFrame, file: Column, headers: dict[str, str], order: list[str]
-) -> DataFrame:
-    """A header for each of the scopes, and a line for each row. `headers` is by column."""
+def _line(rows: DataFrame, columns: list[str]) -> Column:
     types = dict(rows.dtypes)
     cells = [
         text_cell(F.col(quoted(column))) if types[column] == "string" else F.col(quoted(column))
-        for column in headers
+        for column in columns
     ]
-    header = sorted_files.line_of_texts(F.lit(list(headers.values())))
-    data = rows.select(file.alias("file"), *order, sorted_files.line(cells).alias("line"))
-    return data.unionByName(scopes.select(file.alias("file"), header.alias("line")), True)
+    return sorted_files.line(cells).alias("line")
+
+
+def _headers(scopes: DataFrame, file: Column, names: list[str]) -> DataFrame:
+    line = sorted_files.line(text_cell(F.lit(name)) for name in names)
+    return scopes.select(file.alias("file"), line.alias("line"))
 
 
 @dataclass(frozen=True)
@@ -63,10 +63,16 @@ class _Report:
     prefix: str
     columns: list[str]
 
+    def file(self) -> Column:
+        return _file(F.lit(self.prefix))
+
     def lines(self, rows: DataFrame, scopes: DataFrame) -> DataFrame:
+        """A header for each scope and a line for each row, which may have its `file` already."""
+        file = F.col("file") if "file" in rows.columns else self.file().alias("file")
         order = [column for column in REPORT_ORDER if column in self.columns]
-        headers = {column: REPORT_HEADERS[column] for column in self.columns}
-        return _lines(rows, scopes, _file(F.lit(self.prefix)), headers, order)
+        headers = _headers(scopes, self.file(), [REPORT_HEADERS[name] for name in self.columns])
+        data = rows.select(file, *order, _line(rows, self.columns))
+        return data.unionByName(headers, allowMissingColumns=True)
 
     def cell(self, column: str) -> Column:
         if column not in self.columns:
@@ -81,12 +87,14 @@ _DAILY = _Report(DAILY_REPORT_PREFIX, ["meter_id", "flow", "reading_date", "ener
 
 def report_files() -> Column:
     """The paths of a scope's two report files."""
-    return F.array(*(_file(F.lit(report.prefix)) for report in (_MONTHLY, _DAILY)))
+    return F.array(_MONTHLY.file(), _DAILY.file())
 
 
 def report_lines(daily: DataFrame, monthly: DataFrame, scopes: DataFrame) -> DataFrame:
     """The lines of both files of distinct `scopes`, to be sorted by `REPORT_ORDER`."""
-    return _DAILY.lines(daily, scopes).unionByName(_MONTHLY.lines(monthly, scopes), True)
+    return _DAILY.lines(daily, scopes).unionByName(
+        _MONTHLY.lines(monthly, scopes), allowMissingColumns=True
+    )
 
 
 def report_values(is_data: Column) -> list[Column]:
@@ -105,8 +113,9 @@ def export_reports(readings: DataFrame, factors: DataFrame, folder: str) -> Data
     """Compute and write both reports of loaded rows. Returns the files' sections and scopes."""
     calendar = storage.materialize(consumption.report_calendar(readings, factors), "calendar")
     scopes = calendar.select(*SCOPE).distinct()
-    daily, monthly = consumption.daily_rows(calendar), consumption.monthly_rows(calendar)
-    lines = report_lines(daily, monthly, scopes)
+    # The file is named once for a series, not for each of its days.
+    daily = consumption.daily_rows(calendar.withColumn("file", _DAILY.file()), "file")
+    lines = report_lines(daily, consumption.monthly_rows(calendar), scopes)
     sections = sorted_files.write_sorted_files(lines, REPORT_ORDER, folder)
     sorted_files.count_files(sections)
     return sections.join(scopes.withColumn("file", F.explode(report_files())), "file")
@@ -128,8 +137,9 @@ def read_reports(exported: DataFrame, folder: str) -> DataFrame:
 
 def write_family(table: DataFrame, family: str, folder: str) -> int:
     """Write one file per scope of a consolidated table, in the order published, and count them."""
-    headers = {column: column for column in table.columns if column not in SCOPE}
-    order = ["source_file", "row_in_file"]
-    scopes = table.select(*SCOPE).distinct()
-    lines = _lines(table, scopes, family_file(F.lit(family)), headers, order)
+    columns = [column for column in table.columns if column not in SCOPE]
+    file, order = family_file(F.lit(family)), ["source_file", "row_in_file"]
+    lines = table.select(file.alias("file"), *order, _line(table, columns)).unionByName(
+        _headers(table.select(*SCOPE).distinct(), file, columns), allowMissingColumns=True
+    )
     return sorted_files.count_files(sorted_files.write_sorted_files(lines, order, folder))

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.schema import ATTRIBUTES
 from gridtally.sources import tables
 from gridtally.storage import scratch_folder
 from gridtally.streaming import aggregates
@@ -50,4 +51,5 @@ def stream_latest_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report, kept current as readings and snapshots arrive."""
-    return _replayed(MonthlyReport, *tables.readings_and_factors(spark, data_dir))
+    readings, factors = tables.readings_and_factors(spark, data_dir)
+    return _replayed(MonthlyReport, readings.drop("meter_name"), factors.drop(*ATTRIBUTES[1:]))
