@@ -118,5 +118,6 @@ def test_scores_are_those_of_the_formulas(documents, class_of, broadcast_words):
 
 def test_nothing_to_learn_from_or_to_score(documents):
     row = class_lm.score_texts(documents([(1, "a b")]), F.lit(False)).first()
-    assert row[:6] == (1, False, 3, 0, 0, 0) and row.perplexity == pytest.approx(64)
+    assert row[:6] == (1, False, 3, 0, 0, 0)
+    assert row.score == pytest.approx(math.log10((1 / 64) ** 3 * 0.5**2))
     assert class_lm.score_texts(documents([])).isEmpty()
