@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.batches import list_array, offsets_of, slice_bounds, text_slices
-from gridtally.llm.frames import whole_text
+from gridtally.llm.frames import limit_batch_bytes, whole_text
 from gridtally.llm.tallies import tally
 from gridtally.llm.word_classes import BOUNDARY, WordClasses, cluster_words, word_hashes
 from gridtally.llm.words import Words
@@ -209,6 +209,7 @@ def score_texts(
     smoothed unigrams). Repeated rows and those without an id each count and get their result.
     Without training rows nothing is known, and an empty table gives no rows.
     """
+    limit_batch_bytes(docs.sparkSession)
     is_training = F.lit(True) if training is None else training.eqNullSafe(True)
     rows = docs.select(
         F.col("doc_id").cast("long"), is_training.alias("is_training"), whole_text().alias("text")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.batches import list_array, text_slices
-from gridtally.llm.frames import text_key, texts, whole_text, without_rows
+from gridtally.llm.frames import limit_batch_bytes, text_key, texts, whole_text, without_rows
 from gridtally.llm.words import AT_PUNCTUATION, Words, gram_hashes
 from gridtally.storage import materialize
 
@@ -167,6 +167,7 @@ def contamination(
     repeated or without an id. Items that share an id count as one, and an item without an id hits
     words but is not listed. Either table may be empty.
     """
+    limit_batch_bytes(docs.sparkSession)
     item_marks, windows = _item_marks(benchmark, window)
     rows = texts(docs).withColumn("text_key", text_key())
     marked = _fingerprinted(rows, windows, window - 1, _sieve(item_marks, sieve_bits))

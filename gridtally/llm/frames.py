@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.storage import materialize
@@ -10,6 +10,17 @@ from gridtally.storage import materialize
 # A session setting: the most decisions, of a few numbers each, that are broadcast.
 MAX_BROADCAST_ROWS = "spark.gridtally.maxBroadcastDecisions"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have rows go to Python a few megabytes at a time, unless the session says otherwise.
+
+    A task holds several copies of a batch, all outside the heap. The setting has to stay, since it
+    is read only when a DataFrame is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def whole_text(column: str = "text") -> Column:

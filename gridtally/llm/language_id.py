@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.batches import list_array, offsets_of, text_slices
+from gridtally.llm.frames import limit_batch_bytes
 
 UNDETERMINED = "und"
 
@@ -140,13 +142,12 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _dense_batches(examples: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    features, values = (examples[name].combine_chunks() for name in ("features", "values"))
+def _dense_batches(examples: list[pa.StructScalar]) -> Iterator[tuple[slice, np.ndarray]]:
     for start in range(0, len(examples), _BATCH_ROWS):
         rows = slice(start, start + _BATCH_ROWS)
-        owners = np.repeat(np.arange(len(features[rows])), features[rows].value_lengths())
-        profiles = np.zeros((len(features[rows]), _FEATURES), np.float32)
-        profiles[owners, features[rows].flatten()] = values[rows].flatten()
+        profiles = np.zeros((len(examples[rows]), _FEATURES), np.float32)
+        for profile, example in zip(profiles, examples[rows]):
+            profile[example["features"].values.to_numpy()] = example["values"].values.to_numpy()
         yield rows, profiles
 
 
@@ -159,13 +160,12 @@ def fit(docs: DataFrame, sample_rows: int = 2_000, epochs: int = 3) -> LanguageM
     """
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
-    examples = (
-        _sample(labelled, sample_rows)
-        .mapInArrow(_examples, _EXAMPLE)
-        .toArrow()
-        .sort_by([("turn", "ascending"), ("lang", "ascending")])
-    )
-    languages, labels = np.unique(np.array(examples["lang"], object), return_inverse=True)
+    limit_batch_bytes(docs.sparkSession)
+    table = _sample(labelled, sample_rows).mapInArrow(_examples, _EXAMPLE).toArrow()
+    order = pc.sort_indices(table, [("turn", "ascending"), ("lang", "ascending")]).to_numpy()
+    unordered = [example for batch in table.to_batches() for example in batch.to_struct_array()]
+    examples = [unordered[row] for row in order]
+    languages, labels = np.unique(np.array(table["lang"], object)[order], return_inverse=True)
     code = codewords(len(languages))
     targets = code[labels].astype(np.float32)
 
@@ -184,6 +184,7 @@ def fit(docs: DataFrame, sample_rows: int = 2_000, epochs: int = 3) -> LanguageM
 
 
 def _prediction(spark: SparkSession, model: LanguageModel, min_lead: float) -> Column:
+    limit_batch_bytes(spark)
     shared = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf(_PREDICTION)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.batches import offsets_of, text_slices
 from gridtally.llm.cuckoo import CuckooFilter
-from gridtally.llm.frames import join_decisions, only_ids, text_key, texts
+from gridtally.llm.frames import join_decisions, limit_batch_bytes, only_ids, text_key, texts
 from gridtally.operators.joins import attach
 from gridtally.storage import finished_folders, materialize, write_folder
 
@@ -62,6 +62,7 @@ def _updated_filter(shard: tuple, crossings: pa.Table, stored: pa.Table) -> pa.T
 
 
 def _encoded(docs: DataFrame) -> DataFrame:
+    limit_batch_bytes(docs.sparkSession)
     return texts(docs).select("doc_id", text_key().alias("text_key"), F.col("text").cast("binary"))
 
 

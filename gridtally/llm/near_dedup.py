@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.batches import list_array, offsets_of, run_starts, text_slices
-from gridtally.llm.frames import only_ids, text_key, texts, without_rows
+from gridtally.llm.frames import limit_batch_bytes, only_ids, text_key, texts, without_rows
 from gridtally.llm.lsh_forest import Forest, search
 from gridtally.llm.words import Words, gram_hashes
 from gridtally.operators.components import component_roots
@@ -239,6 +239,7 @@ def near_copy_groups(
     Repeated rows get the same result. Different texts under one id each keep their links, and may
     be taken for one document. A row without an id is linked with nothing, and kept.
     """
+    limit_batch_bytes(docs.sparkSession)
     rows = texts(docs)
     sketches = materialize(_sketches(rows, likeness, forest), "sketches")
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridtally.llm.batches import list_array, offsets_of, text_slices
-from gridtally.llm.frames import texts
+from gridtally.llm.frames import limit_batch_bytes, texts
 from gridtally.llm.piece_lattice import IMPOSSIBLE, UNIT, Lattice, Trie
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -186,6 +186,7 @@ def encode(docs: DataFrame, model: PieceModel, n_best: int = 4) -> DataFrame:
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
+    limit_batch_bytes(docs.sparkSession)
     shared = _share(docs.sparkSession, model)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,6 +216,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Null ids give a null text. An id that is null or not the model's counts as the unknown piece,
     control pieces give nothing, and bytes that are not UTF-8 give replacement characters.
     """
+    limit_batch_bytes(encoded.sparkSession)
     shared = _share(encoded.sparkSession, model)
 
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

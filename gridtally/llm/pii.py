@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridtally.llm.batches import text_slices
-from gridtally.llm.frames import texts, whole_text
+from gridtally.llm.frames import limit_batch_bytes, texts, whole_text
 from gridtally.llm.pii_patterns import KINDS, Span, pattern_spans
 from gridtally.llm.tagger import MARGIN, PADDING, WIDTH, Tagger, symbols_of
 from gridtally.storage import materialize
@@ -90,6 +90,7 @@ def _sample(rows: DataFrame, label: Callable[[dict], list[Span]], size: int) ->
             windows = (_windows(text, _apart(spans, len(text))) for text, spans in labelled)
             yield pa.RecordBatch.from_pylist([*chain.from_iterable(windows)], _EXAMPLES)
 
+    limit_batch_bytes(rows.sparkSession)
     windows = materialize(rows.mapInArrow(cut, from_arrow_schema(_EXAMPLES)), "tagger-windows")
     strata = windows.groupBy("stratum").agg(F.approx_count_distinct("draw").alias("windows"))
     # A window's turn is about its rank within its stratum, and needs no sort of the stratum.
@@ -192,4 +193,5 @@ def find(docs: DataFrame, model: PiiModel, redact: bool = False) -> DataFrame:
                 columns["text"] = [*map(_redacted, originals, spans)]
             yield pa.record_batch(columns, schema=pa.schema(fields))
 
+    limit_batch_bytes(docs.sparkSession)
     return texts(docs).mapInArrow(scan, from_arrow_schema(pa.schema(fields)))

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridtally.llm import warc_format
 from gridtally.llm.batches import gathered, text_slices
-from gridtally.llm.frames import join_decisions, text_key, whole_text
+from gridtally.llm.frames import join_decisions, limit_batch_bytes, text_key, whole_text
 from gridtally.llm.warc_format import Damaged, Fields, payload_digest, whole_number
 from gridtally.operators.joins import attach
 from gridtally.storage import file_names, materialize, open_in_tasks, rename
@@ -155,6 +155,8 @@ def write_archives(
     Rows with the same id and payload are the same record, stored once for each. Other columns are
     ignored, and an empty table gives a folder without records.
     """
+    spark = pages.sparkSession
+    limit_batch_bytes(spark)
     pages = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), whole_text("html").alias("text")
     )
@@ -178,7 +180,6 @@ def write_archives(
         .write.option("maxRecordsPerFile", records_per_file)
         .text(folder, compression="none", lineSep="\0")
     )
-    spark = pages.sparkSession
     for name in file_names(spark, folder, [""])[""]:
         if name.startswith("part-"):
             rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
@@ -314,6 +315,7 @@ def read_archives(spark: SparkSession, folder: str, max_loaded_bytes: int = 1 <<
     row with ``truncated``, ``bad_record_head`` or ``bad_compression``. A record that is stored
     twice is returned twice, while a repeated continuation counts once.
     """
+    limit_batch_bytes(spark)
     files, open_large = _archive_files(spark, folder, max_loaded_bytes)
 
     def scan(rows_of, schema: pa.Schema) -> DataFrame:
