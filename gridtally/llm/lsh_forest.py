@@ -21,7 +21,7 @@ _REGION_DIGITS = 4
 _TAIL_DIGITS = 4
 _DIGIT_BITS = 16
 _SHINGLES_AT_ONCE = 512
-_ENTRIES_AT_ONCE = 500_000
+_ENTRIES_AT_ONCE = 100_000
 _FOUND = "doc_id long, n_shingles long, partner long, partner_shingles long, region long"
 
 

@@ -31,7 +31,7 @@ from gridtally.operators.joins import attach
 from gridtally.storage import materialize
 
 # Pairs are confirmed in blocks whose sets hold at most about this many shingles together.
-_BLOCK_SHINGLES = 4_000_000
+_BLOCK_SHINGLES = 1_000_000
 _LINKS = pa.schema({"high": pa.int64(), "low": pa.int64()})
 
 
