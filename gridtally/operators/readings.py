@@ -4,7 +4,7 @@ Each function takes the readings as loaded. Rows are added up before they are sh
 reading that is repeated very many times weighs no more on any task than one that is not.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import dates, energy
@@ -50,11 +50,11 @@ def energy_totals(readings: DataFrame, keys: list[str]) -> DataFrame:
     return with_energy(readings).groupBy(*keys).agg(F.sum("energy_stn").alias("energy_stn"))
 
 
-def energy_calendar(rows: DataFrame, *apart: str) -> DataFrame:
+def energy_calendar(rows: DataFrame, *apart: str, **others: Column) -> DataFrame:
     """Total the `energy_stn` of dated rows per series and calendar `month`.
 
     `days` holds the total of each day of the month, and `copies` counts the rows. Rows that differ
-    in the columns `apart` are not added up.
+    in the columns `apart` are not added up. `others` are further aggregates, by name.
     """
     return (
         rows.withColumn("day", F.dayofmonth("reading_date"))
@@ -63,6 +63,7 @@ def energy_calendar(rows: DataFrame, *apart: str) -> DataFrame:
             F.sum("energy_stn").alias("energy_stn"),
             dates.each_day("sum", "energy_stn").alias("days"),
             F.count("*").alias("copies"),
+            *(aggregate.alias(name) for name, aggregate in others.items()),
         )
     )
 

@@ -26,11 +26,12 @@ def headers(files: DataFrame) -> DataFrame:
     return files.withColumn("header_line", F.explode(first_line)).drop("content")
 
 
-def blocks(files: DataFrame, size: int = BLOCK_RECORDS) -> DataFrame:
+def blocks(files: DataFrame, size: int = BLOCK_RECORDS, by_scope: bool = True) -> DataFrame:
     """Cut files into blocks of lines. A file without records gives one empty block.
 
-    The one shuffle here spreads the blocks of large files and brings together the small files
-    of a scope, so the records can be aggregated or stored by scope without moving again.
+    With `by_scope`, one shuffle spreads the blocks of large files and brings together the small
+    files of a scope, so the records can be stored by scope without moving again. A job that keeps
+    little of each record does better to parse the blocks where they were read.
     """
     numbers = f"sequence(0, int(greatest(size(lines) - 2, 0) div {size}))"
     rows_before = "rows_before" if "rows_before" in files.columns else "0"
@@ -39,12 +40,12 @@ def blocks(files: DataFrame, size: int = BLOCK_RECORDS) -> DataFrame:
         f"slice(lines, 2 + number * {size}, {size}) AS block)"
     )
     # The header too comes from the generator, or a filter on it would decode the file again.
-    return (
+    cut = (
         files.withColumn("lines", cells.lines("content"))
         .selectExpr("*", f"inline(transform({numbers}, number -> {block}))")
         .drop("content", "lines")
-        .hint("rebalance", *SCOPE, "first_row")
     )
+    return cut.hint("rebalance", *SCOPE, "first_row") if by_scope else cut
 
 
 def block_records(

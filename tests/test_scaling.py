@@ -82,6 +82,13 @@ def test_the_report_reads_only_its_own_columns(spark, market_dir, final_plan):
     assert not re.search("meter_name|importer|published_at", plan)
 
 
+def test_the_report_from_files_shuffles_neither_lines_nor_hours(spark, market_dir, final_plan):
+    facts = screening.file_facts(PublicationTables(spark, market_dir).files(Selection()))
+    after_shuffle, _, in_scan = final_plan(facts).rpartition("Exchange")
+    assert in_scan.count("FileScan") == 1 and in_scan.count("ISO-8859-1") == 1
+    assert not re.search("FileScan|block#|cells#|hour_01", after_shuffle)
+
+
 def test_factor_conflicts_need_no_join(spark, market_dir, final_plan):
     assert "Join" not in final_plan(QUERIES["factor_conflicts"](spark, market_dir))
 
