@@ -9,7 +9,9 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from gridtally.runtime import JOB_SETTINGS, default_settings
 
 # The scratch folder of this process, followed by those of the `scratch_space` blocks it is in.
 _scratch_names = [f"gridtally-{uuid.uuid4().hex}"]
@@ -72,6 +74,15 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
 
 
+def latest_finished(spark: SparkSession, parent: str) -> Iterator[str]:
+    """`finished_folders` from the last name back. A folder is opened only when its turn comes."""
+    file_system, location = _locate(spark, parent)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    for name in sorted((entry.getPath().getName() for entry in entries), reverse=True):
+        if file_system.exists(location.suffix(f"/{name}/{FINISHED_MARK}")):
+            yield name
+
+
 def open_in_tasks(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str]:
     """A file system that tasks can use, and the path within it.
 
@@ -115,6 +126,23 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staged(rows: DataFrame, part: Column) -> Iterator[DataFrame]:
+    """Hold rows that are too many to cache in a scratch table, until the block ends.
+
+    They get the further column `part`, and a filter on it opens only the files of that part.
+    """
+    spark, rows = rows.sparkSession, rows.withColumn("part", part)
+    own_folder = scratch_folder(spark, "staged")
+    try:
+        with default_settings(spark, JOB_SETTINGS):
+            rows.write.parquet(own_folder, partitionBy="part")
+        yield spark.read.schema(rows.schema).parquet(own_folder)
+    finally:
+        file_system, location = _locate(spark, own_folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Make a new folder for the block's scratch tables, and remove it when the block ends.

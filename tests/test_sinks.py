@@ -128,3 +128,13 @@ def test_scratch_space_removes_only_what_it_made(spark):
         assert storage.exists(spark, inside)
     assert not storage.exists(spark, inside)
     assert outside.count() == 3
+
+
+def test_staged_rows_are_read_by_part_and_removed_afterwards(spark, rows):
+    with storage.staged(rows(("a", "x", 1), ("b", "x", 2)), F.col("folder")) as held:
+        files = held.inputFiles()
+        assert {Path(file).parent.name for file in files} == {"part=a", "part=b"}
+        assert_same_rows(held.where("part = 'b'"), [("b", "x", 2, "b")])
+    assert not storage.exists(spark, files[0])
+    with storage.staged(rows(), F.col("folder")) as held:
+        assert held.where("part = 'b'").isEmpty()
