@@ -81,14 +81,13 @@ class KeyedTable:
     def _current_folders(self, before: int | None = None) -> list[tuple[int, str]]:
         """The finished upserts in order, from the last one that holds the whole table."""
         current = []
-        for name in sorted(storage.finished_folders(self.spark, self.path)):
+        for name in storage.latest_finished(self.spark, self.path):
             number, kind = name.split("-")
-            if before is not None and int(number) >= before:
-                break
-            if kind == _WHOLE:
-                current.clear()
-            current.append((int(number), kind))
-        return current
+            if before is None or int(number) < before:
+                current.append((int(number), kind))
+                if kind == _WHOLE:
+                    break
+        return current[::-1]
 
     def _scan(self, folders: list[tuple[int, str]]) -> DataFrame:
         schema = StructType([*self.schema, StructField("upsert_no", LongType())])

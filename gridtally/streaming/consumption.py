@@ -6,12 +6,12 @@ per meter: the energy of each of its flows, and the latest factor of each of its
 facts that have a flow are the report.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.operators import consumption, screening
 from gridtally.runtime import cached, run_together
-from gridtally.schema import METER, SCOPE, SERIES
+from gridtally.schema import METER, SERIES
 from gridtally.sinks.appended import AppendedTable
 from gridtally.sinks.keyed import KeyedTable
 from gridtally.streaming.job import StreamJob
@@ -42,17 +42,14 @@ def _combine(facts: DataFrame, *apart: str) -> DataFrame:
 
 
 def _restated(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """All facts of the meters for which something arrived, with their adjusted energy."""
-    affected = F.sum("copies").over(Window.partitionBy(*METER)) > 0
+    """The known and the arrived facts of some meters together, with their adjusted energy."""
     return (
         known.selectExpr(*_FACT, *_FACT_VALUES, "0 AS copies")
         .union(arrived.selectExpr(*_FACT, *_FACT_VALUES, "1 AS copies"))
         # Both sides are down to a few rows per meter, so one shuffle can serve all that follows.
         .repartition(*METER)
         .transform(_combine)
-        .withColumn("affected", affected)
         .transform(consumption.adjust_facts)
-        .where("affected")
         .select(*_FACT, *_FACT_VALUES, "energy_or", "factor_status")
     )
 
@@ -74,7 +71,7 @@ class MonthlyReport(StreamJob):
         with cached(_combine(batch, *screening.VERDICT)) as screened:
             arrived = screening.usable(screened)
             # As of before this batch, so that a repeated batch is not added to its own first try.
-            known = self.facts.read(before=number, within=arrived.select(*SCOPE))
+            known = self.facts.read(before=number, within=arrived.select(*METER))
             run_together(
                 self.spark,
                 lambda: self.facts.upsert(_restated(known, arrived), number),
