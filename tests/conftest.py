@@ -20,7 +20,8 @@ _QUICK_JVM = (
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a task that fails gets another attempt.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
