@@ -6,9 +6,11 @@ Huang, 1991). Scores are integers, so that ties are ties however they were added
 """
 
 import heapq
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,9 @@ _NO_PIECE, _UNCOVERED = -1, -2
 _UNCOVERED_PENALTY = 10 * UNIT
 _CODE_POINT_BITS = 21
 _NO_CHARACTER = (1 << _CODE_POINT_BITS) - 1
+# A step on arrays costs about as much as this many steps through a single segment.
+_FEW_SEGMENTS = 8
+_NODES_AT_ONCE = 4_096
 
 
 @dataclass(frozen=True)
@@ -103,6 +108,10 @@ class Lattice:
         nodes = self._starts
         for offset in range(1, lengths.max(initial=0) + 1):
             nodes = nodes[self._characters[nodes] != _NO_CHARACTER] + 1
+            if len(nodes) < _FEW_SEGMENTS and offset > len(back):
+                for node in nodes.tolist():
+                    self._finish_segment(node, result)
+                break
             totals = forward[nodes - back[:offset]]
             totals += self._trie.scores[self._pieces[nodes, :offset].T]
             best = totals.argmax(axis=0), np.arange(len(nodes))
@@ -111,6 +120,21 @@ class Lattice:
             margins[nodes] = forward[nodes] - totals.max(axis=0)
         return result
 
+    def _finish_segment(self, first: int, result: np.ndarray) -> None:
+        """Fill in the `result` of `_viterbi` from a node to the end of its long segment."""
+        depth, end = self._pieces.shape[1], self._ends[np.searchsorted(self._ends, first)] + 1
+        recent = deque(result[0, first - depth : first][::-1].tolist(), depth)
+        for start in range(first, end, _NODES_AT_ONCE):
+            nodes, found = slice(start, min(start + _NODES_AT_ONCE, end)), []
+            for scores in self._trie.scores[self._pieces[nodes]].tolist():
+                totals = [*map(add, recent, scores)]
+                best = max(totals)
+                step = totals.index(best)
+                totals[step] = -IMPOSSIBLE
+                found.append((best, step + 1, best - max(totals)))
+                recent.appendleft(best)
+            result[:, nodes] = np.transpose(found)
+
     def _ids(self, pieces: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids for pieces that end at these nodes, and how many each piece gives."""
         widths = np.ones(len(pieces), np.int64)

@@ -101,3 +101,12 @@ def test_faulty_ids_and_empty_tables(table, documents, model):
     decoded = pieces.decode(table("doc_id long, ids array<int>", rows), model)
     assert_same_rows(decoded, enumerate([None, "", "a", "a\ufffd", "a" + " ⁇ " * 3]))
     assert pieces.decode(pieces.encode(documents([]), model), model).isEmpty()
+
+
+def test_a_long_unbroken_run_is_cut_alike_alone_and_among_many():
+    vocabulary = pieces.PieceModel.load()
+    runs = [unit * 1_500 for unit in ("xxx", "ana", "ere", "===", "   ", "ion", "sta", "ост")]
+    together = vocabulary.encode([*runs, *(run[3:] for run in runs)], 4)
+    for number, run in enumerate(runs):
+        for name, alone in vocabulary.encode([run], 4).items():
+            assert alone[0] == together[name][number]
