@@ -3,11 +3,18 @@
 Each stage takes all that the one before it kept. All but the last return the surviving rows
 unchanged, with whatever columns they came with. Empty input gives empty output throughout, and
 texts of any length are read whole.
+
+Run as a script, it keeps every stage's output and carries on where an earlier run stopped.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.llm import decontamination, exact_dedup, language_id, near_dedup, pieces, tables
+from gridtally.llm.builds import CorpusBuild
+from gridtally.runtime import build_session
 from gridtally.storage import materialize
 
 
@@ -55,3 +62,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that are still to do, and print how many documents each has kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="folder with the documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages of this one input")
+    options = parser.parse_args(arguments)
+    build = CorpusBuild(build_session(), STAGES, options.tables, options.output)
+    build.run()
+    build.funnel().show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
