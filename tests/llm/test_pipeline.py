@@ -49,3 +49,12 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, table, data_dir, name, d
     assert len(result) == len(ODD_ROWS) - dropped
     assert name == "sentencepiece" or set(result) <= set(docs.collect())
     assert stage(spark, table(DOCUMENTS, []), data_dir).isEmpty()
+
+
+def test_the_script_stores_its_stages_and_counts_them(table, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[::4])
+    docs = table(DOCUMENTS, [(1, "some words", "aa"), (2, "123", "aa")])
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    corpus_pipeline.main(["--tables", data_dir, "--output", f"{data_dir}/build"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|language_id|2|1|" in printed and "|sentencepiece|1|1|" in printed
