@@ -4,6 +4,7 @@ Tag 0 is outside any span. A span of kind k begins with tag 2k + 1 and goes on w
 Arrays have the time step first and the window last, so that each step works on contiguous rows.
 """
 
+import math
 import string
 from bisect import bisect_right
 from collections import defaultdict
@@ -22,6 +23,7 @@ NON_ASCII, PADDING = 128, 129
 _STRIDE = WIDTH - 2 * MARGIN
 # Up to this many multiplications, OpenBLAS starts no threads that would compete with other tasks.
 _SINGLE_THREADED_PRODUCTS = 1 << 18
+_CACHE_LINE_BYTES = 64
 _EMBEDDING = 7
 _TRAINING_WINDOWS = 48
 _LEARNING_RATE = 0.03
@@ -48,19 +50,27 @@ def symbols_of(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le"), "<u4"), NON_ASCII).astype(np.uint8)
 
 
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An unfilled array that starts at a cache line, so that no vector load straddles two."""
+    size = math.prod(shape) * dtype.itemsize
+    memory = np.empty(size + _CACHE_LINE_BYTES, np.uint8)
+    return memory[-memory.ctypes.data % _CACHE_LINE_BYTES :][:size].view(dtype).reshape(shape)
+
+
 def _may_have_span(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Whether the paths with spans are together likelier than the one without any.
 
     If they are not, none of them is the best path. Odds that overflow count as a yes.
     """
     moves = np.exp(transitions - transitions[0, 0]).T
-    reaching = 1
+    odds, reaching, floor = _aligned((3, *emissions.shape[1:]), emissions.dtype)
+    reaching[:], floor[:] = 1, _NEGLIGIBLE
     with np.errstate(over="ignore", invalid="ignore"):
         for emission in emissions:
-            odds = emission - emission[0]
-            np.exp(np.maximum(odds, _NEGLIGIBLE, out=odds), out=odds)
+            np.subtract(emission, emission[0], out=odds)
+            np.exp(np.maximum(odds, floor, out=odds), out=odds)
             odds *= reaching
-            reaching = moves @ odds
+            np.matmul(moves, odds, out=reaching)
         return ~(odds.sum(axis=0) <= 2)
 
 
@@ -116,32 +126,42 @@ class Tagger:
         return np.where(continues & ~same_kind, _FORBIDDEN, self.weights["transitions"])
 
     def _states(self, windows: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """Both directions' states at every step. Sigmoids are computed as (1 + tanh) / 2."""
+        """Both directions' states at every step. Sigmoids are computed as (1 + tanh) / 2.
+
+        Within a step the unit comes before the direction, so that each gate is one run of memory.
+        """
         matrix = self.weights["gates"]
         hidden, (steps, count) = matrix.shape[1] // 4, windows.shape
         vectors = self.weights["families"][_FAMILY_OF] + self.weights["symbols"]
-        vectors = np.pad(vectors, [(0, 0), (0, 1)], constant_values=1).take(windows, axis=0)
-        inputs = np.zeros((2, matrix.shape[2], count), matrix.dtype)
-        gates = np.empty((2, 4 * hidden, count), matrix.dtype)
-        admit, retain, reveal, fresh = np.split(gates, 4, axis=1)
-        sigmoids, state = gates[:, : 3 * hidden], inputs[:, :hidden]
-        cell = np.zeros_like(state)
-        states = np.empty((steps, 2, hidden, count), matrix.dtype)
+        vectors = vectors.take(windows, axis=0).swapaxes(1, 2)
+        inputs, gates, cell = (
+            _aligned((units, 2, count), matrix.dtype)
+            for units in (matrix.shape[2], 4 * hidden, hidden)
+        )
+        admit, retain, reveal, fresh = np.split(gates, 4)
+        sigmoids, state = gates[: 3 * hidden], inputs[:hidden]
+        cell[:], state[:], inputs[-1] = 0, 0, 1
+        by_direction = [array.swapaxes(0, 1) for array in (inputs, gates, cell)]
+        ahead, behind = by_direction[0][:, hidden:-1]
+        states = _aligned((steps, 2, hidden, count), matrix.dtype)
         for step in range(steps):
-            inputs[0, hidden:], inputs[1, hidden:] = vectors[step].T, vectors[~step].T
-            np.tanh(np.matmul(matrix, inputs, out=gates), out=gates)
+            ahead[:], behind[:] = vectors[step], vectors[~step]
+            np.matmul(matrix, by_direction[0], out=by_direction[1])
+            np.tanh(gates, out=gates)
             sigmoids += 1
             sigmoids *= 0.5
             if tape is not None:
-                tape.append((inputs.copy(), gates.copy(), cell.copy()))
+                tape.append([array.copy() for array in by_direction])
             cell *= retain
             cell += np.multiply(admit, fresh, out=fresh)
             np.multiply(reveal, np.tanh(cell, out=fresh), out=state)
-            states[step, 0], states[~step, 1] = state
+            states[step, 0], states[~step, 1] = state[:, 0], state[:, 1]
         return states.reshape(steps, 2 * hidden, count)
 
     def _emit(self, states: np.ndarray) -> np.ndarray:
-        return self.weights["emit"] @ states + self.weights["bias"]
+        emit, bias = self.weights["emit"], self.weights["bias"]
+        emissions = _aligned((len(states), len(emit), states.shape[2]), states.dtype)
+        return np.add(np.matmul(emit, states, out=emissions), bias, out=emissions)
 
     def _crf(self, emissions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         """The tags' negative log likelihood, and its gradients by emissions and transitions."""
