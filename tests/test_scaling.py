@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from gridtally.operators import consumption, outages, screening, trading
+from gridtally.operators import consumption, outages, repeats, screening, trading
+from gridtally.operators.factors import factor_conflicts
 from gridtally.operators.joins import restriction
 from gridtally.plans.registry import QUERIES
 from gridtally.selection import Selection
@@ -93,6 +94,24 @@ def test_factor_conflicts_need_no_join(spark, market_dir, final_plan):
     assert "Join" not in final_plan(QUERIES["factor_conflicts"](spark, market_dir))
 
 
+def assert_grouped_in_tasks(plan: str, tasks: int) -> None:
+    """Every shuffle has so many partitions, and the scan holds no rows before the first."""
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)) == {str(tasks)}
+    assert not re.search("Aggregate|Sort", plan.rpartition("Exchange")[2])
+
+
+def test_factor_conflicts_take_more_tasks_for_more_rows(spark, frames, final_plan, monkeypatch):
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    single = [factor("0501", f"m{number}", 1.0) for number in range(10 * tasks - 4)]
+    first = [factor("0501", "a", 0.0), factor("0501", "A", None)]
+    last = [factor("0501", "a", -0.0), factor("0501", "a", 2.0)]
+    conflicts = factor_conflicts(frames.factors(first + single + last))
+    assert_grouped_in_tasks(final_plan(conflicts), tasks)
+    counts = conflicts.select("meter_id", "row_count", "spellings", "variants")
+    assert_same_rows(counts, [("a", 4, 2, 3)])
+
+
 def test_top_meters_are_cut_before_the_shuffle(spark, market_dir, final_plan):
     plan = final_plan(QUERIES["top_meters"](spark, market_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
