@@ -14,6 +14,7 @@ from gridtally.operators.readings import (
     with_energy,
     with_flow,
 )
+from gridtally.operators.repeats import repeated_rows, task_count
 from gridtally.schema import HOURS, HOURS_PER_DAY, METER, SERIES, SERIES_DAY
 
 _PADDING = " \t\N{NO-BREAK SPACE}"
@@ -27,10 +28,11 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
     """The series days with several rows, and their energy with and without exact copies."""
     # A hash stands in for the 24 hours in the shuffles. It skips nulls, so it is told their places.
     curve = F.xxhash64(energy.hour_bits("{hour} IS NULL"), *HOURS)
+    curves = with_flow(usable_readings(readings)).select(
+        *SERIES_DAY, curve.alias("curve"), energy.sum_hours().alias("energy")
+    )
     return (
-        with_flow(usable_readings(readings))
-        .groupBy(*SERIES_DAY, curve, energy.sum_hours().alias("energy"))
-        .agg(F.count("*").alias("copies"))
+        repeated_rows(curves, SERIES_DAY, task_count(readings))
         .groupBy(*SERIES_DAY)
         .agg(
             F.sum("copies").alias("row_count"),
@@ -38,7 +40,6 @@ def repeated_readings(readings: DataFrame) -> DataFrame:
             F.sum(F.col("energy") * F.col("copies")).alias("energy_stn"),
             F.sum("energy").alias("energy_once"),
         )
-        .where("row_count > 1")
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 from gridtally.operators import consumption, outages, repeats, screening, trading
 from gridtally.operators.factors import factor_conflicts
 from gridtally.operators.joins import restriction
+from gridtally.operators.quality import repeated_readings
 from gridtally.plans.registry import QUERIES
 from gridtally.selection import Selection
 from gridtally.sources.publications import PublicationTables
@@ -112,6 +113,19 @@ def test_factor_conflicts_take_more_tasks_for_more_rows(spark, frames, final_pla
     assert_same_rows(counts, [("a", 4, 2, 3)])
 
 
+def test_repeated_readings_take_more_tasks_for_more_rows(spark, frames, final_plan, monkeypatch):
+    monkeypatch.setattr(repeats, "ROWS_PER_TASK", 10)
+    tasks = spark.sparkContext.defaultParallelism + 9
+    single = [reading("0501", f"m{number}") for number in range(10 * tasks - 3)]
+    rows = [reading("0501", "a"), *single, reading("0501", "A"), reading("0501", "a", "I", 2.0)]
+    repeated = repeated_readings(frames.readings(rows))
+    assert_grouped_in_tasks(final_plan(repeated), tasks)
+    assert_same_rows(
+        repeated.select("meter_id", "row_count", "distinct_curves", "energy_stn", "energy_once"),
+        [("a", 3, 2, 96.0, 72.0)],
+    )
+
+
 def test_top_meters_are_cut_before_the_shuffle(spark, market_dir, final_plan):
     plan = final_plan(QUERIES["top_meters"](spark, market_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
