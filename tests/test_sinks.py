@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import CALL_COMMAND_NAME, Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -62,6 +62,26 @@ def test_a_covered_folder_without_new_rows_is_emptied(partitioned, rows):
     assert_same_rows(partitioned.read(), [("b", "x", 2)])
 
 
+def test_many_folders_are_listed_without_a_call_for_each(spark, partitioned, rows, monkeypatch):
+    names = [str(number) for number in range(1_200)]
+    for name in [*names, "a,b}", "axb}"]:
+        Path(partitioned.path, f"folder={name}").mkdir(parents=True)
+        Path(partitioned.path, f"folder={name}", f"file-{name}").touch()
+    wanted = [*names, "a,b}"]
+    part = partitioned.within(rows(*((name, "x", 1) for name in [*wanted, "absent"])))
+
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def count_and_send(command, *arguments, **options):
+        calls.append(command.startswith(CALL_COMMAND_NAME))
+        return send(command, *arguments, **options)
+
+    monkeypatch.setattr(client, "send_command", count_and_send)
+    assert part._file_names() == {f"folder={name}": {f"file-{name}"} for name in wanted}
+    assert 0 < sum(calls) < 100
+
+
 def test_other_readers_see_no_row_in_an_emptied_folder(spark, partitioned, rows):
     names = ["", "ñ 😀", *(f"a{chr(code)}b" for code in range(1, 128) if not chr(code).isalnum())]
     stored = rows(*((name, "x", 1) for name in names))

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridtally.jobs import load
 from gridtally.operators import loading
 from gridtally.sources.tables import SCHEMAS
 from gridtally.streaming import aggregates
@@ -204,3 +205,21 @@ def test_an_older_publication_that_comes_later_changes_nothing(spark, tmp_path):
         files.deliver(*delivery)
         job.catch_up()
         assert_same_rows(job.read().select("meter_id", "energy_stn"), [("new", 24.0)] * 2)
+
+
+def test_the_writes_of_a_batch_do_not_read_the_ledger_again(spark, tmp_path, monkeypatch):
+    files = Inbox(spark, tmp_path, "raw_files")
+    job = CorrectedReports(files.stream, str(tmp_path / "job"))
+    load_files, sources = load.load_files, []
+
+    def note_and_load(current, warehouse):
+        sources.extend(current.inputFiles())
+        load_files(current, warehouse)
+
+    monkeypatch.setattr(load, "load_files", note_and_load)
+    for days, code in enumerate(["old", "new"]):
+        (file,) = as_files([reading("0501", code)])
+        files.deliver(file | {"published_at": PUBLISHED + timedelta(days=days)})
+        job.catch_up()
+    assert sources and not any(job.ledger.path in source for source in sources)
+    assert_same_rows(job.read().select("meter_id"), [("new",)] * 2)
