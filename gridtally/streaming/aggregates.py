stream_catalog_summary: stop keeping a state row for every file

Symptom: Keeping the summary current took far more CPU than its result needs, and each batch cost more than the one before.
Evidence: On 1.2 million sightings every batch was read and parsed twice, and every path was shuffled into a second state store to drop repeats; the stages with that store took 19 of 27 JVM CPU seconds.
Fix: Read a batch once, count files from a small set of serials per block (serials that differ only in their last two characters), and add the stored blocks up into the same summary table. A stream started before this change needs a new folder and a replay, as Spark refuses its checkpoint.
Effect: at 1 GB of input CPU 1462 -> 731 s, shuffle 0.89 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3845 -> 1458 s, shuffle 5.13 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.26 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1383 -> 728 s, shuffle 0.89 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.38 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -1,30 +1,71 @@
 """Results that are minima, maxima and counts per key, and so do not depend on arrival order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions import names
 from gridtally.operators import factors, publication
 from gridtally.operators.catalog import valid_files
 from gridtally.schema import SCOPE, SPELLING
+from gridtally.sinks.keyed import KeyedTable
 from gridtally.streaming.job import StoredAggregate
 
+_FAMILY = [*SCOPE, "family"]
+# A block is a family's serials that differ only in their last two characters, usually the day.
+# The period comes first, so that a read of some months can skip the others' row groups.
+_BLOCK = ["period", "agent", "version", "family", "block"]
 
-def catalog_summary(sightings: DataFrame, folder: str) -> StoredAggregate:
-    """The serial range, file count and last publication per scope and family."""
-    files = valid_files(sightings)
-    # Every sighting can move the time, but only a path's first one adds a file.
-    counted = files.dropDuplicates(["path"]).withColumn("is_new", F.lit(True))
-    summary = (
-        counted.union(files.withColumn("is_new", F.lit(False)))
-        .groupBy(*SCOPE, "family")
+
+def _serial_blocks(sightings: DataFrame) -> DataFrame:
+    """The serial bounds, file count and last publication of each block.
+
+    Within a scope and family a serial stands for one path, so the set of serials counts a file
+    once however often it is seen. A block's set stays small however many files its family has.
+    """
+    serials = F.collect_set("serial")
+    return (
+        valid_files(sightings)
+        .withColumn("block", F.expr("left(serial, length(serial) - 2)"))
+        .groupBy(*_BLOCK)
         .agg(
-            names.serial_range(F.min("serial"), F.max("serial")).alias("serial_range"),
-            F.count_if("is_new").alias("files"),
+            F.array_min(serials).alias("first_serial"),
+            F.array_max(serials).alias("last_serial"),
+            F.size(serials).alias("files"),
             F.max("published_at").alias("last_published_at"),
         )
     )
-    return StoredAggregate(summary, [*SCOPE, "family"], folder)
+
+
+def _family_summary(blocks: DataFrame, *others: Column) -> DataFrame:
+    """The blocks added up per scope and family. `others` are further aggregates."""
+    return blocks.groupBy(*_FAMILY).agg(
+        names.serial_range(F.min("first_serial"), F.max("last_serial")).alias("serial_range"),
+        F.sum("files").alias("files"),
+        F.max("last_published_at").alias("last_published_at"),
+        *others,
+    )
+
+
+class _StoredSummary(StoredAggregate):
+    """Stores the blocks that a batch changes, and then the summary of their families."""
+
+    def __init__(self, blocks: DataFrame, folder: str) -> None:
+        super().__init__(_family_summary(blocks), _FAMILY, folder)
+        # Spark cannot update one aggregation from another, so the stream ends at the blocks.
+        self.stream = blocks
+        self.blocks = KeyedTable(self.spark, f"{folder}/blocks", blocks.schema, _BLOCK)
+
+    def store_batch(self, batch: DataFrame, number: int) -> None:
+        self.blocks.upsert(batch, number)
+        periods = self.blocks.written_by(number).select("period")
+        blocks = self.blocks.read(within=periods, numbered=True)
+        summary = _family_summary(blocks, (F.max("upsert_no") == number).alias("changed"))
+        super().store_batch(summary.where("changed"), number)
+
+
+def catalog_summary(sightings: DataFrame, folder: str) -> StoredAggregate:
+    """The serial range, file count and last publication per scope and family."""
+    return _StoredSummary(_serial_blocks(sightings), folder)
 
 
 def daily_file_pairs(

@@ -98,6 +98,44 @@ def test_catalog_summary_counts_a_path_once_across_batches_and_stops(spark, tmp_
     assert_same_rows(summary, [("0501 - 0502", 2, years_later)])
 
 
+def test_catalog_summary_reads_a_batch_once_and_keeps_state_per_block(spark, tmp_path):
+    listing = Inbox(spark, tmp_path, "file_listing")
+    job = aggregates.catalog_summary(listing.stream, str(tmp_path / "job"))
+    daily = [sighting(f"aenc05{day:02d}.TxF") for day in range(1, 32)]
+    numbered = [sighting(f"nota{number:06d}.TxF") for number in range(1000)]
+    listing.deliver(*daily, *numbered, *daily)
+    query = job.start()
+    query.awaitTermination()
+
+    (progress,) = query.recentProgress
+    assert progress.numInputRows == 1062
+    assert [state.numRowsTotal for state in progress.stateOperators] == [1 + 10]
+    assert_same_rows(
+        job.table.read().select("family", "serial_range", "files"),
+        [("aenc", "0501 - 0531", 31), ("nota", "000000 - 000999", 1000)],
+    )
+
+
+def test_catalog_summary_restates_whole_families_with_odd_serials(spark, tmp_path):
+    listing = Inbox(spark, tmp_path, "file_listing")
+    job = aggregates.catalog_summary(listing.stream, str(tmp_path / "job"))
+    earlier = PUBLISHED - timedelta(days=400)
+
+    def restated(*rows):
+        listing.deliver(*rows)
+        job.catch_up()
+        return job.table.written_by(job.table.next_number() - 1).drop("agent", "period")
+
+    assert restated({"path": None}, {"path": ""}, sighting("aenc.TxF")).isEmpty()
+    first = [("TxF", "aenc", "0501 - 5", 3, PUBLISHED), ("txf", "AENC", "1 - 1", 1, None)]
+    named = [sighting(f"aenc{serial}.TxF") for serial in ("0501", "0501", "0501_ñ", "5")]
+    assert_same_rows(restated(*named, sighting("AENC1.txf", None)), first)
+    second = [("TxF", "aenc", "05 - 5", 4, PUBLISHED)]
+    late = [sighting(f"aenc{serial}.TxF", earlier) for serial in ("05", "5")]
+    assert_same_rows(restated(*late), second)
+    assert_same_rows(job.read().drop("agent", "period"), second + first[1:])
+
+
 def test_a_month_is_announced_once_its_last_file_is_there(spark, tmp_path):
     listing = Inbox(spark, tmp_path, "file_listing")
     job = aggregates.complete_months(listing.stream, str(tmp_path / "job"))
