@@ -9,19 +9,68 @@ from pyspark.sql import functions as F
 from gridtally.functions import dates, energy
 from gridtally.operators.consumption import with_factor_status
 from gridtally.operators.factors import factor_per_meter
-from gridtally.operators.joins import attach
-from gridtally.operators.readings import hour_values, usable_readings
+from gridtally.operators.joins import MAX_LISTED_KEYS, attach, restriction
+from gridtally.operators.readings import (
+    calendar_days,
+    energy_calendar,
+    hour_values,
+    usable_readings,
+    with_flow,
+)
 from gridtally.schema import FINAL_VERSION, HOURS, IMPORT_FLOW, METER, SCOPE, SERIES, SERIES_DAY
 from gridtally.storage import materialize
 
+_CURVE = [*SCOPE, "flow"]
+_CURVE_DAY = [*_CURVE, "reading_date"]
+
+# A task of the load curve holds the 24 hours of nearly every reading that it is given.
+READINGS_PER_TASK = 100_000
+
 
 def hourly_load_curve(readings: DataFrame, factors: DataFrame) -> DataFrame:
-    """Each scope's energy per flow and hour, published and adjusted, and the meters behind it."""
-    curve = [*SCOPE, "flow", "reading_date"]
-    days = usable_readings(readings).groupBy(*SERIES_DAY).agg(*energy.each_hour("sum({hour})"))
+    """Each scope's energy per flow and hour, published and adjusted, and the meters behind it.
+
+    The divisors are settled first, from the readings' keys alone. They then meet the hours in the
+    task that adds up that day of the curve, so the hours are shuffled once. A curve with too many
+    readings on one day is spread by meter instead, which takes a second shuffle.
+    """
+    usable = usable_readings(readings)
+    # With an energy of 1, the calendar counts the readings of each day.
+    counts = energy_calendar(usable.withColumn("energy_stn", F.lit(1)))
+    calendar = materialize(with_factor_status(counts, factor_per_meter(factors)), "divisors")
+    tasks, crowded = _tasks_and_crowded_curves(calendar)
+
+    # The calendar is read by few tasks, but unpacks into about as many rows as there are readings.
+    divisors = calendar_days(calendar.repartition(tasks, *SERIES)).select(*SERIES_DAY, "divisor")
+    hours = with_flow(usable).select(*SERIES_DAY, *HOURS)
+    # A union, since a join would need a shuffle by meter.
+    rows = hours.unionByName(divisors, allowMissingColumns=True)
+    if crowded.isEmpty():
+        return _add_up_meters(rows.repartition(tasks, *_CURVE_DAY))
+    ordinary = rows.join(F.broadcast(crowded), _CURVE, "left_anti").repartition(tasks, *_CURVE_DAY)
+    return _add_up_meters(ordinary).union(_add_up_meters(rows.transform(restriction(crowded))))
+
+
+def _tasks_and_crowded_curves(counts: DataFrame) -> tuple[int, DataFrame]:
+    """How many tasks a calendar of counts needs, and the curves that may have a crowded day.
+
+    A day is crowded if it fills over a quarter of a task. On very large tables the bar rises, so
+    that there are always fewer than `MAX_LISTED_KEYS` such curves.
+    """
+    total = counts.agg(F.sum("copies")).first()[0] or 0
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2 * cores, -(-total // READINGS_PER_TASK))
+    bar = max(READINGS_PER_TASK / 4, total / MAX_LISTED_KEYS)
+    fullest_days = counts.groupBy(*_CURVE).agg(F.sum(F.array_max("days")).alias("readings"))
+    return tasks, fullest_days.where(F.col("readings") > bar).select(*_CURVE)
+
+
+def _add_up_meters(rows: DataFrame) -> DataFrame:
+    """The load curves of rows that hold either hours or the `divisor` of a series and day."""
     return (
-        with_factor_status(days, factor_per_meter(factors))
-        .groupBy(*curve)
+        rows.groupBy(*SERIES_DAY)
+        .agg(*energy.each_hour("sum({hour})"), F.max("divisor").alias("divisor"))
+        .groupBy(*_CURVE_DAY)
         .agg(
             *energy.each_hour("zeroifnull(sum({hour}))", "stn_"),
             *energy.each_hour("zeroifnull(sum({hour} / divisor))", "or_"),
@@ -29,7 +78,7 @@ def hourly_load_curve(readings: DataFrame, factors: DataFrame) -> DataFrame:
             *energy.each_hour("count({hour}, divisor)", "adjusted_"),
         )
         .select(
-            *curve,
+            *_CURVE_DAY,
             energy.unpivot_hours(
                 energy_stn="stn_{hour}",
                 energy_or="or_{hour}",

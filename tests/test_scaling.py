@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from gridtally.operators import consumption, outages, repeats, screening, trading
+from gridtally.operators import consumption, demand, outages, repeats, screening, trading
 from gridtally.operators.factors import factor_conflicts
 from gridtally.operators.joins import restriction
 from gridtally.operators.quality import repeated_readings
@@ -126,6 +126,62 @@ def test_repeated_readings_take_more_tasks_for_more_rows(spark, frames, final_pl
     )
 
 
+def test_the_load_curve_shuffles_the_hours_once(spark, market_dir, final_plan):
+    plan = final_plan(QUERIES["hourly_load_curve"](spark, market_dir))
+    of_hours, _, of_divisors = plan.partition("meter_readings.parquet")
+    assert of_hours.count("Exchange") == 1
+    assert of_divisors.index("Generate") < of_divisors.index("Exchange"), "spread, then unpacked"
+    assert not re.search("Join|Window|Sort", plan)
+
+
+def test_the_load_curve_takes_more_tasks_for_more_rows(spark, frames, final_plan, monkeypatch):
+    monkeypatch.setattr(demand, "READINGS_PER_TASK", 10)
+    tasks = 2 * spark.sparkContext.defaultParallelism + 9
+    rows = [reading("0501", "a", agent=f"A{number}") for number in range(10 * tasks)]
+    curves = demand.hourly_load_curve(frames.readings(rows), frames.factors([]))
+    assert re.findall(r"Exchange \w+\(.*, (\d+)\), ", final_plan(curves)) == [str(tasks)] * 2
+
+
+@pytest.mark.parametrize("copies, crowded", [(2, False), (50, True)])
+def test_odd_rows_count_alike_on_a_crowded_day(frames, final_plan, monkeypatch, copies, crowded):
+    monkeypatch.setattr(demand, "READINGS_PER_TASK", 100)
+    readings = [
+        *[reading("0501", "a", "I", [2.0, float("nan")])] * copies,
+        reading("0501", "A", "I", [None, 4.0]),
+        reading("0501", "", "I", [1.0]),
+        reading("0501", None),
+        reading("0231", "a"),
+        reading("0502", "a", "I", []),
+        reading("0601", "a", "I", [6.0]),
+        reading("0501", "mixed", "OA", [8.0]),
+        reading("0602", "mixed", None),
+        *[reading("0501", "a", "E", [1.0], version=None)] * copies,
+    ]
+    factors = [factor("0501", "a", 2.0), factor("0501", "mixed", 4.0)] * 2
+    factors += [factor("0501", None, 9.0), factor("0501", "a", 9.0, version=None)]
+    curves = demand.hourly_load_curve(frames.readings(readings), frames.factors(factors))
+
+    rows = curves.collect()
+    assert len(rows) == 5 * 24
+    assert_same_rows(
+        [(row.flow, str(row.reading_date), *row[5:]) for row in rows if row.meters],
+        [
+            ("I", "2021-05-01", 1, 2.0 * copies + 1, 1.0 * copies, 2, 1),
+            ("I", "2021-05-01", 2, 4.0, 2.0, 1, 0),
+            ("I", "2021-06-01", 1, 6.0, 3.0, 1, 0),
+            ("OA", "2021-05-01", 1, 8.0, 2.0, 1, 0),
+            ("E", "2021-05-01", 1, 1.0 * copies, 0.0, 1, 1),
+        ],
+    )
+    # Only a crowded curve's readings are added up before they are shuffled.
+    assert bool(re.search("Exchange .*meter_id.*reading_date", final_plan(curves))) == crowded
+
+
+def test_the_load_curve_of_no_usable_readings_is_empty(frames):
+    for rows in ([], [reading("0501", None), reading("0501", "a", None)]):
+        assert demand.hourly_load_curve(frames.readings(rows), frames.factors([])).isEmpty()
+
+
 def test_top_meters_are_cut_before_the_shuffle(spark, market_dir, final_plan):
     plan = final_plan(QUERIES["top_meters"](spark, market_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
