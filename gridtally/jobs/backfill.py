resume_report_backfill: read each input once per attempt

Symptom: The backfill scanned the readings and the factors again for every month, so its reading grew with the months times the table.
Evidence: For three months and 3.9 million input rows it read 22.3 million rows: the readings once per attempt to list the months, and both tables once for each month that it began.
Fix: An attempt totals the unfinished months in one pass over each input and stages them by month; a month then reads only its own part, and looks for stale folders only if it was stored before. The first report now waits for that pass, and a restart still uses the stored record alone.
Effect: at 1 GB of input CPU 1520 -> 1547 s, shuffle 0.68 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.63 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 6423 -> 5909 s, shuffle 4.03 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 27.03 -> 15.80 GB, longest task 76 -> 72 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1498 -> 1438 s, shuffle 0.68 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.67 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from gridtally.jobs.reports import mark_reported, store_days, store_months
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import consumption
-from gridtally.operators.readings import usable_readings, with_flow
+from gridtally.operators.factors import last_daily_factors
+from gridtally.operators.readings import energy_calendar, with_energy, with_flow
 from gridtally.runtime import cached, local_rows
 from gridtally.schema import SCOPE
+from gridtally.storage import staged
 
 
 def backfill_steps(
@@ -20,25 +22,36 @@ def backfill_steps(
 
     A period is recorded as finished only once both its reports are stored. The next attempt
     learns from that record alone what is left, and overwrites whatever was half written.
+
+    An attempt reads each input once, before its first report, and stages a row or so per meter and
+    unfinished period. A period then opens only its own part of these.
     """
     record = warehouse.finished_periods
-    finished, loads = record.read(), warehouse.loaded_files.next_number()
-    attempt = (finished.agg(F.max("attempt")).first()[0] or 0) + 1
-    periods = with_flow(usable_readings(readings)).select("period").distinct()
-    for (period,) in periods.join(finished, "period", "left_anti").sort("period").toLocalIterator():
-        in_period = F.col("period") == period
-        inputs = readings.where(in_period), factors.where(in_period)
-        # The ledger adds the scopes whose files have lost all their rows.
-        loaded = warehouse.loaded_files.changes().where(in_period).select(*SCOPE)
-        with cached(consumption.report_calendar(*inputs)) as calendar:
-            scopes = calendar.select(*SCOPE).union(loaded)
-            store_days(calendar, warehouse, scopes)
-            yield period, "daily"
-            store_months(calendar, warehouse, scopes)
-        entry = local_rows(warehouse.spark, [(period, attempt)], record.schema)
-        mark_reported(entry, loads, warehouse)
-        record.upsert(entry, record.next_number())
-        yield period, "monthly"
+    finished, loads = dict(record.read().collect()), warehouse.loaded_files.next_number()
+    attempt = max(finished.values(), default=0) + 1
+    is_due = ~F.col("period").isin(list(finished))
+    # A stray row's period may be unfit to name a folder.
+    part = F.xxhash64("period")
+    with (
+        staged(energy_calendar(with_energy(readings.where(is_due))), part) as totals,
+        staged(last_daily_factors(factors.where(is_due)), part) as last_factors,
+    ):
+        for (period,) in sorted(with_flow(totals).select("period").distinct().collect()):
+            in_period = F.col("period") == period
+            in_part = in_period & (F.col("part") == F.xxhash64(F.lit(period)))
+            inputs = totals.where(in_part), last_factors.where(in_part)
+            # The ledger adds the scopes whose files have lost all their rows.
+            loaded = warehouse.loaded_files.changes().where(in_period).select(*SCOPE)
+            with cached(consumption.report_calendar(*inputs, totalled=True)) as calendar:
+                scopes = calendar.select(*SCOPE).union(loaded)
+                # A period that a table does not have yet has no folders to empty.
+                store_days(calendar, warehouse, scopes if warehouse.daily.has(period) else None)
+                yield period, "daily"
+                store_months(calendar, warehouse, scopes if warehouse.monthly.has(period) else None)
+            entry = local_rows(warehouse.spark, [(period, attempt)], record.schema)
+            mark_reported(entry, loads, warehouse)
+            record.upsert(entry, record.next_number())
+            yield period, "monthly"
 
 
 def backfill(readings: DataFrame, factors: DataFrame, warehouse: Warehouse) -> list[str]:

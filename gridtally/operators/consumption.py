@@ -96,9 +96,13 @@ def monthly_report(readings: DataFrame, factors: DataFrame) -> DataFrame:
     return adjust(totals, factor_per_meter(factors)).select(*SERIES, *REPORT_VALUES)
 
 
-def report_calendar(readings: DataFrame, factors: DataFrame) -> DataFrame:
-    """An adjusted `energy_calendar`: the compact form from which both reports can be taken."""
-    return adjust(energy_calendar(with_energy(readings)), factor_per_meter(factors))
+def report_calendar(readings: DataFrame, factors: DataFrame, totalled: bool = False) -> DataFrame:
+    """An adjusted `energy_calendar`: the compact form from which both reports can be taken.
+
+    With `totalled`, the readings are already added up into an `energy_calendar`.
+    """
+    totals = readings if totalled else energy_calendar(with_energy(readings))
+    return adjust(totals, factor_per_meter(factors))
 
 
 def daily_rows(calendar: DataFrame, *others: str) -> DataFrame:

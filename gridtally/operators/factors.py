@@ -8,6 +8,7 @@ more than once, the row with the greatest attributes wins, so no result depends
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions import dates
 from gridtally.functions.energy import meter_id
 from gridtally.operators.repeats import repeated_rows, task_count
 from gridtally.schema import ATTRIBUTES, SCOPE, SPELLING
@@ -44,6 +45,31 @@ def latest_factors(factors: DataFrame, attributes: list[str] = ATTRIBUTES) -> Da
     )
 
 
+def last_daily_factors(factors: DataFrame) -> DataFrame:
+    """A few rows per code, with `serial` and `loss_factor`, that give the same `factor_per_meter`.
+
+    Of serials that differ only in a final day, the last is kept; so is every serial without a day.
+    Days compare as numbers, so a task holds a row per code and need not sort all that it reads.
+    """
+    end = dates.serial_day()
+    has_day = end.isin([f"{day:02d}" for day in range(1, 32)])
+    start = F.when(has_day, F.expr("left(serial, length(serial) - 2)")).otherwise(F.col("serial"))
+    last_day = F.max("day")
+    last_end = F.when(F.col("has_day"), F.lpad(last_day, 2, "0")).otherwise("")
+    # A serial without a day is alone in its group, so any day can stand in.
+    day = F.when(has_day, end.cast("int")).otherwise(1)
+    return (
+        usable_factors(factors)
+        .withColumns({"start": start, "has_day": has_day, "day": day})
+        .groupBy(*SPELLING, "start", "has_day")
+        .agg(
+            F.concat("start", last_end).alias("serial"),
+            F.element_at(dates.each_day("max", "loss_factor"), last_day).alias("loss_factor"),
+        )
+        .drop("start", "has_day")
+    )
+
+
 def sum_spellings(latest: DataFrame) -> DataFrame:
     """Each meter's `factor`: the sum of the latest factors of its `spellings`, null if any is.
 

@@ -55,6 +55,11 @@ class PartitionedTable:
         """Whether any row was ever written."""
         return storage.exists(self.spark, f"{self.path}/{self.partition_by[0]}=*")
 
+    def has(self, value: str) -> bool:
+        """Whether any row was ever written with this value of the first partition column."""
+        folder = _folder_name(self.partition_by[0], value)
+        return storage.exists(self.spark, storage.literal(f"{self.path}/{folder}"))
+
     def within(self, keys: DataFrame) -> "PartitionedTable":
         """The part of the table that lies in the folders of `keys`. Reading it lists no others."""
         part = copy.copy(self)

@@ -4,6 +4,8 @@ import json
 from contextlib import closing
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from gridtally.jobs import audit, backfill, current_version, factor_state, load, reports, requests
 from gridtally.jobs.warehouse import Warehouse
 from gridtally.operators import consumption
@@ -128,6 +130,52 @@ def test_backfill_skips_finished_periods_and_replaces_a_half_written_one(frames,
     assert_same_rows(warehouse.monthly.read(), consumption.monthly_report(readings, factors))
 
 
+def test_backfill_reads_each_input_row_once(spark, frames, warehouse):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_row() -> bool:
+        seen.add(1)
+        return True
+
+    counted = F.udf(count_row, "boolean").asNondeterministic()
+    periods = ["2021-05", "2021-06", "2021-07"]
+    readings = frames.readings(reading("0501", "a", period=period) for period in periods)
+    factors = frames.factors(factor("0501", "a", 2.0, period=period) for period in periods)
+    inputs = readings.where(counted()), factors.where(counted())
+    assert backfill.backfill(*inputs, warehouse) == periods
+    assert seen.value == 6
+    assert_same_rows(warehouse.monthly.read().select("energy_or"), [(12.0,)] * 3)
+
+
+def test_backfill_of_odd_rows_stores_what_the_reports_give(frames, warehouse):
+    assert backfill.backfill(frames.readings([]), frames.factors([]), warehouse) == []
+    # The malformed periods are made up for the test.
+    periods = ["2021", "2021-05", "2021-0[5]*/%ñ"]
+    rows = [reading("0501", "a", period=period) for period in (*periods, None, "")] * 2
+    rows += [reading("0501", ""), reading("0501", None), reading("0601", "A", "I", [])]
+    rows += [reading("0501", "mixed", "OA"), reading("0502", "mixed", None)]
+    rows += [reading("0601", "a", None, period="2021-06"), reading("0231", "a", period="2021-07")]
+    listed = [factor("0501", "a", 2.0, period=period) for period in (*periods[1:], "2021-08", None)]
+    listed += [factor("0501", "mixed", 4.0), factor("0501", None, 9.0)]
+    listed += [factor("0501", "a", 9.0, period="x" * 300)]
+    inputs = frames.readings(rows), frames.factors(listed * 2)
+
+    assert backfill.backfill(*inputs, warehouse) == periods
+    assert_same_rows(warehouse.daily.read(), consumption.daily_report(*inputs))
+    assert_same_rows(warehouse.monthly.read(), consumption.monthly_report(*inputs))
+
+
+def test_backfill_empties_a_stored_scope_whose_files_lost_their_rows(frames, warehouse):
+    # A made-up period that looks like a glob pattern.
+    folder = {"period": "2021-{05}"}
+    files = as_files(reading("0501", "a", version=own, **folder) for own in ("TxR", "TxF"))
+    reports.report_from_files(frames.files(files), warehouse)
+    load.load_files(frames.files([files[0], raw_file("aenc0501.TxF", "", **folder)]), warehouse)
+    backfill.backfill(warehouse.readings.read(), warehouse.factors.read(), warehouse)
+    for table in (warehouse.daily, warehouse.monthly):
+        assert_same_rows(table.read().select("version"), [("TxR",)])
+
+
 def test_only_a_newer_version_replaces_a_day(frames, warehouse):
     old, new = {"version": "TxR"}, {"version": "TxF", "published_at": LATE}
     readings = [

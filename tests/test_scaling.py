@@ -2,11 +2,12 @@
 
 import random
 import re
+from itertools import combinations_with_replacement, product
 
 import pytest
 
 from gridtally.operators import consumption, demand, outages, repeats, screening, trading
-from gridtally.operators.factors import factor_conflicts
+from gridtally.operators.factors import factor_conflicts, factor_per_meter, last_daily_factors
 from gridtally.operators.joins import restriction
 from gridtally.operators.quality import repeated_readings
 from gridtally.plans.registry import QUERIES
@@ -126,6 +127,25 @@ def test_repeated_readings_take_more_tasks_for_more_rows(spark, frames, final_pl
     )
 
 
+def test_daily_factors_are_reduced_without_a_sort(frames, final_plan):
+    month = frames.factors(factor(f"05{day:02d}", "a", 32.0 - day) for day in range(1, 32))
+    last = last_daily_factors(month)
+    assert "Sort" not in final_plan(last)
+    assert_same_rows(last.select("serial", "loss_factor"), [("0531", 1.0)])
+
+
+def test_reduced_factors_keep_the_winner_of_any_two_rows(frames):
+    # The malformed serials are made up for the test.
+    serials = [None, "", "5", "05", "0500", "0509", "0510", "0532", "0601", "0510_b", "05ñ10"]
+    rows = product(serials, [None, float("nan"), -1.0, 2.0])
+    factors = frames.factors(
+        factor(serial, f"m{number}", value)
+        for number, pair in enumerate(combinations_with_replacement(rows, 2))
+        for serial, value in pair
+    )
+    assert_same_rows(factor_per_meter(last_daily_factors(factors)), factor_per_meter(factors))
+
+
 def test_the_load_curve_shuffles_the_hours_once(spark, market_dir, final_plan):
     plan = final_plan(QUERIES["hourly_load_curve"](spark, market_dir))
     of_hours, _, of_divisors = plan.partition("meter_readings.parquet")
